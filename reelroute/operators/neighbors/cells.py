@@ -79,13 +79,14 @@ class Cells:
             sizes[cell], radii[cell] = size, radius
         self.members = located.drop("_radius")
         self.pivots = Pivots(vectors, sizes, radii)
+        self._shared_pivots = self._spark.sparkContext.broadcast((vectors, sizes, radii))
 
     def route(self, queries: DataFrame, router: Router) -> DataFrame:
         """Add ``_cells``, the non-empty cells that ``router`` picks for each query, and checkpoint the result."""
-        shared, features = self._spark.sparkContext.broadcast(self.pivots), self._features
+        shared, features = self._shared_pivots, self._features
 
         def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pivots = shared.value
+            pivots = Pivots(*shared.value)
             for batch in batches:
                 for chunk in chunks(batch.num_rows, len(pivots.sizes)):
                     mask = router(pivots, batch[chunk], as_matrix(batch[chunk], features)) & (pivots.sizes > 0)
