@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from reelroute.jobs import flights, ingest, kmeans, knn, ratings, report_suite, words
+from reelroute.jobs import flights, ingest, kmeans, knn, ratings, report_suite, streams, words
 from reelroute.jobs.result import JobResult
 from reelroute.session import build_session
 
@@ -39,6 +39,16 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "ingest-titles": ingest.ingest_titles,
     "ingest-flights": ingest.ingest_flights,
     "ingest-points": ingest.ingest_points,
+    "stream-word-count": streams.word_count,
+    "stream-yearly-average": streams.yearly_average,
+    "stream-user-quadrants": streams.user_quadrants,
+    "stream-distinct-ratings": streams.distinct_ratings,
+    "stream-monthly-ratings": streams.monthly_ratings,
+    "stream-title-changes": streams.title_changes,
+    "stream-flight-delay": streams.flight_delay,
+    "stream-knn": streams.knn,
+    "stream-cluster-totals": streams.cluster_totals,
+    "stream-kmeans": streams.kmeans,
 }
 
 _log = logging.getLogger(__name__)

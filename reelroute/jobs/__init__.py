@@ -1 +1 @@
-"""Batch jobs from input paths to output paths. The command line runs these."""
+"""Jobs from input paths to output paths. The command line runs these."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelroute.jobs.result import JobResult
 from reelroute.operators.flight_delays import clock_tallies, delay_summary
@@ -24,9 +25,14 @@ def flight_delay(
     first_day: date = Period.first_day,
     last_day: date = Period.last_day,
 ) -> JobResult:
-    """Write the mean total delay of same-day two-leg trips between two airports, from raw flight files."""
+    """Write the mean total delay of same-day two-leg trips between two airports, from raw flight files.
+
+    Only a line that names one of the airports can be a leg. Parsing is the bulk of the work, so the others are set
+    aside by a plain text search, and the counters cover the candidates alone.
+    """
     folders.require_absent(spark, output)
-    flights = ValidLines(raw.parse_flights(read_lines(spark, input_path)), "flight")
+    names_origin, names_dest = (F.col("line").contains(code.replace('"', '""')) for code in (origin, dest))
+    flights = ValidLines(raw.parse_flights(read_lines(spark, input_path).where(names_origin | names_dest)), "candidate")
     legs = trip_legs(flights.rows, Trip(origin, dest, Period(first_day, last_day)))
     summary = checkpoint(delay_summary(clock_tallies(legs)))
     write_tsv(summary, output, "avg_delay double")

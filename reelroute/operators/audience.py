@@ -18,6 +18,7 @@ from reelroute.operators.ratings import (
     totals,
     with_quadrant,
 )
+from reelroute.operators.skew import input_shard
 from reelroute.workspace import checkpoint, small_frame
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
@@ -107,7 +108,8 @@ def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
 
     The ratings are scanned once into monthly sketches, and the longer periods are unions of those.
     """
-    monthly = ratings.groupBy(F.trunc("rating_date", "month").alias("month")).agg(
+    sharded = ratings.withColumns({"month": F.trunc("rating_date", "month"), "shard": input_shard()})
+    monthly = sharded.groupBy("month", "shard").agg(
         F.count("*").alias("n_ratings"),
         F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("users"),
         F.hll_sketch_agg("movie_id", _SKETCH_BITS).alias("movies"),

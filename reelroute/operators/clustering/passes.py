@@ -28,6 +28,9 @@ _GENERATED_IN_ALL = 2048
 
 _ASSIGNMENT = "config_id bigint, cluster_id bigint, squared_distance double"
 
+# Per set and non-empty cluster: the size, the cost, and the sum of each coordinate.
+_ClusterSums = dict[tuple[int, int], Sequence[float]]
+
 
 @dataclass(frozen=True)
 class Points:
@@ -42,7 +45,8 @@ class Points:
 
     def narrowed(self) -> Points:
         """The same points without their other columns."""
-        return replace(self, frame=self.frame.select(*self.features, *filter(None, [self.weight])))
+        columns = [*self.features, self.weight] if self.weight else list(self.features)
+        return self if self.frame.columns == columns else replace(self, frame=self.frame.select(*columns))
 
     @contextmanager
     def cached(self) -> Iterator[Points]:
@@ -103,6 +107,7 @@ def assign_clusters(points: Points, sets: Mapping[int, Centroids]) -> DataFrame:
 
     Of equally near centroids, the one with the lowest id wins. The points may be a stream.
     """
+    sets = _non_empty(sets)
     if not sets:
         nulls = {field.name: F.lit(None).cast(field.dataType) for field in T.StructType.fromDDL(_ASSIGNMENT)}
         return points.frame.withColumns(nulls).where(F.lit(False))
@@ -111,10 +116,9 @@ def assign_clusters(points: Points, sets: Mapping[int, Centroids]) -> DataFrame:
 
 def run_pass(points: Points, sets: Mapping[int, Centroids]) -> dict[int, Pass]:
     """Make one pass for every centroid set, in a single Spark job that returns one row per cluster."""
-    if not sets:
-        return {}
-    summed = (_sum_in_jvm if _suits_generated_code(points, sets) else _sum_by_matrix)(points.narrowed(), sets)
-    clusters = {(config_id, cluster_id): sums for config_id, cluster_id, *sums in summed.collect()}
+    clusters: _ClusterSums = {}
+    if usable := _non_empty(sets):
+        clusters = (_sum_in_jvm if _suits_generated_code(points, usable) else _sum_by_matrix)(points.narrowed(), usable)
 
     def finish(config_id: int, before: Centroids) -> Pass:
         means, sizes, costs = before.coordinates.copy(), np.zeros(len(before.ids), np.int64), np.zeros(len(before.ids))
@@ -127,6 +131,10 @@ def run_pass(points: Points, sets: Mapping[int, Centroids]) -> dict[int, Pass]:
     return {config_id: finish(config_id, before) for config_id, before in sets.items()}
 
 
+def _non_empty(sets: Mapping[int, Centroids]) -> dict[int, Centroids]:
+    return {config_id: centroids for config_id, centroids in sets.items() if centroids.ids}
+
+
 def _suits_generated_code(points: Points, sets: Mapping[int, Centroids]) -> bool:
     has_arrays = any(isinstance(points.frame.schema[name].dataType, T.ArrayType) for name in points.features)
     largest = max(centroids.coordinates.size for centroids in sets.values())
@@ -164,15 +172,16 @@ def _assign_in_jvm(points: Points, sets: Mapping[int, Centroids]) -> DataFrame:
     )
 
 
-def _sum_in_jvm(points: Points, sets: Mapping[int, Centroids]) -> DataFrame:
+def _sum_in_jvm(points: Points, sets: Mapping[int, Centroids]) -> _ClusterSums:
     weight = f"`{points.weight}`" if points.weight else "1"
     amounts = ["1", "squared_distance", *(f"double(`{name}`)" for name in points.features)]
     sums = (F.expr(f"sum({amount} * {weight})") for amount in amounts)
-    return _assign_in_jvm(points, sets).groupBy("config_id", "cluster_id").agg(*sums)
+    summed = _assign_in_jvm(points, sets).groupBy("config_id", "cluster_id").agg(*sums)
+    return {row[:2]: row[2:] for row in summed.collect()}
 
 
 def _assign_by_matrix(points: Points, sets: Mapping[int, Centroids]) -> DataFrame:
-    features, sets = points.features, dict(sets)
+    features = points.features
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,12 +195,12 @@ def _assign_by_matrix(points: Points, sets: Mapping[int, Centroids]) -> DataFram
     return points.frame.mapInArrow(assign, T.StructType([*points.frame.schema, *T.StructType.fromDDL(_ASSIGNMENT)]))
 
 
-def _sum_by_matrix(points: Points, sets: Mapping[int, Centroids]) -> DataFrame:
-    features, weight, sets = points.features, points.weight, dict(sets)
-    amounts = ["size", "cost", *(f"sum{axis}" for axis in range(next(iter(sets.values())).coordinates.shape[1]))]
+def _sum_by_matrix(points: Points, sets: Mapping[int, Centroids]) -> _ClusterSums:
+    features, weight = points.features, points.weight
+    n_sums = 2 + next(iter(sets.values())).coordinates.shape[1]
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {config_id: np.zeros((len(centroids.ids), len(amounts))) for config_id, centroids in sets.items()}
+        sums = {config_id: np.zeros((len(centroids.ids), n_sums)) for config_id, centroids in sets.items()}
         for batch in batches:
             vectors, ones = as_matrix(batch, features), np.ones(batch.num_rows)
             weights = batch.column(weight).to_numpy() if weight else ones
@@ -200,9 +209,13 @@ def _sum_by_matrix(points: Points, sets: Mapping[int, Centroids]) -> DataFrame:
                 values = np.column_stack([ones, squared, vectors])
                 sums[config_id] += weighted_sums(places[:, 0], len(centroids.ids), weights, values)
         for config_id, centroids in sets.items():
-            keys = [np.full(len(centroids.ids), config_id), np.array(centroids.ids)]
-            yield pa.record_batch([*keys, *sums[config_id].T], names=["config_id", "cluster_id", *amounts])
-
-    schema = ", ".join(["config_id bigint", "cluster_id bigint", *(f"{name} double" for name in amounts)])
-    partial = points.frame.mapInArrow(sum_partition, schema).where(F.col("size") > 0)
-    return partial.groupBy("config_id", "cluster_id").sum(*amounts)
+            place, sum_no = np.nonzero(sums[config_id])
+            keys = {"config_id": np.full(len(place), config_id), "cluster_id": np.array(centroids.ids)[place]}
+            yield pa.record_batch({**keys, "sum_no": sum_no, "part": sums[config_id][place, sum_no]})
+
+    parts = points.frame.mapInArrow(sum_partition, "config_id bigint, cluster_id bigint, sum_no bigint, part double")
+    totals = parts.groupBy("config_id", "cluster_id", "sum_no").sum("part")
+    clusters: _ClusterSums = {}
+    for config_id, cluster_id, sum_no, total in totals.collect():
+        clusters.setdefault((config_id, cluster_id), np.zeros(n_sums))[sum_no] = total
+    return clusters

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelroute.operators.clustering.fitting import fit_passes, fit_without_empty_clusters
 from reelroute.operators.clustering.passes import Centroids, Pass, Points, assign_clusters, run_pass
 from reelroute.operators.clustering.seeding import Coreset, equal_run_means
-from reelroute.workspace import Watched, checkpoint, small_frame
+from reelroute.workspace import checkpoint, measured_checkpoint, small_frame
 
 # Costs within this factor of the lowest count as equal: they differ only by the order of addition.
 _EQUAL_COST = 1.000001
@@ -31,7 +31,7 @@ def fit_quickly(points: Points, start: Centroids) -> Pass:
 
     The fit is the returned pass's ``before``, for which its sizes and costs are exact.
     """
-    coreset = Coreset.of(points, near=start.coordinates.mean(axis=0))
+    coreset = Coreset.of(points, near=start.coordinates.mean(axis=0)) if start.ids else None
     return run_pass(points, {0: coreset.improve(start)[0] if coreset else start})[0]
 
 
@@ -104,18 +104,15 @@ def silhouettes(points: Points, centroids: Centroids) -> DataFrame:
 
 def _distinct_points(rows: DataFrame, features: Sequence[str]) -> tuple[Points, int, int]:
     """The distinct points weighted by their copies, their number, and the number of all points."""
-    merged = rows.groupBy(*features).agg(F.count("*").alias("_copies"))
-    watched = Watched(merged, n_distinct=F.count("*"), n_points=F.sum("_copies"))
-    points = Points(checkpoint(watched.frame), features, "_copies")
-    totals = watched.totals()
-    return points, totals["n_distinct"], totals["n_points"]
+    merged = measured_checkpoint(rows.groupBy(*features).agg(F.count("*").alias("_copies")), n_points=F.sum("_copies"))
+    return Points(merged.frame, features, "_copies"), merged.n_rows, merged.totals["n_points"]
 
 
 def _standardised(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     """Add each feature with mean 0 and variance 1, or as 0 if it is constant."""
-    statistics = (F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in features.values())
+    moments = (F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in features.values())
     scaled = {
         name: (value - mean) / deviation if varies else F.lit(0.0)
-        for (name, value), (mean, deviation, varies) in zip(features.items(), rows.agg(*statistics).first())
+        for (name, value), (mean, deviation, varies) in zip(features.items(), rows.agg(*moments).first())
     }
     return rows.withColumns(scaled)

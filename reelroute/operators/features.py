@@ -14,7 +14,7 @@ PLANE = ("x", "y")
 
 
 def with_title_length(points: DataFrame) -> DataFrame:
-    """Add ``title_length`` in code points. With ``rating_year``, unscaled, it places a movie-year for the classifier."""
+    """Add ``title_length`` in code points. It and ``rating_year``, unscaled, are the classifier's features."""
     return points.withColumn("title_length", F.length("title"))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,32 +121,28 @@ def earliest_arrivals(flights: DataFrame, origin: str = Trip.origin, period: Per
         .agg(F.min("arr_time").alias("arr_time"))
     )
 
-    def landings(taken: DataFrame, n_legs: int) -> DataFrame:
-        return taken.select(
-            "flight_date",
-            F.col("dest").alias("airport"),
-            F.col("arr_time").alias("arrival"),
-            F.lit(n_legs).alias("n_legs"),
-        )
-
-    n_legs, arrival = 1, F.col("arrival")
-    candidates = landings(hops.where(F.col("airport") == origin), n_legs)
-    found = candidates.limit(0)
-    while True:
-        best_before = F.min(F.when(F.col("n_legs") < n_legs, arrival))
-        improved = measured_checkpoint(
-            found.unionByName(candidates)
+    reached, taken = None, hops.where(F.col("airport") == origin)
+    for n_legs in count(1):
+        landings = taken.select(
+            "flight_date", F.col("dest").alias("airport"), "arr_time", F.lit(n_legs).alias("min_legs")
+        ).withColumn("earliest_arrival", F.lit(None).cast("int"))
+        earliest = F.least(F.min("earliest_arrival"), F.min("arr_time"))
+        step = measured_checkpoint(
+            (landings if reached is None else landings.unionByName(reached, allowMissingColumns=True))
             .groupBy(*place)
-            .agg(F.min(arrival).alias("arrival"), best_before.alias("best_before"))
-            .where(~arrival.eqNullSafe(F.col("best_before")))
-            .drop("best_before")
+            .agg(
+                earliest.alias("earliest_arrival"),
+                F.min("min_legs").alias("min_legs"),
+                (~earliest.eqNullSafe(F.min("earliest_arrival"))).alias("improved"),
+            ),
+            n_improved=F.count_if("improved"),
         )
-        if improved.n_rows == 0:
+        reached = step.frame.drop("improved")
+        if not step.totals["n_improved"]:
             break
-        found = found.unionByName(improved.frame.withColumn("n_legs", F.lit(n_legs)))
-        n_legs += 1
-        candidates = landings(join_lookup(hops, improved, place).where(F.col("dep_time") > arrival), n_legs)
-    return found.groupBy(*place).agg(F.min(arrival).alias("earliest_arrival"), F.min("n_legs").alias("min_legs"))
+        frontier = replace(step, frame=step.frame.where("improved"))
+        taken = join_lookup(hops, frontier, place).where(F.col("dep_time") > F.col("earliest_arrival"))
+    return reached
 
 
 def _first_legs(legs: DataFrame, *more: Column) -> DataFrame:

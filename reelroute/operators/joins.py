@@ -40,13 +40,12 @@ def join_lookup(
 
     table, per_task = measured.frame, hot_key_rows(spark)
     _require_equal_types(facts, table, keys)
-    counts = skew.rows_per_key(table, keys, F.col(fact_count)) if fact_count else skew.rows_per_key(facts, keys)
-    hot = skew.heaviest(counts, F.col("n"), per_task)
+    hot = skew.hot_keys(table, keys, fact_count) if fact_count else skew.hot_keys(facts, keys)
     if not hot:
         return facts.join(table.hint("merge"), keys, how)
 
     most_ways = 4 * shuffle_partitions(spark)
-    ways = [(key, min(most_ways, 4 * math.ceil(n / per_task))) for key, n in hot]
+    ways = [(key, min(most_ways, 4 * math.ceil(n / per_task))) for key, n in hot.items()]
     layout = small_frame(spark, [(key, n, 1) for key, n in ways], "_key bigint, left_ways int, right_ways int")
     return _join_tiles(facts, table, keys, how, layout)
 

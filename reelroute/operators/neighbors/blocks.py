@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Sequence
 
@@ -18,6 +19,13 @@ from reelroute.operators.ranking import top_k_per_group
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAIRS_PER_TASK = 20_000_000
+
+
+def tasks_for_pairs(n_pairs: int) -> int:
+    """The number of tasks that are worth starting for this many distances."""
+    return math.ceil(n_pairs / _PAIRS_PER_TASK)
+
 
 class BlockSearch:
     """Finds each query's ``k`` nearest rows in one block of training rows.
@@ -35,7 +43,7 @@ class BlockSearch:
         k: int,
     ):
         self.features, self.k = list(features), k
-        self._keys, self._payload = [field.name for field in keys], [field.name for field in payload]
+        self.keys, self._payload = [field.name for field in keys], [field.name for field in payload]
         self._order = [(name, "ascending") for name in self._payload[:n_tie_break]]
         neighbor = T.StructType([T.StructField("distance", T.DoubleType()), *payload])
         self.schema = T.StructType([*keys, T.StructField("neighbors", T.ArrayType(neighbor))]).toNullable()
@@ -50,14 +58,14 @@ class BlockSearch:
 
         list_type = self._arrow_schema.field("neighbors").type
         payload = [column.combine_chunks() for column in train.select(self._payload).take(positions.ravel()).columns]
-        neighbors = pa.StructArray.from_arrays([np.sqrt(squared).ravel(), *payload], fields=list(list_type.value_type))
+        neighbors = pa.StructArray.from_arrays([np.sqrt(squared).ravel(), *payload], ["distance", *self._payload])
         offsets = np.arange(0, positions.size + 1, positions.shape[1], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(offsets, neighbors, type=list_type)
-        return pa.Table.from_arrays([*queries.select(self._keys).columns, lists], schema=self._arrow_schema)
+        lists = pa.ListArray.from_arrays(offsets, neighbors.cast(list_type.value_type), type=list_type)
+        return pa.Table.from_arrays([*queries.select(self.keys).columns, lists], schema=self._arrow_schema)
 
 
-def merge_lists(partial: DataFrame, key: str, k: int) -> DataFrame:
-    """Reduce the ``neighbors`` lists that different blocks gave for each ``key`` to one list of the ``k`` nearest."""
-    candidates = partial.select(key, F.explode("neighbors").alias("neighbor"))
-    nearest = top_k_per_group(candidates, [key], ["neighbor"], k)
-    return nearest.groupBy(key).agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
+def merge_lists(partial: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Reduce the ``neighbors`` lists that different blocks gave for a query to one list of the ``k`` nearest."""
+    candidates = partial.select(*keys, F.explode("neighbors").alias("neighbor"))
+    nearest = top_k_per_group(candidates, keys, ["neighbor"], k)
+    return nearest.groupBy(*keys).agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))

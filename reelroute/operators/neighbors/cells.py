@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from reelroute.functions.distances import SLACK, Targets, as_matrix, chunks
 from reelroute.operators import skew
-from reelroute.operators.neighbors.blocks import BlockSearch
+from reelroute.operators.neighbors.blocks import BlockSearch, tasks_for_pairs
 from reelroute.session import search_block_rows, shuffle_partitions
 from reelroute.workspace import Measured, checkpoint, small_frame
 
@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Pivots are broadcast, so their number is bounded. Beyond it cells grow, and are cut into more tiles.
 _MOST_PIVOTS = 2**15
+_FEWEST_PIVOTS = 16
 
 
 class Pivots:
@@ -99,17 +100,19 @@ class Cells:
 
     def visit(self, routed: DataFrame, search: BlockSearch) -> DataFrame:
         """Search each routed query's cells. The result has one partial list per query and block of training rows."""
-        visits = routed.select("_query", *self._features, F.explode("_cells").alias("_cell"))
-        block_rows = search_block_rows(self._spark)
-        shapes = [
-            (cell, math.ceil(n_visits / block_rows), math.ceil(self.pivots.sizes[cell] / block_rows))
-            for cell, n_visits in visits.groupBy("_cell").count().collect()
-        ]
+        visits = routed.select(*dict.fromkeys(search.keys + search.features), F.explode("_cells").alias("_cell"))
+        block_rows, shapes, n_pairs = search_block_rows(self._spark), [], 0
+        for cell, n_visits in visits.groupBy("_cell").count().collect():
+            n_members = int(self.pivots.sizes[cell])
+            shapes.append((cell, math.ceil(n_visits / block_rows), math.ceil(n_members / block_rows)))
+            n_pairs += n_visits * n_members
         layout = small_frame(self._spark, shapes, "_cell int, left_ways int, right_ways int")
         visited = self.members.join(F.broadcast(layout), "_cell", "left_semi")
         tile_keys = ["_cell", "_left_part", "_right_part"]
+        # Tiles are few and costly. Spare partitions make it less likely that several are hashed to one task.
+        n_tasks = min(1 + tasks_for_pairs(n_pairs), 4 * shuffle_partitions(self._spark))
         query_tiles, train_tiles = (
-            side.repartition(shuffle_partitions(self._spark), *tile_keys).groupBy(*tile_keys)
+            side.repartition(n_tasks, *tile_keys).groupBy(*tile_keys)
             for side in skew.tile(visits, visited, layout, "_cell")
         )
         return query_tiles.cogroup(train_tiles).applyInArrow(lambda q, t: search.compare(q, t), search.schema)
@@ -129,7 +132,9 @@ def unvisited_cells_in_reach(pivots: Pivots, rows: pa.RecordBatch, vectors: np.n
 
 
 def _sample_pivots(train: Measured, features: list[str]) -> np.ndarray:
-    n_pivots = min(_MOST_PIVOTS, math.ceil(math.sqrt(train.n_rows)))
+    # Sending a query to a cell costs as much as thousands of distances, so smaller cells would not pay.
+    cell_rows = search_block_rows(train.frame.sparkSession) / 4
+    n_pivots = min(_MOST_PIVOTS, max(_FEWEST_PIVOTS, math.ceil(train.n_rows / cell_rows)))
     return np.unique(as_matrix(sample_rows(train, n_pivots), features), axis=0)
 
 

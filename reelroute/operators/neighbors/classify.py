@@ -6,19 +6,18 @@ expect the training rows to have a non-null ``label``; ``priority`` lists the la
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelroute.functions import voting
-from reelroute.operators.joins import join_lookup
 from reelroute.operators.neighbors.index import NeighborIndex
 
 
-def knn_join(queries: DataFrame, index: NeighborIndex) -> DataFrame:
+def knn_join(queries: DataFrame, index: NeighborIndex, broadcast: Collection[str] = ("train", "queries")) -> DataFrame:
     """One row per query and neighbour, adding ``neighbor_rank`` from 1 and the struct ``neighbor``."""
-    return ranked_neighbors(join_lookup(queries, index.search(queries), index.features))
+    return ranked_neighbors(index.attach(queries, index.search(queries, broadcast), "inner"))
 
 
 def ranked_neighbors(rows: DataFrame) -> DataFrame:
@@ -30,13 +29,13 @@ def ranked_neighbors(rows: DataFrame) -> DataFrame:
 def classify(queries: DataFrame, index: NeighborIndex, priority: Sequence = ()) -> DataFrame:
     """Add the ``label`` that most neighbours have and its ``votes``: null and 0 for a query without neighbours."""
     winners = _answers(queries, index, voting.majority(F.col("neighbors.label"), priority), "label", "votes")
-    return join_lookup(queries, winners, index.features, "left").fillna({"votes": 0})
+    return index.attach(queries, winners).fillna({"votes": 0})
 
 
 def classify_weighted(queries: DataFrame, index: NeighborIndex, priority: Sequence = ()) -> DataFrame:
     """Add the ``label`` that wins when nearer neighbours weigh more, and its ``weight_share``."""
     winners = _answers(queries, index, voting.weighted_majority(F.col("neighbors"), priority), "label", "weight_share")
-    return join_lookup(queries, winners, index.features, "left")
+    return index.attach(queries, winners)
 
 
 def class_votes(queries: DataFrame, index: NeighborIndex, priority: Sequence = ()) -> DataFrame:
@@ -44,11 +43,11 @@ def class_votes(queries: DataFrame, index: NeighborIndex, priority: Sequence = (
     evidence = (
         index.search(queries)
         .withColumn("winner", voting.majority(F.col("neighbors.label"), priority))
-        .select(*index.features, "winner", F.inline(voting.class_votes(F.col("neighbors"))))
+        .select(*index.keys, "winner", F.inline(voting.class_votes(F.col("neighbors"))))
         .withColumn("is_winner", F.col("label") == F.col("winner.label"))
         .drop("winner")
     )
-    return join_lookup(queries, evidence, index.features)
+    return index.attach(queries, evidence, "inner")
 
 
 def predict_mean(queries: DataFrame, index: NeighborIndex, target: str) -> DataFrame:
@@ -57,13 +56,13 @@ def predict_mean(queries: DataFrame, index: NeighborIndex, target: str) -> DataF
     mean = voting.total(F.col("neighbors")[target]) / n_neighbors
     answer = F.struct(n_neighbors.alias("n_neighbors"), mean.alias("prediction"))
     means = _answers(queries, index, answer, "n_neighbors", "prediction")
-    return join_lookup(queries, means, index.features, "left").fillna({"n_neighbors": 0})
+    return index.attach(queries, means).fillna({"n_neighbors": 0})
 
 
-def with_other_neighbors(rows: DataFrame, found: DataFrame, features: Sequence[str], id_column: str, k: int) -> DataFrame:
-    """Give each row its first ``k`` ``neighbors`` other than itself, from a search for ``k + 1``."""
+def with_other_neighbors(rows: DataFrame, index: NeighborIndex, found: DataFrame, id_column: str) -> DataFrame:
+    """Give each row the first ``index.k - 1`` of its ``found`` neighbours that are not the row itself."""
     others = F.filter("neighbors", lambda neighbor: neighbor[id_column] != F.col(id_column))
-    return join_lookup(rows, found, features, "left").withColumn("neighbors", F.slice(others, 1, k))
+    return index.attach(rows, found).withColumn("neighbors", F.slice(others, 1, index.k - 1))
 
 
 def confusion_matrix(rows: DataFrame, actual: str, predicted: str, labels: Sequence) -> DataFrame:
@@ -88,7 +87,7 @@ def leave_one_out_accuracy(
     All rows with the same features have the same list of neighbours, and only the few that are on it have to leave
     themselves out. The rest are voted on once per label and counted together.
     """
-    lists = NeighborIndex(train, features, tie_break, max(ks) + 1).search(train)
+    index = NeighborIndex(train, features, tie_break, max(ks) + 1)
     labels, own = F.col("neighbors.label"), F.col("label")
 
     def case(voters: Column, n_rows: Column) -> Column:
@@ -99,23 +98,27 @@ def leave_one_out_accuracy(
         return F.when((neighbor["distance"] == 0) & (neighbor["label"] == own), case(without_self, F.lit(1)))
 
     cases = (
-        train.groupBy(*features, "label")
+        index.with_keys(train)
+        .groupBy(*index.keys, "label")
         .count()
-        .join(lists, list(features))
+        .join(index.search(train), index.keys)
         .withColumn("listed", F.array_compact(F.transform("neighbors", listed_case)))
         .select(own, F.inline(F.array_append("listed", case(labels, F.col("count") - F.size("listed")))))
     )
 
-    def score(k: int) -> Column:
-        is_right = voting.majority(F.slice("voters", 1, k), priority)["label"] == own
+    def is_right(k: Column) -> Column:
+        return voting.majority(F.slice("voters", 1, k), priority)["label"] == own
+
+    def score(place: int, k: int) -> Column:
         n_points = F.coalesce(F.sum("n_rows"), F.lit(0))
-        n_correct = F.coalesce(F.sum(F.when(is_right, F.col("n_rows"))), F.lit(0))
+        n_correct = F.coalesce(F.sum(F.when(F.get("is_right", place), F.col("n_rows"))), F.lit(0))
         return F.struct(F.lit(k).alias("k"), n_points.alias("n_points"), n_correct.alias("n_correct"))
 
-    scores = cases.agg(F.array(*map(score, ks)).alias("scores")).select(F.inline("scores"))
-    return scores.withColumn("accuracy", F.try_divide("n_correct", "n_points"))
+    scores = F.array(*(score(place, k) for place, k in enumerate(ks))).alias("scores")
+    per_k = cases.withColumn("is_right", F.transform(F.lit(list(ks)), is_right)).agg(scores).select(F.inline("scores"))
+    return per_k.withColumn("accuracy", F.try_divide("n_correct", "n_points"))
 
 
 def _answers(queries: DataFrame, index: NeighborIndex, answer: Column, *fields: str) -> DataFrame:
     answered = index.search(queries).withColumn("answer", answer)
-    return answered.select(*index.features, *(f"answer.{field}" for field in fields))
+    return answered.select(*index.keys, *(f"answer.{field}" for field in fields))

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelroute.functions.distances import as_matrix
+from reelroute.operators.joins import join_lookup
 from reelroute.operators.neighbors import cells
-from reelroute.operators.neighbors.blocks import BlockSearch, merge_lists
+from reelroute.operators.neighbors.blocks import BlockSearch, merge_lists, tasks_for_pairs
 from reelroute.operators.ranking import top_k_per_group
 from reelroute.session import search_block_rows, shuffle_partitions
 from reelroute.workspace import Measured, checkpoint, measured_checkpoint
 
-_PAIRS_PER_TASK = 20_000_000
-
 # An approximate search is tuned on this many queries, whose true neighbours are listed to this multiple of k.
 _TUNING_QUERIES = 256
 _TUNING_DEPTH = 8
 
+# Spark sorts and compares arrays slowly, so a vector with arrays is known by a 128-bit digest in these columns.
+_DIGEST = ("_digest_high", "_digest_low")
+
 
 class NeighborIndex:
     """Training rows prepared for searches of their ``k`` nearest.
@@ -32,34 +35,37 @@ class NeighborIndex:
     Equally distant rows are ordered by the ``tie_break`` columns, which should end in a unique id.
 
     Two exact reductions come before any distance is taken. Of the training rows with the same features, only the
-    first ``k`` in tie-break order can ever be neighbours. And queries with the same features share one search.
+    first ``k`` in tie-break order can ever be neighbours. And queries with the same features share one search: its
+    result is labelled with the columns ``keys``, and :meth:`attach` hands it out to the query rows.
     """
 
     def __init__(self, train: DataFrame, features: Sequence[str], tie_break: Sequence[str], k: int):
-        self.features, self.k = list(features), k
+        has_arrays = any(isinstance(train.schema[name].dataType, T.ArrayType) for name in features)
+        self.features, self.keys, self.k = list(features), list(_DIGEST if has_arrays else features), k
         self._spark, self._n_tie_break = train.sparkSession, len(tie_break)
-        self._payload = [*tie_break, *(name for name in train.columns if name not in (*features, *tie_break))]
-        self._train = measured_checkpoint(top_k_per_group(train, features, tie_break, k, "_place").drop("_place"))
+        others = [name for name in train.columns if name not in (*features, *tie_break)]
+        self._payload = [train.schema[name] for name in (*tie_break, *others)]
+        leading = top_k_per_group(self.with_keys(train), self.keys, tie_break, k, "_place")
+        self._train = measured_checkpoint(leading.select(*train.columns))
 
-    def search(self, queries: DataFrame) -> DataFrame:
+    def search(self, queries: DataFrame, broadcast: Collection[str] = ("train", "queries")) -> DataFrame:
         """The exact neighbours of each distinct, non-null feature vector among the queries.
 
-        The result has the features and ``neighbors``, a list in ascending order of structs that hold ``distance``
-        and the training row's other columns. It is empty if there are no training rows. A side that measures no
-        more than one block is broadcast; if neither does, both are partitioned by region of space.
+        The result has the ``keys`` and ``neighbors``, a list in ascending order of structs that hold ``distance``
+        and the training row's other columns. It is empty if there are no training rows. A side that is named
+        in ``broadcast`` and measures no more than one block is sent to every task; failing that, both sides are
+        partitioned by region of space. The choice never changes the result.
         """
         vectors = self._distinct_vectors(queries)
-        if self._is_one_block(self._train):
+        if not self._train.n_rows or ("train" in broadcast and self._is_one_block(self._train)):
             return self._broadcasting_train(vectors)
-        if self._is_one_block(vectors):
-            search = self._block_search(vectors.frame, ["_query"])
-            partial = self._broadcasting_queries(vectors.frame.toArrow(), self._train.frame, search)
-        else:
-            partial = self._partitioning_both(vectors.frame)
-        return self._merged(partial, vectors)
+        if "queries" in broadcast and self._is_one_block(vectors):
+            search = self._block_search(vectors.frame)
+            return self._broadcasting_queries(vectors.frame.toArrow(), self._train.frame, search)
+        return self._partitioning_both(vectors.frame)
 
     def search_approximately(
-        self, queries: DataFrame, recall: float = 0.75, stretch: float = 1.1, within_stretch: float = 0.99
+        self, queries: DataFrame, recall: float = 0.7, stretch: float = 1.1, within_stretch: float = 0.99
     ) -> DataFrame:
         """Like :meth:`search`, but visiting only each query's nearest cells. Reported distances are still exact.
 
@@ -73,39 +79,44 @@ class NeighborIndex:
             return self.search(vectors.frame)
         n_cells = self._tune_cell_count(vectors, recall, stretch, within_stretch)
         routed = self._cells.route(vectors.frame, cells.nearest_cells(n_cells, self.k))
-        return self._merged(self._cells.visit(routed, self._block_search(routed, ["_query"])), vectors)
+        return merge_lists(self._cells.visit(routed, self._block_search(routed)), self.keys, self.k)
+
+    def attach(self, queries: DataFrame, answers: DataFrame, how: str = "left") -> DataFrame:
+        """Join a search result, or rows derived from it that keep the ``keys``, to the query rows."""
+        return join_lookup(self.with_keys(queries), answers, self.keys, how).drop(*_DIGEST)
+
+    def with_keys(self, rows: DataFrame) -> DataFrame:
+        """Rows that have the features, with the ``keys`` added where these are not the features themselves."""
+        if self.keys == self.features:
+            return rows
+        return rows.withColumns({name: F.xxhash64(F.lit(name), *self.features) for name in _DIGEST})
 
     @cached_property
     def _cells(self) -> cells.Cells:
         return cells.Cells(self._train, self.features)
 
     @cached_property
-    def _shared_train(self):
+    def _shared_train(self) -> Broadcast:
         return self._spark.sparkContext.broadcast(self._train.frame.toArrow())
 
     def _distinct_vectors(self, queries: DataFrame) -> Measured:
-        distinct = queries.select(*self.features).dropna().distinct()
-        return measured_checkpoint(distinct.withColumn("_query", F.monotonically_increasing_id()))
+        return measured_checkpoint(self.with_keys(queries.select(*self.features).dropna().distinct()))
 
     def _is_one_block(self, side: Measured) -> bool:
         return side.n_rows <= search_block_rows(self._spark) and side.fits_broadcast
 
-    def _block_search(
-        self, queries: DataFrame, keys: Sequence[str], train: DataFrame | None = None, k: int | None = None
-    ) -> BlockSearch:
-        schema = (train or self._train.frame).schema
-        payload = [*self._payload, *(name for name in schema.names if name not in self._train.frame.columns)]
-        key_fields, payload_fields = [queries.schema[key] for key in keys], [schema[name] for name in payload]
-        return BlockSearch(self.features, key_fields, payload_fields, self._n_tie_break, k or self.k)
+    def _block_search(self, queries: DataFrame, *passed_on: str) -> BlockSearch:
+        keys = [queries.schema[name] for name in (*self.keys, *passed_on)]
+        return BlockSearch(self.features, keys, self._payload, self._n_tie_break, self.k)
 
     def _spread(self, rows: DataFrame, n_pairs: int) -> DataFrame:
         """Repartition ``rows`` if they lie in too few partitions for the distances to be taken from them."""
-        n_tasks = min(shuffle_partitions(self._spark), math.ceil(n_pairs / _PAIRS_PER_TASK))
+        n_tasks = min(shuffle_partitions(self._spark), tasks_for_pairs(n_pairs))
         too_few = n_tasks > 1 and rows.rdd.getNumPartitions() < n_tasks
         return rows.repartition(n_tasks, *self.features) if too_few else rows
 
     def _broadcasting_train(self, vectors: Measured) -> DataFrame:
-        train, search = self._shared_train, self._block_search(vectors.frame, self.features)
+        train, search = self._shared_train, self._block_search(vectors.frame)
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -121,29 +132,30 @@ class NeighborIndex:
             for batch in batches:
                 yield from search.compare(queries.value, pa.table(batch)).to_batches()
 
-        return self._spread(train, vectors.num_rows * self._train.n_rows).mapInArrow(search_batches, search.schema)
+        spread = self._spread(train, vectors.num_rows * self._train.n_rows)
+        return merge_lists(spread.mapInArrow(search_batches, search.schema), search.keys, search.k)
 
     def _partitioning_both(self, vectors: DataFrame) -> DataFrame:
         """Search each query's own cell, and then the others that reach closer than the k-th neighbour found there."""
-        search = self._block_search(vectors, ["_query"])
         at_home = self._cells.route(vectors, cells.nearest_cells(1, self.k))
-        nearby = checkpoint(merge_lists(self._cells.visit(at_home, search), "_query", self.k))
-        reach = nearby.select("_query", F.array_max("neighbors.distance").alias("_reach"))
-        bounded = at_home.withColumnRenamed("_cells", "_visited").join(reach, "_query")
-        farther = self._cells.visit(self._cells.route(bounded, cells.unvisited_cells_in_reach), search)
-        return nearby.unionByName(farther)
+        nearby = checkpoint(merge_lists(self._cells.visit(at_home, self._block_search(vectors)), self.keys, self.k))
 
-    def _merged(self, partial: DataFrame, vectors: Measured) -> DataFrame:
-        return vectors.frame.join(merge_lists(partial, "_query", self.k), "_query").drop("_query")
+        reach = nearby.select(*self.keys, F.array_max("neighbors.distance").alias("_reach"))
+        bounded = at_home.withColumnRenamed("_cells", "_visited").join(reach, self.keys)
+        routed = self._cells.route(bounded, cells.unvisited_cells_in_reach)
+        in_reach = F.filter("neighbors", lambda neighbor: neighbor["distance"] <= F.col("_reach")).alias("neighbors")
+        rivals = self._cells.visit(routed, self._block_search(routed, "_reach")).select(*self.keys, in_reach)
+        return merge_lists(nearby.unionByName(rivals), self.keys, self.k)
 
     def _tune_cell_count(self, vectors: Measured, recall: float, stretch: float, within_stretch: float) -> int:
-        sample = cells.sample_rows(vectors, _TUNING_QUERIES)
-        members, pivots = self._cells.members, self._cells.pivots
-        search = self._block_search(vectors.frame, ["_query"], members, self.k * _TUNING_DEPTH)
-        deep = merge_lists(self._broadcasting_queries(sample, members, search), "_query", search.k)
-        truth = deep.select("_query", "neighbors.distance", "neighbors._cell").toArrow().sort_by("_query")
-
-        visit_number = np.argsort(pivots.by_distance(as_matrix(sample.sort_by("_query"), self.features)), axis=1) + 1
+        members, sample = self._cells.members, cells.sample_rows(vectors, _TUNING_QUERIES)
+        numbered = sample.append_column("_number", pa.array(range(sample.num_rows), pa.int64()))
+        keys, payload = [T.StructField("_number", T.LongType())], [*self._payload, members.schema["_cell"]]
+        search = BlockSearch(self.features, keys, payload, self._n_tie_break, self.k * _TUNING_DEPTH)
+        lists = self._broadcasting_queries(numbered, members, search)
+        truth = lists.select("_number", "neighbors.distance", "neighbors._cell").toArrow().sort_by("_number")
+
+        visit_number = np.argsort(self._cells.pivots.by_distance(as_matrix(sample, self.features)), axis=1) + 1
         visits_needed = np.take_along_axis(visit_number, as_matrix(truth, ["_cell"]).astype(int), axis=1)
         distances = as_matrix(truth, ["distance"])
         exact = distances[:, : self.k]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelroute.operators import skew
-from reelroute.session import hot_key_rows, shuffle_partitions
+from reelroute.session import shuffle_partitions
 from reelroute.workspace import checkpoint
 
 
@@ -41,10 +41,10 @@ def running_totals(
     consecutive rows instead; each slice is summed on its own and starts from the total of the slices before it.
     Without ``keys``, all rows are one group.
     """
-    hot = skew.heaviest(skew.rows_per_key(rows, keys), F.col("n"), hot_key_rows(rows.sparkSession))
+    hot = skew.hot_keys(rows, keys)
     if not hot:
         return _summed_in_window(rows, keys, order, amounts)
-    is_hot = skew.fingerprint(keys).isin([key for key, _ in hot])
+    is_hot = skew.fingerprint(keys).isin(list(hot))
     ordinary = _summed_in_window(rows.where(~is_hot), keys, order, amounts)
     return ordinary.unionByName(_summed_in_slices(rows.where(is_hot), keys, order, amounts))
 

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from reelroute.session import shuffle_partitions
+from reelroute.session import hot_key_rows, shuffle_partitions
+
+# Key sizes are estimated from a share of the rows in which a key that is just hot shows up this many times.
+_SIGHTINGS_OF_HOT_KEY = 2000
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
@@ -23,10 +26,21 @@ def heaviest(loads: DataFrame, load: Column, above: float) -> list[Row]:
     return loads.where(load > above).orderBy(load.desc()).limit(shuffle_partitions(loads.sparkSession)).collect()
 
 
-def rows_per_key(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> DataFrame:
-    """``_key``, the fingerprint of each key, and ``n``, its number of rows or their total ``weight``."""
-    total = F.count("*") if weight is None else F.sum(weight)
-    return rows.groupBy(fingerprint(keys).alias("_key")).agg(total.alias("n"))
+def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> dict[int, float]:
+    """The fingerprints of the hot keys, with about how many rows each has.
+
+    ``count`` names a column in which the rows are already counted. Without it the sizes are estimated, which avoids
+    shuffling every key. They only steer how work is divided, so an error changes no result.
+    """
+    threshold = hot_key_rows(rows.sparkSession)
+    share = min(1.0, _SIGHTINGS_OF_HOT_KEY / threshold)
+    seen, size = (rows, F.sum(count)) if count else (rows.select(*keys).sample(share, seed=0), F.count("*") / share)
+    return dict(heaviest(seen.groupBy(fingerprint(keys)).agg(size.alias("n")), F.col("n"), threshold))
+
+
+def input_shard(n_shards: int = 256) -> Column:
+    """A number shared by all rows of an input partition, for merging sketches in two levels instead of in one task."""
+    return F.pmod(F.spark_partition_id(), F.lit(n_shards))
 
 
 def scatter(rows: DataFrame, ways: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelroute.functions.words import DEFAULT_INITIALS, initial, words_with_initials
 from reelroute.operators.ranking import top_k_per_group
-from reelroute.session import shuffle_partitions
+from reelroute.operators.skew import input_shard
 
 
 def word_occurrences(texts: DataFrame, column: str = "line", initials: str = DEFAULT_INITIALS) -> DataFrame:
@@ -57,11 +57,9 @@ def approx_frequent_words(occurrences: DataFrame, min_share: float = 0.001) -> D
     """
     # A frequent-items sketch that tracks m words miscounts by at most 3.5 / m of the total.
     tracked, reported = math.ceil(14 / min_share), math.ceil(2 / min_share)
-    # Sketches are merged in two levels, so that no task receives one from every input partition.
-    shard = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(occurrences.sparkSession)))
     frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        occurrences.withColumn("shard", shard)
+        occurrences.withColumn("shard", input_shard())
         .groupBy("shard")
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("n"))
         # Grouping by a constant gives no row for empty input, where there would be no sketch to combine.

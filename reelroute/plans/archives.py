@@ -14,6 +14,7 @@ from reelroute.sources import folders
 from reelroute.sources.delimited import write_tsv
 from reelroute.sources.lines import write_lines
 from reelroute.sources.tables import read_table
+from reelroute.streaming.inbox import arriving_rows
 from reelroute.streaming.table_stream import TableStream
 from reelroute.workspace import new_work_folder
 
@@ -51,10 +52,8 @@ def replay(rows: DataFrame, job: Callable[[DataFrame, str], TableStream], n_deli
     dealt.write.partitionBy("delivery").parquet(f"{root}/waiting")
 
     folders.make_folder(spark, f"{root}/arrived")
-    arrivals = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(f"{root}/arrived")
-    stream = job(arrivals, f"{root}/table")
-    for name in folders.list_names(spark, f"{root}/waiting"):
-        if name.startswith("delivery="):
-            folders.move(spark, f"{root}/waiting/{name}", f"{root}/arrived/{name.replace('=', '-')}")
-            stream.catch_up()
+    stream = job(arriving_rows(spark, f"{root}/arrived", rows.schema), f"{root}/table")
+    for name in folders.list_names(spark, f"{root}/waiting", "delivery=*"):
+        folders.move(spark, f"{root}/waiting/{name}", f"{root}/arrived/{name.replace('=', '-')}")
+        stream.catch_up()
     return stream.result()

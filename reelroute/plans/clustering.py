@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import suppress
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,44 +29,31 @@ CANDIDATE_KS = range(2, 9)
 
 
 def read_start_sets(spark: SparkSession, data_dir: str) -> dict[int, Centroids]:
-    """All start sets by ``config_id``, of which there must be at least one."""
-    starts = centroid_sets(read_table(spark, data_dir, "start_centroids"), PLANE)
-    if not starts:
-        raise ValueError(f"{data_dir} has no start centroids")
-    return starts
+    """All start sets by ``config_id``."""
+    return centroid_sets(read_table(spark, data_dir, "start_centroids"), PLANE)
 
 
 def read_first_start(spark: SparkSession, data_dir: str) -> Centroids:
-    """The start set with the lowest ``config_id``."""
+    """The start set with the lowest ``config_id``, or an empty set if there is none."""
     starts = read_start_sets(spark, data_dir)
-    return starts[min(starts)]
+    return starts[min(starts)] if starts else Centroids((), np.empty((0, len(PLANE))))
 
 
 def kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centroids that each of five passes over raw point files saved."""
-    start, start_path = _first_start_as_file(spark, data_dir)
-    prefix = f"{new_work_folder(spark, 'passes')}/pass-"
-    saved = jobs.cluster(spark, text_files(spark, data_dir, "point_lines"), prefix, N_PASSES, start_path).rows
-    return saved.withColumn("cluster_id", _id_at(start.ids, "cluster_id")).drop("run_no")
+    return _saved_passes(spark, data_dir, N_PASSES).drop("run_no")
 
 
 def kmeans_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: eight saved passes, from a run that stops while saving the fourth and a run that resumes."""
-    start, start_path = _first_start_as_file(spark, data_dir)
-    arguments = text_files(spark, data_dir, "point_lines"), f"{new_work_folder(spark, 'passes')}/pass-", 8, start_path
-
-    def stop_in_fourth_pass(iteration: int) -> None:
-        if iteration == 4:
-            raise InterruptedError(iteration)
-
-    with suppress(InterruptedError):
-        jobs.cluster(spark, *arguments, before_publish=stop_in_fourth_pass)
-    return jobs.cluster(spark, *arguments).rows.withColumn("cluster_id", _id_at(start.ids, "cluster_id"))
+    return _saved_passes(spark, data_dir, n_passes=8, stop_in_pass=4)
 
 
 def kmeans_multi_start_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final centroids of every start set, each run to convergence on raw point files."""
     starts, start_path = read_start_sets(spark, data_dir), new_work_folder(spark, "starts")
+    if not starts:
+        return small_frame(spark, [], jobs.RUN_SCHEMA)
     write_centroid_sets(spark, starts.values(), start_path)
     points, output = text_files(spark, data_dir, "point_lines"), new_work_folder(spark, "centroids")
     finals = jobs.cluster_from_many_starts(spark, points, output, start_path).rows
@@ -124,7 +113,7 @@ def ratings_to_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     points = Points(plane_points(movie_years), PLANE)
     centroids = _fitted(points, read_first_start(spark, data_dir))
     place = F.array_position(F.lit(list(centroids.ids)).cast("array<bigint>"), F.col("cluster_id")) - 1
-    x, y = (F.lit(axis)[place] for axis in centroids.coordinates.T.tolist())
+    x, y = (F.lit(axis).cast("array<double>")[place] for axis in centroids.coordinates.T.tolist())
     assigned = assign_clusters(points, {0: centroids})
     return assigned.select(*movie_years.columns, "cluster_id", x.alias("centroid_x"), y.alias("centroid_y"))
 
@@ -152,12 +141,24 @@ def _fitted(points: Points, start: Centroids) -> Centroids:
     return fit_passes(points, {0: start}, N_PASSES)[0][-1].after
 
 
-def _first_start_as_file(spark: SparkSession, data_dir: str) -> tuple[Centroids, str]:
-    start, path = read_first_start(spark, data_dir), new_work_folder(spark, "start")
-    write_centroids(spark, start, path)
-    return start, path
+def _saved_passes(spark: SparkSession, data_dir: str, n_passes: int, stop_in_pass: int | None = None) -> DataFrame:
+    """Run the clustering job from the first start set; with ``stop_in_pass``, a first run is stopped there."""
+    start, folder = read_first_start(spark, data_dir), new_work_folder(spark, "passes")
+    if not start.ids:
+        return small_frame(spark, [], jobs.PASS_SCHEMA)
+    write_centroids(spark, start, f"{folder}/start")
+    arguments = text_files(spark, data_dir, "point_lines"), f"{folder}/pass-", n_passes, f"{folder}/start"
+
+    def stop(iteration: int) -> None:
+        if iteration == stop_in_pass:
+            raise InterruptedError(iteration)
+
+    if stop_in_pass:
+        with suppress(InterruptedError):
+            jobs.cluster(spark, *arguments, before_publish=stop)
+    return jobs.cluster(spark, *arguments).rows.withColumn("cluster_id", _id_at(start.ids, "cluster_id"))
 
 
-def _id_at(ids, position: str) -> Column:
+def _id_at(ids: Iterable[int], position: str) -> Column:
     """Centroid files number their content by position; this gives back the table's own id."""
     return F.get(F.lit(list(ids)).cast("array<bigint>"), F.col(position).cast("int"))

@@ -30,7 +30,7 @@ def nearest_centroids(centroids: str) -> str:
 
 
 def with_passes(points: str, starts: str, go_on: str = "iteration < 5", n_features: int = 2) -> str:
-    """``passes`` holds every pass made while ``go_on`` is true, from the start as iteration 0, and ``fitted`` the last."""
+    """``passes`` holds the start and every pass made while ``go_on`` is true, and ``fitted`` the last pass."""
     mean = ", ".join(f"avg(vector[{feature + 1}])" for feature in range(n_features))
     return f"""
     WITH RECURSIVE points AS MATERIALIZED ({points}),
@@ -85,12 +85,14 @@ SELECT *, final_cost <= 1.000001 * min(final_cost) OVER () AS is_best FROM costs
 """
 
 KMEANS_SILHOUETTE = f"""{with_passes(_TRAINING_POINTS, FIRST_START)},
-members AS MATERIALIZED (SELECT point_id, cluster_id, vector[1] AS x, vector[2] AS y FROM {nearest_centroids('fitted')}),
+members AS MATERIALIZED (
+    SELECT point_id, cluster_id, vector[1] AS x, vector[2] AS y FROM {nearest_centroids('fitted')}),
 to_clusters AS (
     SELECT p.point_id, p.cluster_id = q.cluster_id AS is_own,
            avg((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y)) AS mean
     FROM members p JOIN members q ON p.point_id <> q.point_id GROUP BY p.point_id, p.cluster_id, q.cluster_id),
-sides AS (SELECT point_id, min(mean) FILTER (is_own) AS a, min(mean) FILTER (NOT is_own) AS b FROM to_clusters GROUP BY 1)
+sides AS (
+    SELECT point_id, min(mean) FILTER (is_own) AS a, min(mean) FILTER (NOT is_own) AS b FROM to_clusters GROUP BY 1)
 SELECT cluster_id, count(*) AS n_points, avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS silhouette
 FROM members LEFT JOIN sides USING (point_id) GROUP BY cluster_id
 """
@@ -101,6 +103,7 @@ FROM {nearest_centroids('fitted')}
 """
 
 VECTOR_KMEANS = f"""{with_passes(_EMBEDDINGS, _FIRST_FIVE_POINTS, n_features=64)}
-SELECT cluster_id, (generate_subscripts(centroid, 1) - 1)::INTEGER AS feature_no, unnest(centroid) AS coordinate, n_points
+SELECT cluster_id, (generate_subscripts(centroid, 1) - 1)::INTEGER AS feature_no, unnest(centroid) AS coordinate,
+       n_points
 FROM fitted
 """

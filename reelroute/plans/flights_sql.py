@@ -43,7 +43,8 @@ FROM first_legs a LEFT JOIN onward ON a.flight_id = onward.first_id WHERE a.arr_
 FLIGHT_LAYOVER_CONNECTIONS = f"""{WITH_ITINERARIES},
 timed AS (
     SELECT *, flight_date + to_hours(dep_time // 100) + to_minutes(dep_time % 100) AS leaves,
-           flight_date + to_hours(arr_time // 100 + if(arr_time < dep_time, 24, 0)) + to_minutes(arr_time % 100) AS lands
+           flight_date + to_hours(arr_time // 100 + if(arr_time < dep_time, 24, 0))
+               + to_minutes(arr_time % 100) AS lands
     FROM legs
     WHERE dep_time BETWEEN 0 AND 2400 AND dep_time % 100 < 60 AND arr_time BETWEEN 0 AND 2400 AND arr_time % 100 < 60)
 SELECT a.flight_id AS first_id, b.flight_id AS second_id, a.dest AS hub,

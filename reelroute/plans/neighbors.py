@@ -51,6 +51,12 @@ def knn_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("query_id", "neighbor_rank", "neighbor.point_id", "neighbor.distance")
 
 
+def knn_neighbors_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same neighbours, searched the way that two huge tables are: with both sides partitioned by region."""
+    joined = classify.knn_join(_queries(spark, data_dir), read_training_index(spark, data_dir), broadcast=())
+    return joined.select("query_id", "neighbor_rank", "neighbor.point_id", "neighbor.distance")
+
+
 def knn_class_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each prediction: neighbours and their summed distance per class."""
     evidence = classify.class_votes(_queries(spark, data_dir), read_training_index(spark, data_dir), CLASS_PRIORITY)
@@ -59,8 +65,8 @@ def knn_class_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_weighted_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """A class for every query, with nearer neighbours weighing more."""
-    classified = classify.classify_weighted(_queries(spark, data_dir), read_training_index(spark, data_dir), CLASS_PRIORITY)
-    return classified.select("query_id", "label", "weight_share")
+    queries, index = _queries(spark, data_dir), read_training_index(spark, data_dir)
+    return classify.classify_weighted(queries, index, CLASS_PRIORITY).select("query_id", "label", "weight_share")
 
 
 def knn_predict_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +96,17 @@ def ratings_to_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     points = checkpoint(yearly_average(spark, data_dir))
     is_latest = F.col("rating_year") == F.lit(points.agg(F.max("rating_year")).first()[0])
     queries = features.labelled_points(points.where(is_latest)).withColumnRenamed("label", "actual_label")
-    classified = classify.classify(queries, features.title_index(points.where(~is_latest), K, "movie_id"), CLASS_PRIORITY)
-    return classified.select("movie_id", "rating_year", "actual_label", F.col("label").alias("predicted_label"), "votes")
+    index = features.title_index(points.where(~is_latest), K, "movie_id")
+    classified = classify.classify(queries, index, CLASS_PRIORITY).withColumnRenamed("label", "predicted_label")
+    return classified.select("movie_id", "rating_year", "actual_label", "predicted_label", "votes")
 
 
 def vector_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's label as voted by its five nearest other labelled embeddings, found exactly."""
     vectors = read_embeddings(spark, data_dir)
     index = NeighborIndex(vectors.where(F.col("label").isNotNull()), ["embedding"], ["vec_id"], K + 1)
-    voted = classify.with_other_neighbors(vectors, index.search(vectors), index.features, "vec_id", K).withColumn(
-        "winner", majority(F.col("neighbors.label"))
-    )
+    found = classify.with_other_neighbors(vectors, index, index.search(vectors), "vec_id")
+    voted = found.withColumn("winner", majority(F.col("neighbors.label")))
     votes = F.coalesce("winner.votes", F.lit(0)).alias("votes")
     return voted.select("vec_id", "label", F.col("winner.label").alias("predicted_label"), votes)
 
@@ -109,7 +115,7 @@ def approx_vector_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours for every embedding, found by visiting only a part of the others."""
     vectors = read_embeddings(spark, data_dir).drop("label")
     index = NeighborIndex(vectors, ["embedding"], ["vec_id"], K + 1)
-    found = classify.with_other_neighbors(vectors, index.search_approximately(vectors), index.features, "vec_id", K)
+    found = classify.with_other_neighbors(vectors, index, index.search_approximately(vectors), "vec_id")
     return classify.ranked_neighbors(found).select(
         "vec_id", "neighbor_rank", F.col("neighbor.vec_id").alias("neighbor_id"), "neighbor.distance"
     )

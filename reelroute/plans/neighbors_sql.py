@@ -1,4 +1,4 @@
-"""DuckDB SQL for the results of :mod:`reelroute.plans.neighbors`. It searches by brute force, so it suits small data."""
+"""DuckDB SQL for the results of :mod:`reelroute.plans.neighbors`. It uses brute force, so it suits small data."""
 
 from reelroute.plans.ratings_sql import RATING_CLASS, YEARLY_AVERAGE
 
@@ -54,6 +54,8 @@ KNN_NEIGHBORS = f"""{_with_neighbors()}
 SELECT query_id, neighbor_rank, neighbor_id AS point_id, distance FROM queries JOIN neighbors USING ({_FEATURES})
 """
 
+KNN_NEIGHBORS_PARTITIONED = KNN_NEIGHBORS
+
 KNN_CLASS_VOTES = f"""{_with_neighbors()}
 SELECT query_id, label, votes, distance_sum, is_winner FROM queries JOIN evidence USING ({_FEATURES})
 """

@@ -9,7 +9,8 @@ title_rows AS (FROM ({TITLES_INGEST}) WHERE status = 'ok'),
 listed AS (
     SELECT movie_id, release_year, title FROM title_rows
     QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY title DESC, release_year DESC NULLS LAST) = 1),
-loaded AS (SELECT 'movie' || movie_id AS row_key, movie_id, arg_max(title, line_id) AS title FROM title_rows GROUP BY ALL)
+loaded AS (
+    SELECT 'movie' || movie_id AS row_key, movie_id, arg_max(title, line_id) AS title FROM title_rows GROUP BY ALL)
 """
 
 YEARLY_AVERAGE_JOB = f"""{_WITH_LINES}

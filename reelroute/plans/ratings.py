@@ -40,6 +40,12 @@ def ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.with_titles(rated, read_catalog(spark, data_dir))
 
 
+def ratings_with_titles_shuffled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows, joined the way that a huge catalogue is: by shuffling both sides and spreading hot movies."""
+    rated = read_valid_ratings(spark, data_dir).select(*ratings.RATING_COLUMNS)
+    return ratings.with_titles(rated, read_catalog(spark, data_dir), allow_broadcast=False)
+
+
 def top_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most rated movies of every rating year."""
     return movie_reports.top_movies_per_year(read_valid_ratings(spark, data_dir), read_movie_titles(spark, data_dir))

@@ -31,6 +31,8 @@ RATINGS_WITH_TITLES = f"""{WITH_RATINGS}
 SELECT movie_id, user_id, rating, rating_date, title, release_year FROM rated JOIN listed USING (movie_id)
 """
 
+RATINGS_WITH_TITLES_SHUFFLED = RATINGS_WITH_TITLES
+
 TOP_MOVIES_PER_YEAR = f"""{WITH_RATINGS}
 SELECT rating_year,
        row_number() OVER (PARTITION BY rating_year ORDER BY n_ratings DESC, avg_rating DESC, movie_id)::INTEGER

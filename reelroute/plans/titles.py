@@ -24,6 +24,12 @@ def title_lookup_prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fully_loaded(spark, data_dir).scan(prefix="movie1")
 
 
+def title_lookup_before_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table as it stood before its latest load, which is what undoing a bad load would restore."""
+    lookup = _fully_loaded(spark, data_dir)
+    return lookup.scan(as_of=max(lookup.versions(), default=0) - 1)
+
+
 def title_lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a title, with the loads during which it held."""
     return _fully_loaded(spark, data_dir).history()

@@ -60,5 +60,6 @@ def search_block_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks that a shuffle feeds, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

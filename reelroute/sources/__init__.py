@@ -1 +1 @@
-"""Readers and writers: raw text formats, tab-separated reports and stored tables."""
+"""Readers and writers: raw text formats, tab-separated reports, centroid files and dataset tables."""

@@ -16,6 +16,8 @@ from reelroute.functions.fields import evaluated_once
 from reelroute.sources.lines import write_lines
 
 _NULL = r"\N"
+# Other programs spell a missing number or date in these ways.
+_OTHER_NULLS = ("", "NULL", "null")
 _ESCAPES = (("\\", r"\\"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r"))
 # An escaped backslash is parked as \s first, so that it cannot pair up with the letter that follows it.
 _UNESCAPES = ((r"\\", r"\s"), (r"\t", "\t"), (r"\n", "\n"), (r"\r", "\r"), (r"\s", "\\"))
@@ -37,8 +39,9 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     def value(place: int, column: T.StructField) -> Column:
         text = F.get("fields", place)
+        is_null = text == _NULL if isinstance(column.dataType, T.StringType) else text.isin(_NULL, *_OTHER_NULLS)
         read = F.coalesce(_read(text, column.dataType), damaged)
-        return F.when(~is_whole, damaged).when(text != _NULL, read).alias(column.name)
+        return F.when(~is_whole, damaged).when(~is_null, read).alias(column.name)
 
     return lines.select(*(value(place, column) for place, column in enumerate(columns)))
 

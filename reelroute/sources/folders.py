@@ -14,7 +14,7 @@ _SUMMARY_FILE = "_summary.json"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system names it."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -29,12 +29,10 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} exists already")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside ``folder``; none if it does not exist."""
-    file_system, located = locate(spark, folder)
-    if not file_system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names inside ``folder`` that match a glob pattern; none if the folder does not exist."""
+    file_system, located = locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(located) or ())
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:

@@ -63,12 +63,13 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 def parse_titles(lines: DataFrame, encoding: str = TITLE_ENCODING) -> DataFrame:
     """Decode ``line_bytes`` and read ``movie_id,release_year,title``, where the title is the whole rest of the line.
 
-    A bad line's status is field_count, bad_id or no_title. An unreadable year is null and does not spoil the line.
-    ``short_title`` is the title up to its first comma, for matching reports that cut titles there.
+    A bad line's status is bad_encoding, field_count, bad_id or no_title. An unreadable year is null and does not
+    spoil the line. ``short_title`` is the title up to its first comma, for matching reports that cut titles there.
     """
-    split = _split(lines, F.split(F.decode("line_bytes", encoding), ",", 3))
+    split = _split(lines, F.split(_decoded(F.col("line_bytes"), encoding), ",", 3))
     status = (
-        F.when(F.size("_fields") < 3, "field_count")
+        F.when(F.col("_fields").isNull(), "bad_encoding")
+        .when(F.size("_fields") < 3, "field_count")
         .when(fields.identifier(_field(0)).isNull(), "bad_id")
         .when(_field(2) == "", "no_title")
         .otherwise(OK)
@@ -131,6 +132,19 @@ def parse_points(lines: DataFrame) -> DataFrame:
     return both.withColumns({"status": status, "n_fields": F.regexp_count("line", F.lit("\t")) + 1})
 
 
+def _decoded(line_bytes: Column, encoding: str) -> Column:
+    """The text of a line, or null if its bytes do not fit the encoding."""
+    as_utf8 = F.try_validate_utf8(line_bytes.cast("string"))
+    decodings = {
+        "ISO-8859-1": F.decode(line_bytes, "ISO-8859-1"),
+        "UTF-8": as_utf8,
+        "US-ASCII": F.when(F.length(as_utf8) == F.length(line_bytes), as_utf8),
+    }
+    if encoding.upper() not in decodings:
+        raise ValueError(f"The encoding must be one of {', '.join(decodings)}, not {encoding}")
+    return decodings[encoding.upper()]
+
+
 def _pick_csv_fields(line: Column, positions: Collection[int]) -> Column:
     """The raw fields at ``positions``, or a one-element array if the line is too short or wrongly quoted.
 

@@ -29,4 +29,9 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_rows(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_rows(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files from any path with the schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -50,6 +50,7 @@ class CommitTable:
         self.path = path.rstrip("/")
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._resolve, self._sort_by = resolve, sort_by
+        self._known: list[_Marker] = []
 
     def commit_names(self) -> list[str]:
         """The names of all commits, oldest first."""
@@ -74,8 +75,7 @@ class CommitTable:
         parent = f"{self.path}/data/{write_id}"
         new_rows.sortWithinPartitions("commit", *self._sort_by).write.partitionBy("commit").parquet(parent)
 
-        written = folders.list_names(self.spark, parent)
-        names = [folder.removeprefix("commit=") for folder in written if folder.startswith("commit=")]
+        names = [folder.removeprefix("commit=") for folder in folders.list_names(self.spark, parent, "commit=*")]
         names.sort(key=lambda name: int(name.removeprefix(prefix)))
         for sequence, name in enumerate(names, len(markers)):
             self._mark(_new_marker(sequence, _CHANGES, name, write_id))
@@ -127,8 +127,13 @@ class CommitTable:
         folders.write_text(self.spark, f"{self.path}/commits/{'.'.join(marker)}", "")
 
     def _markers(self) -> list[_Marker]:
-        names = folders.list_names(self.spark, f"{self.path}/commits")
-        return [_Marker(*name.split(".")) for name in names if name[0].isdigit()]
+        """All markers in order. They never change, so after one full listing only the next number is looked for."""
+        while True:
+            pattern = f"{_sequence(len(self._known))}.*" if self._known else "[0-9]*"
+            names = folders.list_names(self.spark, f"{self.path}/commits", pattern)
+            if not names:
+                return list(self._known)
+            self._known += (_Marker(*name.split(".")) for name in names)
 
     def _live_markers(self) -> list[_Marker]:
         markers = self._markers()
@@ -139,4 +144,8 @@ class CommitTable:
 def _new_marker(sequence: int, kind: str, name: str, write_id: str) -> _Marker:
     if not re.fullmatch("[A-Za-z0-9_-]+", name):
         raise ValueError(f"A commit name holds only letters, digits, '_' and '-', not {name!r}")
-    return _Marker(f"{sequence:010d}", kind, name, write_id)
+    return _Marker(_sequence(sequence), kind, name, write_id)
+
+
+def _sequence(number: int) -> str:
+    return f"{number:010d}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelroute.operators.ratings import mean_rating, movie_totals, pooled_count_and_stars, pooled_date_span
+from reelroute.operators.ratings import mean_rating, pooled_count_and_stars, pooled_date_span
 from reelroute.stores.commits import CommitTable
 
 _DELIVERY = "delivery-"
@@ -23,7 +23,17 @@ class MovieProfiles:
 
     def merge(self, delivery: int, ratings: DataFrame) -> bool:
         """Insert the delivery's new movies and update the known ones. Returns False if it was merged before."""
-        arriving = movie_totals(ratings).withColumn("last_delivery", F.lit(delivery))
+        if delivery in self.merged_deliveries():
+            return False
+        # Each rating enters as a profile of its own, so that one shuffle both sums the delivery and merges it.
+        arriving = ratings.select(
+            "movie_id",
+            F.lit(1).alias("n_ratings"),
+            F.col("rating").alias("stars"),
+            F.col("rating_date").alias("first_rated"),
+            F.col("rating_date").alias("last_rated"),
+            F.lit(delivery).alias("last_delivery"),
+        )
         merged = (
             self.table.current_rows()
             .unionByName(arriving)

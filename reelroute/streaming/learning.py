@@ -60,12 +60,13 @@ def online_centroids(lines: DataFrame, start: Centroids, path: str, decay: float
         table.commit_snapshot(name, small_frame(spark, centroids.rows(sizes, weights), ONLINE_CENTROIDS).coalesce(1))
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        ids, xs, ys, sizes, weights = zip(*sorted(table.current_rows().collect()))
-        made = run_pass(Points(batch, PLANE), {0: Centroids(ids, np.column_stack([xs, ys]))})[0]
-        weights = decay * np.array(weights) + made.sizes
+        stored = table.current_rows().toArrow().sort_by("cluster_id")
+        ids, xs, ys, sizes, weights = (column.to_numpy() for column in stored.columns)
+        made = run_pass(Points(batch, PLANE), {0: Centroids(tuple(ids.tolist()), np.column_stack([xs, ys]))})[0]
+        weights = decay * weights + made.sizes
         pull = (made.sizes / np.maximum(weights, 1))[:, None]
         moved = made.before.coordinates + pull * (made.after.coordinates - made.before.coordinates)
-        save(batch_name(batch_id), Centroids(ids, moved), made.sizes + sizes, weights)
+        save(batch_name(batch_id), Centroids(made.before.ids, moved), made.sizes + sizes, weights)
 
     save("start", start, np.zeros(len(start.ids), np.int64), np.zeros(len(start.ids)))
     return TableStream(_coordinates(lines), table, commit_batch)

@@ -47,7 +47,7 @@ class TableStream:
         self._read = read or table.current_rows
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` such as ``"1 minute"`` the query runs on; without, it ends when idle."""
+        """Start or resume. With an ``interval`` such as ``"1 minute"`` the query runs on, else until idle."""
         spark = self._source.sparkSession
         writer = (
             self._source.writeStream.outputMode("update")
@@ -55,7 +55,7 @@ class TableStream:
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._process)
         )
-        # State partitions are never merged at run time, so Spark's default of 200 would fit no cluster by design.
+        # State partitions are never merged at run time, so unless told otherwise there is one per core.
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
         unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
         with using_settings(spark, unset):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -64,32 +65,34 @@ class Watched:
 
     def totals(self) -> dict:
         """The totals by name. Call this only after an action on ``frame``; it waits for one."""
-        try:
-            return self._observation.get
-        except Py4JJavaError:
-            # Adaptive execution discards a stage that yields no rows, and the stage's totals with it.
-            return self._source.agg(*self._totals).first().asDict()
+        with suppress(Py4JJavaError):
+            if observed := self._observation.get:
+                return observed
+        # Adaptive execution discards a stage that yields no rows, and the stage's totals with it.
+        return self._source.agg(*self._totals).first().asDict()
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame with its number of rows and its uncompressed size in memory."""
+    """A checkpointed frame with its number of rows, its uncompressed size in memory, and any further totals."""
 
     frame: DataFrame
     n_rows: int
     n_bytes: int
+    totals: dict
 
     @property
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= broadcast_limit(self.frame.sparkSession)
 
 
-def measured_checkpoint(frame: DataFrame) -> Measured:
-    """Checkpoint ``frame`` and measure it in the same job."""
+def measured_checkpoint(frame: DataFrame, **totals: Column) -> Measured:
+    """Checkpoint ``frame``, and measure it and compute the aggregates ``totals`` in the same job."""
     row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in frame.schema), F.lit(16))
-    watched = Watched(frame, n_rows=F.count("*"), n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)))
+    watched = Watched(frame, n_rows=F.count("*"), n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **totals)
     stored = checkpoint(watched.frame)
-    return Measured(stored, **watched.totals())
+    values = watched.totals()
+    return Measured(stored, values.pop("n_rows"), values.pop("n_bytes"), values)
 
 
 def _value_bytes(value: Column, data_type: T.DataType) -> Column:
