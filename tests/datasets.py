@@ -16,7 +16,7 @@ NAN, INF = float("nan"), float("inf")
 
 ODD_TITLES = [
     "", " ", "NULL", "null", "\\N", "\\", "\\\\t", "a\\", "\\s", "tab\there", "two\nlines", "cr\rhere", '"quoted"',
-    'in"side', " padded ", "Red, White", ",lead", "a;b", "Twin", "twin", "Café", "Café", "～",
+    'in"side', " padded ", "Red, White", ",lead", "a;b", "Twin", "twin", "Caf\u00e9", "Cafe\u0301", "\uff5e",
     "\U0001f3ac", "x" * 300,
 ]
 
@@ -64,7 +64,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "flights": flights,
         "flight_lines": _numbered(_flight_lines(rng, flights)),
         "corpus_lines": _numbered([_prose(rng, " \t\f") for _ in range(120)] + ["", " ", "map " * 2000]),
-        "documents": [(0, None, "en")] + [(n, _prose(rng, " \n\r"), rng.choice(["en", "EN", None])) for n in range(1, 60)],
+        "documents": _documents(rng),
         "train_points": _points(rng, 400),
         "query_points": _points(rng, 150) + [(10**12, "far away", -(2**31), 3.0), (10**12 + 1, "", 2**31 - 1, 1.0)],
         "point_lines": _numbered(_point_lines(rng)),
@@ -119,7 +119,8 @@ def _ratings(rng: random.Random) -> list[tuple]:
     rows = []
     for _ in range(700):
         day = date(2002, 12, 25) + timedelta(rng.choice([0, 7, rng.randrange(1100)]))
-        movie, user, stars = _movie_id(rng), rng.choice([2**40, rng.randrange(12), rng.randrange(150)]), rng.randint(1, 5)
+        movie, user = _movie_id(rng), rng.choice([2**40, rng.randrange(12), rng.randrange(150)])
+        stars = rng.randint(1, 5)
         fields = _mostly(rng, movie, None), _mostly(rng, user, None), _mostly(rng, stars, None, 0, 99)
         rows.append((*fields, _mostly(rng, day, None), day + timedelta(rng.choice([0, 0, 1, 2, -3, 400]))))
     return rows + rows[:30] + [(2, 5, 4, date(2004, 2, 29), date(2004, 3, 1))] * 350
@@ -134,9 +135,9 @@ def _rating_lines(rng: random.Random) -> list[str]:
     good = [",".join(map(str, row[:4])) for row in _ratings(rng)[::2]]
     return good + [
         "", " ", ",,,", "movie_id,user_id,rating,date", "007,0008,3,2004-02-29", "1,2,3,2005-02-29", "1,2,3,2005-2-3",
-        "1,2,3,0000-01-01", "1,2,3,1582-10-10", "1,2,3,2005-01-01 ", "1,2,3,2005-01-01T00", "1,2,3,2005-01-01 ",
+        "1,2,3,0000-01-01", "1,2,3,1582-10-10", "1,2,3,2005-01-01 ", "1,2,3,2005-01-01T00", "1,2,3,2005-01-01\u2028",
         "1,2,3,2005-01-01,", "1,2,3", "+1,2,3,2005-01-01", "1,2, 3,2005-01-01", "1,2,03,2005-01-01", "1,2,6,x",
-        '"1",2,3,2005-01-01', "١,2,3,2005-01-01", f"{'9' * 18},2,3,2005-01-01", f"{'0' * 19},2,3,2005-01-01",
+        '"1",2,3,2005-01-01', "\u0661,2,3,2005-01-01", f"{'9' * 18},2,3,2005-01-01", f"{'0' * 19},2,3,2005-01-01",
     ]
 
 
@@ -149,7 +150,8 @@ def _title_lines(rng: random.Random) -> list[bytes]:
 
 
 def _flights(rng: random.Random) -> list[tuple]:
-    days = [date(2007, 5, 31), date(2007, 6, 1), date(2007, 6, 1), date(2007, 6, 2), date(2008, 5, 31), date(2008, 6, 1)]
+    days = [date(2007, 5, 31), date(2007, 6, 1), date(2007, 6, 1), date(2007, 6, 2)]
+    days += [date(2008, 5, 31), date(2008, 6, 1)]
     hubs = ["DEN", "DEN", "DEN", "ATL", "ORD", "JFK"]
 
     def clock() -> int | None:
@@ -167,7 +169,8 @@ def _flights(rng: random.Random) -> list[tuple]:
     rows += [(2007, 6, days[1], "DEN", "JFK", 800, 1100, 0.0, False, False)] * 40
     # A chain of six short hops reaches its end earlier than the direct flight does.
     stops = ["ORD", "C1", "C2", "C3", "C4", "C5", "C6"]
-    hops = [(*route, 100 * n, 100 * n + 50) for n, route in enumerate(zip(stops, stops[1:]), 1)] + [("ORD", "C6", 1, 2300)]
+    hops = [(*route, 100 * n, 100 * n + 50) for n, route in enumerate(zip(stops, stops[1:]), 1)]
+    hops.append(("ORD", "C6", 1, 2300))
     rows += [(2007, 9, date(2007, 9, 9), *hop, 0.0, False, False) for hop in hops]
     rng.shuffle(rows)
     return [(number, *row) for number, row in enumerate(rows)]
@@ -187,15 +190,20 @@ def _flight_lines(rng: random.Random, flights: Sequence[tuple]) -> list[str]:
 
 
 def _prose(rng: random.Random, separators: str) -> str:
-    words = ["map", "Map", "map,", '"map"', 'm"q', "n\\t", "o", "P", "Queen", "quiet", "the", "мap", "ｍap"]
-    words += ["a\vmap", "no break", "\U0001f3acmap", "p\U0001f3ac", "p～", "pa", "pb", "pc", "l", "r"]
+    words = ["map", "Map", "map,", '"map"', 'm"q', "n\\t", "o", "P", "Queen", "quiet", "the", "\u043cap", "\uff4dap"]
+    words += ["a\vmap", "no\u00a0break", "\U0001f3acmap", "p\U0001f3ac", "p\uff5e", "pa", "pb", "pc", "l", "r"]
     return "".join(rng.choice(words) + rng.choice(separators) * rng.randint(1, 2) for _ in range(rng.randrange(12)))
 
 
+def _documents(rng: random.Random) -> list[tuple]:
+    return [(0, None, "en")] + [(n, _prose(rng, " \n\r"), rng.choice(["en", "EN", None])) for n in range(1, 60)]
+
+
 def _points(rng: random.Random, n: int) -> list[tuple]:
     def point() -> tuple:
         title = rng.choice([rng.choice(ODD_TITLES), "t" * rng.randrange(25)])
-        rating = _mostly(rng, rng.choice([2.2, 3.2, rng.uniform(1, 5), rng.uniform(1, 3)]), None, NAN, INF, -INF, 0.0, 1e-5)
+        usual = rng.choice([2.2, 3.2, rng.uniform(1, 5), rng.uniform(1, 3)])
+        rating = _mostly(rng, usual, None, NAN, INF, -INF, 0.0, 1e-5)
         year = _mostly(rng, rng.randrange(1996, 2008), None, 1970)
         return ("Twin", 2003, rating) if rng.random() < 0.33 else (_mostly(rng, title, None), year, rating)
 
