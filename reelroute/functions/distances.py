@@ -69,8 +69,9 @@ class Targets:
             ruled_out = estimates > kth[:, None] * (1 + 3 * SLACK) + 3 * margin
             point, target = np.divmod(np.flatnonzero(~ruled_out), len(self.vectors))
             squared = np.square(points[chunk][point] - self.vectors[target]).sum(axis=1)
-            firsts = np.searchsorted(point, np.arange(len(estimates)))[:, None] + np.arange(k)
-            chosen = np.lexsort((target, np.sqrt(squared), point))[firsts]
+            chosen = np.searchsorted(point, np.arange(len(estimates)))[:, None] + np.arange(k)
+            if len(point) > len(estimates):
+                chosen = np.lexsort((target, np.sqrt(squared), point))[chosen]
             positions[chunk], distances[chunk] = target[chosen], squared[chosen]
         return positions, distances
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelroute.jobs.result import JobResult
-from reelroute.sources.lines import read_lines
+from reelroute.sources.lines import read_located_lines
 from reelroute.sources.raw import TITLE_ENCODING
 from reelroute.stores import ingested
 
@@ -19,19 +19,19 @@ def ingest_lines(lines: DataFrame, line_format: ingested.LineFormat, output: str
 
 def ingest_ratings(spark: SparkSession, input_path: str, output: str) -> JobResult:
     """Store the good lines of raw rating files as a typed table and quarantine the rest with a reason."""
-    return ingest_lines(read_lines(spark, input_path), ingested.RATING_LINES, output)
+    return ingest_lines(read_located_lines(spark, input_path), ingested.RATING_LINES, output)
 
 
 def ingest_titles(spark: SparkSession, input_path: str, output: str, encoding: str = TITLE_ENCODING) -> JobResult:
     """Store the good lines of raw title files as a typed table and quarantine the rest with a reason."""
-    return ingest_lines(read_lines(spark, input_path), ingested.title_lines(encoding), output)
+    return ingest_lines(read_located_lines(spark, input_path), ingested.title_lines(encoding), output)
 
 
 def ingest_flights(spark: SparkSession, input_path: str, output: str) -> JobResult:
     """Store the good lines of raw flight files as a typed table and quarantine the rest with a reason."""
-    return ingest_lines(read_lines(spark, input_path), ingested.FLIGHT_LINES, output)
+    return ingest_lines(read_located_lines(spark, input_path), ingested.FLIGHT_LINES, output)
 
 
 def ingest_points(spark: SparkSession, input_path: str, output: str) -> JobResult:
     """Store the readable lines of raw point files as a typed table and quarantine the rest."""
-    return ingest_lines(read_lines(spark, input_path), ingested.POINT_LINES, output)
+    return ingest_lines(read_located_lines(spark, input_path), ingested.POINT_LINES, output)

@@ -12,7 +12,7 @@ from reelroute.operators.neighbors.classify import classify
 from reelroute.operators.neighbors.index import NeighborIndex
 from reelroute.sources import folders, layouts, raw
 from reelroute.sources.delimited import read_tsv, write_tsv
-from reelroute.sources.lines import ValidLines, read_lines
+from reelroute.sources.lines import ValidLines, read_lines, read_located_lines
 
 
 def classify_numbered(spark: SparkSession, queries_path: str, training_path: str, output: str, k: int = 5) -> JobResult:
@@ -39,7 +39,7 @@ def classify_lines(
     if numbered_training:
         index, counters = title_index(read_tsv(spark, training_path, layouts.NUMBERED_TRAINING_POINTS), k), {}
     else:
-        training = ValidLines(raw.parse_rated_points(read_lines(spark, training_path)), "training")
+        training = ValidLines(raw.parse_rated_points(read_located_lines(spark, training_path)), "training")
         index = title_index(training.rows, k, id_column="position")
         counters = training.counters()
     queries = ValidLines(raw.parse_queries(read_lines(spark, queries_path)), "query")

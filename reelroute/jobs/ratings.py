@@ -12,7 +12,7 @@ from reelroute.jobs.result import JobResult
 from reelroute.operators import catalog, ratings
 from reelroute.sources import folders, layouts, raw
 from reelroute.sources.delimited import read_tsv, write_tsv
-from reelroute.sources.lines import ValidLines, read_lines
+from reelroute.sources.lines import ValidLines, read_lines, read_located_lines
 from reelroute.sources.raw import TITLE_ENCODING
 from reelroute.stores.titles import KEY_PREFIX, TitleLookup
 from reelroute.workspace import checkpoint
@@ -25,7 +25,7 @@ def read_rating_files(spark: SparkSession, path: str) -> ValidLines:
 
 def read_title_files(spark: SparkSession, path: str, encoding: str, short_titles: bool = False) -> ValidLines:
     """The valid lines of raw title files. ``short_titles`` cuts each title at its first comma."""
-    parsed = raw.parse_titles(read_lines(spark, path), encoding)
+    parsed = raw.parse_titles(read_located_lines(spark, path), encoding)
     return ValidLines(parsed.withColumn("title", F.col("short_title")) if short_titles else parsed, "title")
 
 

@@ -11,24 +11,23 @@ OK = "ok"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file or folder. Columns that a job does not use cost nothing.
+    """Every line of a file or folder, as the text ``line`` and undecoded as ``line_bytes``."""
+    line = F.col("value")
+    return spark.read.text(path).select(line.alias("line"), line.cast("binary").alias("line_bytes"))
 
-    ``line`` is the text and ``line_bytes`` the same undecoded. ``line_id`` is unique within this read. ``position``
-    sorts in reading order, by file path and then from top to bottom, however the files are split over tasks.
+
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, with where each line came from, which makes the scan slower.
+
+    ``file_name`` is the line's file, and ``line_id`` is unique within this read. ``position`` sorts in reading
+    order, by file path and then from top to bottom, however the files are split over tasks.
     """
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-    )
-    return lines.select(
-        "line_id",
-        "file_name",
-        "line",
-        F.col("line").cast("binary").alias("line_bytes"),
-        F.struct("file_path", "file_block_start", "line_id").alias("position"),
+    lines = read_lines(spark, path)
+    source = lines.metadataColumn("_metadata")
+    return (
+        lines.withColumn("line_id", F.monotonically_increasing_id())
+        .withColumn("file_name", source["file_name"])
+        .withColumn("position", F.struct(source["file_path"], source["file_block_start"], "line_id"))
     )
 
 
@@ -46,7 +45,7 @@ class ValidLines:
 
     def __init__(self, parsed: DataFrame, kind: str):
         is_valid = F.col("status") == OK
-        counts = {f"{kind}_lines": F.count("*"), f"{kind}_lines_skipped": F.count_if(~is_valid)}
+        counts = {f"{kind}_lines": F.count("*"), f"{kind}_lines_skipped": F.count(F.when(~is_valid, 1))}
         self._watched = Watched(parsed, **counts)
         self.rows = self._watched.frame.where(is_valid)
 

@@ -14,7 +14,7 @@ from reelroute.operators.clustering.passes import Centroids
 from reelroute.session import using_settings
 from reelroute.sources import centroids, layouts, raw
 from reelroute.sources.delimited import read_tsv, write_tsv
-from reelroute.sources.lines import ValidLines, read_lines
+from reelroute.sources.lines import ValidLines, read_lines, read_located_lines
 from tests.datasets import INF, NAN, ODD_TITLES, flight_line
 from tests.support import assert_rows, lines_in
 
@@ -81,7 +81,7 @@ def test_positions_follow_file_and_line_order_across_splits(spark, tmp_path):
     for name, part in (("a", lines[:50]), ("b", lines[50:500]), ("c", lines[500:])):
         (tmp_path / name).write_text("\n".join(part))
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}):
-        read = read_lines(spark, str(tmp_path)).collect()
+        read = read_located_lines(spark, str(tmp_path)).collect()
     assert [row.line for row in sorted(read, key=lambda row: row.position)] == lines
 
 
