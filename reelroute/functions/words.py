@@ -20,8 +20,8 @@ def words_with_initials(text: Column, initials: str = DEFAULT_INITIALS) -> Colum
 
 
 def initial(word: Column) -> Column:
-    """The word's first letter in lower case."""
-    return F.lower(F.substring(word, 1, 1))
+    """The word's first letter in lower case. It is ASCII, so setting one bit does without Unicode case tables."""
+    return F.char(F.ascii(word).bitwiseOR(0x20))
 
 
 def initial_bucket(word: Column, initials: str = DEFAULT_INITIALS) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, islice
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -88,16 +89,20 @@ class Coreset:
             np.divide(sums, sizes, out=coordinates, where=sizes > 0)
         return Centroids(start.ids, coordinates), cost
 
-    def best_start(self, k: int, attempts: int, seed: int = 42) -> Centroids:
-        """The cheapest of several fits from k-means++ draws (Arthur and Vassilvitskii, SODA 2007)."""
-        random = np.random.default_rng(seed)
-        return min((self.improve(self._spread_out(k, random)) for _ in range(attempts)), key=lambda fit: fit[1])[0]
+    def best_start(self, k: int, attempts: int, extending: Centroids | None = None, seed: int = 42) -> Centroids:
+        """The cheapest of several fits from k-means++ draws (Arthur and Vassilvitskii, SODA 2007).
 
-    def _spread_out(self, k: int, random: np.random.Generator) -> Centroids:
-        chosen, odds = [], self.weights
-        gaps = np.full(len(self.vectors), np.inf)
-        for _ in range(k):
-            chosen.append(random.choice(self.vectors, p=odds / odds.sum()))
-            gaps = np.minimum(gaps, np.square(self.vectors - chosen[-1]).sum(axis=1))
+        Given a good set of fewer centroids to be ``extending``, every other attempt only adds to it.
+        """
+        random = np.random.default_rng(seed)
+        bases = [[], list(extending.coordinates)] if extending else [[]]
+        fits = (self.improve(self._spread_out(base, k, random)) for base in islice(cycle(bases), attempts))
+        return min(fits, key=lambda fit: fit[1])[0]
+
+    def _spread_out(self, base: list[np.ndarray], k: int, random: np.random.Generator) -> Centroids:
+        chosen = list(base)
+        while len(chosen) < k:
+            gaps = Targets(np.array(chosen)).nearest(self.vectors)[1][:, 0] if chosen else np.zeros(1)
             odds = self.weights * gaps if gaps.any() else self.weights
+            chosen.append(random.choice(self.vectors, p=odds / odds.sum()))
         return Centroids.numbered(chosen)

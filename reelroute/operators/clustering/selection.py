@@ -42,13 +42,16 @@ def fit_each_k(rows: DataFrame, features: Sequence[str], ks: Sequence[int]) -> d
     sorted points, so it is never worse than that plain split.
     """
     points, n_distinct, n_points = _distinct_points(rows, features)
-    ks = [k for k in ks if k <= n_distinct]
+    ks = sorted({k for k in ks if k <= n_distinct})
     if not ks:
         return {}
     plain = equal_run_means(points, n_points, ks)
     with points.cached() as cached:
         coreset = Coreset.of(cached, near=plain[ks[0]].coordinates.mean(axis=0))
-        trials = [*plain.values(), *(coreset.best_start(k, attempts=3) for k in ks)]
+        trials, fitted = list(plain.values()), None
+        for k in ks:
+            fitted = coreset.best_start(k, attempts=8, extending=fitted)
+            trials.append(fitted)
         cheapest_last = sorted(run_pass(cached, dict(enumerate(trials))).values(), key=lambda made: -made.cost)
         starts = {len(made.after.ids): made.after for made in cheapest_last}
         return fit_without_empty_clusters(cached, starts, tolerance=1e-4)

@@ -16,6 +16,9 @@ from tests.support import AS_IF_HUGE
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the JVM's optimising compiler or from detailed plan texts.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
