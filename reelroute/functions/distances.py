@@ -65,8 +65,7 @@ class Targets:
         positions, distances = np.empty((len(points), k), np.int64), np.empty((len(points), k))
         for chunk in chunks(len(points), len(self.vectors)):
             estimates, margin = self.estimate(points[chunk])
-            kth = estimates.min(axis=1) if k == 1 else np.partition(estimates, k - 1, axis=1)[:, k - 1]
-            ruled_out = estimates > kth[:, None] * (1 + 3 * SLACK) + 3 * margin
+            ruled_out = estimates > _bound_on_kth(estimates, k) * (1 + 3 * SLACK) + 3 * margin
             point, target = np.divmod(np.flatnonzero(~ruled_out), len(self.vectors))
             squared = np.square(points[chunk][point] - self.vectors[target]).sum(axis=1)
             chosen = np.searchsorted(point, np.arange(len(estimates)))[:, None] + np.arange(k)
@@ -76,6 +75,13 @@ class Targets:
         return positions, distances
 
 
+def _bound_on_kth(values: np.ndarray, k: int) -> np.ndarray:
+    """Per row, a value that ``k`` entries do not exceed, and seldom more: the k-th lowest minimum of many groups."""
+    n_groups = min(values.shape[1], 32 * k)
+    groups = values[:, : values.shape[1] // n_groups * n_groups].reshape(len(values), -1, n_groups)
+    return np.partition(groups.min(axis=1), k - 1, axis=1)[:, k - 1 : k]
+
+
 def weighted_sums(groups: np.ndarray, n_groups: int, weights: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The weighted sum of each column of ``values`` per group."""
     return np.column_stack([np.bincount(groups, weights * column, n_groups) for column in values.T])

@@ -56,7 +56,7 @@ class Coreset:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, points: Points, near: np.ndarray, size: int = 10_000, seed: int = 42) -> Coreset | None:
+    def of(cls, points: Points, near: np.ndarray, size: int = 4000, seed: int = 42) -> Coreset | None:
         """Draw about ``size`` points in two scans; None without points. ``near`` is any vector in their region."""
         overall = run_pass(points, {0: Centroids.numbered([near])})[0]
         n_points = int(overall.sizes[0])

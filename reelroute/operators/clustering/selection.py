@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelroute.operators.clustering.fitting import fit_passes, fit_without_empty_clusters
 from reelroute.operators.clustering.passes import Centroids, Pass, Points, assign_clusters, run_pass
 from reelroute.operators.clustering.seeding import Coreset, equal_run_means
+from reelroute.operators.ranking import top_k_per_group
 from reelroute.workspace import checkpoint, measured_checkpoint, small_frame
 
 # Costs within this factor of the lowest count as equal: they differ only by the order of addition.
@@ -105,6 +106,13 @@ def silhouettes(points: Points, centroids: Centroids) -> DataFrame:
     )
 
 
+def outliers(points: Points, centroids: Centroids, id_column: str, n: int = 5) -> DataFrame:
+    """Each cluster's ``n`` points farthest from its centroid, with their ``distance`` and ``outlier_rank``."""
+    assigned = assign_clusters(points, {0: centroids}).withColumn("distance", F.sqrt("squared_distance"))
+    farthest = top_k_per_group(assigned, ["cluster_id"], [F.desc("distance"), id_column], n, "outlier_rank")
+    return farthest.select("cluster_id", "outlier_rank", *points.frame.columns, "distance")
+
+
 def _distinct_points(rows: DataFrame, features: Sequence[str]) -> tuple[Points, int, int]:
     """The distinct points weighted by their copies, their number, and the number of all points."""
     merged = measured_checkpoint(rows.groupBy(*features).agg(F.count("*").alias("_copies")), n_points=F.sum("_copies"))

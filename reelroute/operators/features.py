@@ -48,6 +48,7 @@ def plane_points(points: DataFrame) -> DataFrame:
 
 def whole_vectors(rows: DataFrame, column: str, length: int) -> DataFrame:
     """The rows whose array has exactly ``length`` elements, all non-null and finite."""
+    # Searching an array for a value that it lacks gives null, not false, exactly if the array holds a null.
     has_no_null = F.array_contains(column, float("nan")).isNotNull()
     is_bounded = is_finite(F.array_min(column)) & is_finite(F.array_max(column))
     return rows.where((F.array_size(column) == length) & has_no_null & is_bounded)

@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 
 from reelroute.sources import folders
 from reelroute.sources.delimited import write_tsv
-from reelroute.sources.lines import write_lines
+from reelroute.sources.lines import BYTE_ORDER_MARK, write_lines
 from reelroute.sources.tables import read_table
 from reelroute.streaming.inbox import arriving_rows
 from reelroute.streaming.table_stream import TableStream
 from reelroute.workspace import new_work_folder
 
+# The bits of a monotonically increasing id that count the rows of one partition.
+_ROW_IN_PARTITION = 2**33 - 1
+
 
 def text_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Unpack a table of archived lines into a folder of text files."""
-    folder = new_work_folder(spark, table)
-    write_lines(read_table(spark, data_dir, table), F.col("line"), folder)
-    return folder
+    return _unpacked(read_table(spark, data_dir, table), "line")
 
 
 def title_files(spark: SparkSession, data_dir: str, in_order: bool = False) -> str:
     """Unpack the archived title lines byte for byte. Keeping them ``in_order`` costs a sort."""
-    lines, folder = read_table(spark, data_dir, "title_lines"), new_work_folder(spark, "title_lines")
-    write_lines(lines.orderBy("line_id") if in_order else lines, F.col("line_bytes"), folder)
-    return folder
+    lines = read_table(spark, data_dir, "title_lines")
+    return _unpacked(lines.orderBy("line_id") if in_order else lines, "line_bytes")
 
 
 def tsv_files(rows: DataFrame, layout: str) -> str:
@@ -57,3 +57,12 @@ def replay(rows: DataFrame, job: Callable[[DataFrame, str], TableStream], n_deli
         folders.move(spark, f"{root}/waiting/{name}", f"{root}/arrived/{name.replace('=', '-')}")
         stream.catch_up()
     return stream.result()
+
+
+def _unpacked(lines: DataFrame, column: str) -> str:
+    """Readers drop a byte order mark at the start of a file, so a first line that begins with one gets a second."""
+    line, folder = F.col(column).cast("string"), new_work_folder(lines.sparkSession, "lines")
+    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
+    guarded = F.when(is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line))
+    write_lines(lines, guarded.otherwise(line), folder)
+    return folder

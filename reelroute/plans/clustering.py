@@ -92,6 +92,12 @@ def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
         return selection.silhouettes(points, _fitted(points, read_first_start(spark, data_dir)))
 
 
+def kmeans_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five worst fitted points of each cluster after five passes, which is where stray years and ratings show."""
+    points = _training_points(spark, data_dir)
+    return selection.outliers(points, _fitted(points, read_first_start(spark, data_dir)), "point_id")
+
+
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted centroids, sizes and costs for two to eight clusters, to see where more of them stop helping."""
     fits = selection.fit_each_k(_training_points(spark, data_dir).frame, PLANE, CANDIDATE_KS)

@@ -97,6 +97,12 @@ SELECT cluster_id, count(*) AS n_points, avg(coalesce((b - a) / nullif(greatest(
 FROM members LEFT JOIN sides USING (point_id) GROUP BY cluster_id
 """
 
+KMEANS_OUTLIERS = f"""{with_passes(_TRAINING_POINTS, FIRST_START)}
+SELECT cluster_id, row_number() OVER (PARTITION BY cluster_id ORDER BY distance DESC, point_id)::INT AS outlier_rank,
+       point_id, vector[1] AS x, vector[2] AS y, distance
+FROM {nearest_centroids('fitted')} QUALIFY outlier_rank <= 5
+"""
+
 RATINGS_TO_KMEANS = f"""{with_passes(_MOVIE_YEARS, FIRST_START)}
 SELECT movie_id, rating_year, avg_rating, cluster_id, centroid[1] AS centroid_x, centroid[2] AS centroid_y
 FROM {nearest_centroids('fitted')}

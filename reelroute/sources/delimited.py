@@ -2,6 +2,7 @@ r"""Headerless tab-separated files that give back exactly the values that were w
 
 Backslash, tab, LF and CR inside a value are written as ``\\``, ``\t``, ``\n`` and ``\r``, and null as ``\N``.
 Unlike CSV quoting, this keeps every row on one line, so files stay splittable, and it tells null from empty text.
+A byte order mark is written as ``\ufeff``, because readers would drop it at the start of a file.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelroute.functions.fields import evaluated_once
-from reelroute.sources.lines import write_lines
+from reelroute.sources.lines import BYTE_ORDER_MARK, write_lines
 
 _NULL = r"\N"
 # Other programs spell a missing number or date in these ways.
 _OTHER_NULLS = ("", "NULL", "null")
-_ESCAPES = (("\\", r"\\"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r"))
+_CODES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", BYTE_ORDER_MARK: r"\ufeff"}
+_ESCAPES = [("\\", r"\\"), *_CODES.items()]
 # An escaped backslash is parked as \s first, so that it cannot pair up with the letter that follows it.
-_UNESCAPES = ((r"\\", r"\s"), (r"\t", "\t"), (r"\n", "\n"), (r"\r", "\r"), (r"\s", "\\"))
+_UNESCAPES = [(r"\\", r"\s"), *((code, plain) for plain, code in _CODES.items()), (r"\s", "\\")]
 
 
 def write_tsv(rows: DataFrame, path: str, schema: str, sort_by: Sequence[str] = ()) -> None:

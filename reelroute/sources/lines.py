@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelroute.workspace import Watched
 
 OK = "ok"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

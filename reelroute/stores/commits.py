@@ -101,6 +101,11 @@ class CommitTable:
             return False
         return self.commit_snapshot(f"compacted-{live[-1].sequence}", self.current_rows())
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that a snapshot has replaced. They may be removed once no earlier reader is still at work."""
+        live = self._live_markers()
+        return [self._folder(marker) for marker in self._known[: len(self._known) - len(live)]]
+
     def _write(self, kind: str, name: str, rows: DataFrame) -> bool:
         markers = self._markers()
         if any(marker.name == name for marker in markers):

@@ -15,7 +15,7 @@ def daily_delay(stream: DataFrame, path: str, trip: Trip = Trip()) -> TableStrea
     """Keep each day's number of itineraries and their mean delay, whichever leg arrives first and however late.
 
     A join of two streams would hold every leg forever and emit every pair. Instead, legs are added to a side table
-    of tallies per clock time, and the days that a batch touches are summarised again from there.
+    of tallies per clock time, and the days that a batch spans are summarised again from there.
     """
     legs = trip_legs(stream, trip)
     tallies = CommitTable(
@@ -25,10 +25,9 @@ def daily_delay(stream: DataFrame, path: str, trip: Trip = Trip()) -> TableStrea
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         tallies.commit(batch_name(batch_id), clock_tallies(batch))
-        # Legs lie within the trip's period, which bounds the number of days.
-        days = tallies.rows_of(batch_name(batch_id)).agg(F.collect_set("flight_date")).first()[0]
-        is_touched = F.expr(f"flight_date IN ({', '.join(f'DATE {str(day)!r}' for day in days) or 'NULL'})")
-        touched = merge_clock_tallies(tallies.stored_rows().where(is_touched))
+        day = F.col("flight_date")
+        first_day, last_day = tallies.rows_of(batch_name(batch_id)).agg(F.min(day), F.max(day)).first()
+        touched = merge_clock_tallies(tallies.stored_rows().where(day.between(first_day, last_day)))
         daily.upsert(delay_summary(touched, "flight_date"), batch_id)
         tallies.compact(COMPACT_BEYOND)
 

@@ -11,11 +11,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from reelroute.operators.clustering.passes import Centroids
+from reelroute.plans.archives import text_files
 from reelroute.session import using_settings
 from reelroute.sources import centroids, layouts, raw
 from reelroute.sources.delimited import read_tsv, write_tsv
 from reelroute.sources.lines import ValidLines, read_lines, read_located_lines
-from tests.datasets import INF, NAN, ODD_TITLES, flight_line
+from tests.datasets import INF, NAN, ODD_TITLES, flight_line, write_dataset
 from tests.support import assert_rows, lines_in
 
 
@@ -101,6 +102,19 @@ def test_tab_separated_files_give_back_every_value(spark, frame, tmp_path):
     assert_rows(read_tsv(spark, str(tmp_path / "out"), schema), rows)
 
 
+def test_a_byte_order_mark_at_the_start_of_a_value_survives(spark, frame, tmp_path):
+    rows = [("\ufeffTitle",)] * 9 + [(r"\ufeff",)]
+    write_tsv(frame(rows, "title string"), str(tmp_path / "out"), "title string")
+    assert_rows(read_tsv(spark, str(tmp_path / "out"), "title string"), rows)
+
+
+def test_archived_lines_are_unpacked_unchanged(spark, tmp_path):
+    lines = ["\ufeffmap"] * 6 + ["", " padded ", "a\0b"]
+    data_dir = write_dataset(tmp_path, {"corpus_lines": [(number, "file", line) for number, line in enumerate(lines)]})
+    unpacked = read_lines(spark, text_files(spark, data_dir, "corpus_lines"))
+    assert_rows(unpacked.select("line"), [(line,) for line in lines])
+
+
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text('\\\t\n\r"tnrsN é', max_size=8), min_size=40, max_size=60))
 def test_any_mix_of_escapes_survives(spark, tmp_path_factory, texts):

@@ -43,6 +43,7 @@ def test_a_reader_keeps_its_state_and_sees_later_commits_when_it_asks_again(spar
     writer.commit_snapshot("third", spark.range(7, 8))
     assert_rows(earlier, [(0,)])
     assert_rows(reader.current_rows(), [(7,)])
+    assert [folder.rpartition("=")[2] for folder in reader.superseded_folders()] == ["first", "second"]
 
 
 def test_a_later_load_wins_and_a_prefix_is_compared_as_text(spark, frame, tmp_path):
