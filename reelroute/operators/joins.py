@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelroute.operators import skew
-from reelroute.session import hot_key_rows, shuffle_partitions
+from reelroute.session import shuffle_partitions
 from reelroute.workspace import Measured, measured_checkpoint, small_frame
 
 # Comparing two rows inside a join is about this many times cheaper than shuffling and sorting one.
@@ -38,23 +38,19 @@ def join_lookup(
     if allow_broadcast and measured.fits_broadcast:
         return facts.join(F.broadcast(measured.frame), keys, how)
 
-    table, per_task = measured.frame, hot_key_rows(spark)
+    table = measured.frame
     _require_equal_types(facts, table, keys)
     hot = skew.hot_keys(table, keys, fact_count) if fact_count else skew.hot_keys(facts, keys)
     if not hot:
         return facts.join(table.hint("merge"), keys, how)
-
-    most_ways = 4 * shuffle_partitions(spark)
-    ways = [(key, min(most_ways, 4 * math.ceil(n / per_task))) for key, n in hot.items()]
-    layout = small_frame(spark, [(key, n, 1) for key, n in ways], "_key bigint, left_ways int, right_ways int")
-    return _join_tiles(facts, table, keys, how, layout)
+    return _join_tiles(facts, table, keys, how, [(key, skew.pieces_for(spark, n), 1) for key, n in hot.items()])
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """Inner join of two sides that both have many rows per key, keeping the matches that meet ``condition``.
 
-    A key's work is the product of its two sizes, which Spark's own skew handling does not see. Keys with a large
-    product are cut into tiles that run as separate tasks. Only the key columns may share their names.
+    A key's work is the product of its two sizes, which Spark's own skew handling does not see. Keys with much
+    work are cut into tiles that run as separate tasks. Only the key columns may share their names.
     """
     spark, keys = left.sparkSession, list(keys)
     _require_equal_types(left, right, keys)
@@ -62,22 +58,23 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], conditio
     sizes = sides.groupBy(skew.fingerprint(keys)).agg(
         F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
     )
-    per_task = hot_key_rows(spark) * _PAIRS_PER_ROW
-    heavy = skew.heaviest(sizes, F.col("n_left").cast("double") * F.col("n_right"), per_task)
+    work = F.col("n_left") / _PAIRS_PER_ROW * F.col("n_right") + F.col("n_left") + F.col("n_right")
+    heavy = skew.heaviest(sizes.withColumn("work", work), "work")
     if not heavy:
         return left.join(right, keys).where(condition)
 
-    shapes, most_tiles = [], 16 * shuffle_partitions(spark)
-    for key, n_left, n_right in heavy:
-        n_tiles = min(most_tiles, 4 * math.ceil(n_left * n_right / per_task))
+    shapes = []
+    for key, n_left, n_right, load in heavy:
+        n_tiles = skew.pieces_for(spark, load)
         # Square tiles need the fewest copies of rows.
-        left_ways = min(n_tiles, math.ceil(math.sqrt(n_tiles * n_left / n_right)))
+        left_ways = min(n_tiles, math.ceil(math.sqrt(n_tiles * (n_left + 1) / (n_right + 1))))
         shapes.append((key, left_ways, math.ceil(n_tiles / left_ways)))
-    layout = small_frame(spark, shapes, "_key bigint, left_ways int, right_ways int")
-    return _join_tiles(left, right, keys, "inner", layout).where(condition)
+    return _join_tiles(left, right, keys, "inner", shapes).where(condition)
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, layout: DataFrame) -> DataFrame:
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, shapes: list[tuple]) -> DataFrame:
+    """Join with the keys in ``shapes`` cut up. A shape is a fingerprint and the number of parts on either side."""
+    layout = small_frame(left.sparkSession, shapes, "_key bigint, left_ways int, right_ways int")
     key, tile_keys = skew.fingerprint(keys), [*keys, "_left_part", "_right_part"]
     # A stated number of partitions keeps adaptive execution from merging tiles that are small but costly.
     left, right = (

@@ -26,8 +26,9 @@ from reelroute.workspace import Measured, checkpoint, small_frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Pivots are broadcast, so their number is bounded. Beyond it cells grow, and are cut into more tiles.
+# Pivots are broadcast, so their number and size are bounded. Beyond that, cells grow and are cut into more tiles.
 _MOST_PIVOTS = 2**15
+_MOST_PIVOT_BYTES = 2**25
 _FEWEST_PIVOTS = 16
 
 
@@ -134,7 +135,8 @@ def unvisited_cells_in_reach(pivots: Pivots, rows: pa.RecordBatch, vectors: np.n
 def _sample_pivots(train: Measured, features: list[str]) -> np.ndarray:
     # Sending a query to a cell costs as much as thousands of distances, so smaller cells would not pay.
     cell_rows = search_block_rows(train.frame.sparkSession) / 4
-    n_pivots = min(_MOST_PIVOTS, max(_FEWEST_PIVOTS, math.ceil(train.n_rows / cell_rows)))
+    affordable = min(_MOST_PIVOTS, _MOST_PIVOT_BYTES * train.n_rows // train.n_bytes)
+    n_pivots = max(_FEWEST_PIVOTS, min(affordable, math.ceil(train.n_rows / cell_rows)))
     return np.unique(as_matrix(sample_rows(train, n_pivots), features), axis=0)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelroute.operators import skew
-from reelroute.session import shuffle_partitions
 from reelroute.workspace import checkpoint
 
 
@@ -39,14 +38,17 @@ def running_totals(
 
     Ordinary groups go through a window. A hot group would put all its rows in one task, so it is cut into slices of
     consecutive rows instead; each slice is summed on its own and starts from the total of the slices before it.
-    Without ``keys``, all rows are one group.
+    Without ``keys``, all rows are one group, which is always sliced.
     """
     hot = skew.hot_keys(rows, keys)
+    n_slices = skew.pieces_for(rows.sparkSession, sum(hot.values()))
+    if not keys:
+        return _summed_in_slices(rows, keys, order, amounts, n_slices)
     if not hot:
         return _summed_in_window(rows, keys, order, amounts)
     is_hot = skew.fingerprint(keys).isin(list(hot))
     ordinary = _summed_in_window(rows.where(~is_hot), keys, order, amounts)
-    return ordinary.unionByName(_summed_in_slices(rows.where(is_hot), keys, order, amounts))
+    return ordinary.unionByName(_summed_in_slices(rows.where(is_hot), keys, order, amounts, n_slices))
 
 
 def _summed_in_window(
@@ -57,12 +59,12 @@ def _summed_in_window(
 
 
 def _summed_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Mapping[str, Column], n_slices: int
 ) -> DataFrame:
     # The input partition breaks ties, so a run of identical rows can be cut too. The checkpoint fixes the cuts.
     sliced = checkpoint(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *keys, *order, "_source")
+        .repartitionByRange(n_slices, *keys, *order, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

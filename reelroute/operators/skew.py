@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelroute.session import hot_key_rows, shuffle_partitions
@@ -18,12 +19,19 @@ def fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def heaviest(loads: DataFrame, load: Column, above: float) -> list[Row]:
-    """The rows of ``loads``, which has one per key, whose load exceeds ``above``.
+def heaviest(loads: DataFrame, load: str) -> list[Row]:
+    """The rows of ``loads``, which has one per key, whose column ``load``, counted in rows, is too much for one task.
 
     At most one row per shuffle partition is fetched: a key further down the list is below a partition's fair share.
     """
-    return loads.where(load > above).orderBy(load.desc()).limit(shuffle_partitions(loads.sparkSession)).collect()
+    spark = loads.sparkSession
+    too_heavy = loads.where(F.col(load) > hot_key_rows(spark))
+    return too_heavy.orderBy(F.desc(load)).limit(shuffle_partitions(spark)).collect()
+
+
+def pieces_for(spark: SparkSession, load: float) -> int:
+    """The number of pieces to cut a load into. Several per task even out how the pieces happen to be hashed."""
+    return 4 * min(shuffle_partitions(spark), max(1, math.ceil(load / hot_key_rows(spark))))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) -> dict[int, float]:
@@ -32,10 +40,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], count: str | None = None) ->
     ``count`` names a column in which the rows are already counted. Without it the sizes are estimated, which avoids
     shuffling every key. They only steer how work is divided, so an error changes no result.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    share = min(1.0, _SIGHTINGS_OF_HOT_KEY / threshold)
+    share = min(1.0, _SIGHTINGS_OF_HOT_KEY / hot_key_rows(rows.sparkSession))
     seen, size = (rows, F.sum(count)) if count else (rows.select(*keys).sample(share, seed=0), F.count("*") / share)
-    return dict(heaviest(seen.groupBy(fingerprint(keys)).agg(size.alias("n")), F.col("n"), threshold))
+    return dict(heaviest(seen.groupBy(fingerprint(keys)).agg(size.alias("n")), "n"))
 
 
 def input_shard(n_shards: int = 256) -> Column:

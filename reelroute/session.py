@@ -42,6 +42,10 @@ def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Itera
                 spark.conf.set(name, value)
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, that may be broadcast. Turning Spark's broadcast joins off makes it 0."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelroute.session import using_settings
+from reelroute.session import is_single_machine, shuffle_partitions, using_settings
 from reelroute.stores.commits import CommitTable
 
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it on disk instead of in the heap.
@@ -55,10 +55,12 @@ class TableStream:
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self._process)
         )
-        # State partitions are never merged at run time, so unless told otherwise there is one per core.
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        with using_settings(spark, unset):
+        settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if is_single_machine(spark):
+            # Every state partition costs a store of its own in every batch, so one machine has one per core at most.
+            n_cores = spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), n_cores))
+        with using_settings(spark, settings):
             return writer.start()
 
     def catch_up(self) -> None:

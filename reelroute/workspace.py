@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelroute.session import broadcast_limit
+from reelroute.session import broadcast_limit, is_single_machine
 from reelroute.sources import folders
 
 _work_folders: list[str] = []
@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         root = tempfile.mkdtemp(prefix="reelroute-")
     if context.getCheckpointDir() is None:

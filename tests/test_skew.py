@@ -65,6 +65,11 @@ def test_group_join_finds_every_pair_once_and_spreads_a_heavy_key(spark, many_ta
     assert _largest_share(pairs) < 0.3
 
 
+def test_group_join_copes_with_a_hot_key_that_has_no_partners(frame, as_if_huge):
+    left, right = frame([(1, 1)] * 40 + [(2, 1)], "key int, a int"), frame([(3, 2)] * 40 + [(2, 2)], "key int, b int")
+    assert_rows(join_groups(left, right, ["key"], F.col("a") < F.col("b")), [(2, 1, 2)])
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_continue_across_slices(frame, as_if_huge, keys):
     rng = random.Random(1)
