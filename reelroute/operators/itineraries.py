@@ -140,6 +140,7 @@ def earliest_arrivals(flights: DataFrame, origin: str = Trip.origin, period: Per
         reached = step.frame.drop("improved")
         if not step.totals["n_improved"]:
             break
+        # The size of all reached airports is an upper bound for that of the improved ones.
         frontier = replace(step, frame=step.frame.where("improved"))
         taken = join_lookup(hops, frontier, place).where(F.col("dep_time") > F.col("earliest_arrival"))
     return reached

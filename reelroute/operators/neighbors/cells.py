@@ -38,16 +38,19 @@ class Pivots:
     def __init__(self, vectors: np.ndarray, sizes: np.ndarray, radii: np.ndarray):
         self.targets, self.sizes, self.radii = Targets(vectors), sizes, radii
 
-    def by_distance(self, points: np.ndarray) -> np.ndarray:
-        """For each point, all cells from the nearest pivot to the farthest."""
-        return np.argsort(self.targets.estimate(points)[0], axis=1)
+    def by_distance(self, points: np.ndarray, n_cells: int | None = None) -> np.ndarray:
+        """For each point, the first ``n_cells`` or else all cells, from the nearest pivot on."""
+        estimates, n_cells = self.targets.estimate(points)[0], min(n_cells or len(self.sizes), len(self.sizes))
+        nearest = np.argpartition(estimates, n_cells - 1, axis=1)[:, :n_cells]
+        return np.take_along_axis(nearest, np.argsort(np.take_along_axis(estimates, nearest, axis=1), axis=1), axis=1)
 
     def nearest_cells(self, points: np.ndarray, n_cells: int, n_rows: int) -> np.ndarray:
         """A mask of each point's ``n_cells`` nearest cells, and of further ones until they hold ``n_rows`` rows."""
-        order = self.by_distance(points)
+        # Every cell holds at least its own pivot, so no more cells than rows are ever needed.
+        order = self.by_distance(points, max(n_cells, n_rows))
         rows_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-        mask = np.empty(order.shape, bool)
-        np.put_along_axis(mask, order, (np.arange(len(self.sizes)) < n_cells) | (rows_before < n_rows), axis=1)
+        mask = np.zeros((len(points), len(self.sizes)), bool)
+        np.put_along_axis(mask, order, (np.arange(order.shape[1]) < n_cells) | (rows_before < n_rows), axis=1)
         return mask
 
     def cells_within(self, points: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -133,8 +136,9 @@ def unvisited_cells_in_reach(pivots: Pivots, rows: pa.RecordBatch, vectors: np.n
 
 
 def _sample_pivots(train: Measured, features: list[str]) -> np.ndarray:
-    # Sending a query to a cell costs as much as thousands of distances, so smaller cells would not pay.
-    cell_rows = search_block_rows(train.frame.sparkSession) / 4
+    # Sending a query to a cell costs as much as thousands of distances, so smaller cells would not pay. Nor would
+    # more pivots than rows per cell, since every query is compared with all of them.
+    cell_rows = max(search_block_rows(train.frame.sparkSession) / 4, math.sqrt(train.n_rows))
     affordable = min(_MOST_PIVOTS, _MOST_PIVOT_BYTES * train.n_rows // train.n_bytes)
     n_pivots = max(_FEWEST_PIVOTS, min(affordable, math.ceil(train.n_rows / cell_rows)))
     return np.unique(as_matrix(sample_rows(train, n_pivots), features), axis=0)

@@ -42,25 +42,25 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     ids = f"{fields.ID_PATTERN},{fields.ID_PATTERN}"
 
-    def field(position: int) -> Column:
-        # Cutting at commas works on the bytes and builds only the fields that a job uses, unlike splitting.
-        return F.substring_index(F.substring_index(line, ",", position - 4) if position else line, ",", 1)
+    def from_end(offset: int, length: int) -> Column:
+        # A well-formed line ends in fields of fixed width, which are cut from its bytes without any search.
+        return F.substring(line.cast("binary"), -offset, length).cast("string")
 
-    # One match accepts a good line; only the rare bad ones are examined field by field.
+    # One match accepts a good line; only the rare bad ones are examined further.
     well_formed = fields.matches(line, f"{ids},[1-5],{fields.DATE_PATTERN}")
-    dated = lines.withColumn("rating_date", F.when(well_formed, field(3).try_cast("date")))
+    dated = lines.withColumn("rating_date", F.when(well_formed, from_end(10, 10).try_cast("date")))
     status = (
         F.when(F.col("rating_date").isNotNull(), OK)
         .when(line == "", "blank")
         .when(F.regexp_count(line, F.lit(",")) != 3, "field_count")
         .when(~line.rlike(rf"\A{ids},"), "bad_id")
-        .when(~fields.matches(field(2), "[1-5]"), "bad_rating")
+        .when(~line.rlike(rf"\A{ids},[1-5],"), "bad_rating")
         .otherwise("bad_date")
     )
     values = {
-        "movie_id": field(0).try_cast("bigint"),
-        "user_id": field(1).try_cast("bigint"),
-        "rating": field(2).try_cast("int"),
+        "movie_id": F.substring_index(line, ",", 1).try_cast("bigint"),
+        "user_id": F.substring_index(F.substring_index(line, ",", 2), ",", -1).try_cast("bigint"),
+        "rating": from_end(12, 1).try_cast("int"),
     }
     return _with_values(dated, status, values)
 
