@@ -6,9 +6,10 @@ and writes nothing. The stream's checkpoint lives inside the table's folder, whi
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so streams that share a session start one at a time.
+_STARTING = threading.Lock()
+
 # A table of upserts is compacted when readers would have to merge more commits than this.
 COMPACT_BEYOND = 32
 
@@ -49,19 +53,14 @@ class TableStream:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. With an ``interval`` such as ``"1 minute"`` the query runs on, else until idle."""
         spark = self._source.sparkSession
-        writer = (
-            self._source.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.table.path}/checkpoint")
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .foreachBatch(self._process)
-        )
-        settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        if is_single_machine(spark):
-            # Every state partition costs a store of its own in every batch, so one machine has one per core at most.
-            n_cores = spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), n_cores))
-        with using_settings(spark, settings):
-            return writer.start()
+        with _STARTING, using_settings(spark, _stream_settings(spark)):
+            return (
+                self._source.writeStream.outputMode("update")
+                .option("checkpointLocation", f"{self.table.path}/checkpoint")
+                .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+                .foreachBatch(self._process)
+                .start()
+            )
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, and stop."""
@@ -98,3 +97,13 @@ def upserting(aggregate: DataFrame, path: str, keys: Sequence[str]) -> TableStre
     """Keep a streaming aggregate in the table at ``path``. Each batch writes only the groups that it changed."""
     table = UpsertTable(aggregate, path, keys)
     return TableStream(aggregate, table, table.upsert)
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream needs on top of the session's own settings."""
+    settings = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if is_single_machine(spark):
+        # Every state partition costs a store of its own in every batch, so one machine has one per core at most.
+        n_cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), n_cores))
+    return settings

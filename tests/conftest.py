@@ -22,8 +22,8 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
-    # Four threads, and a second attempt for a task that fails.
-    session = build_session("reelroute tests", "local[4,2]", settings)
+    # Eight threads, and a second attempt for a task that fails.
+    session = build_session("reelroute tests", "local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     remove_work_folders(session)
@@ -62,6 +62,12 @@ def empty_dir(tmp_path_factory):
     return datasets.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def no_centroids_dir(tmp_path_factory):
+    tables = {**datasets.single_row_tables(), "start_centroids": []}
+    return datasets.write_dataset(tmp_path_factory.mktemp("no_centroids"), tables)
+
+
 @pytest.fixture
 def data_dir(request):
     """The dataset folder named by an indirect parameter: sample, awkward, single_row or empty."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests import datasets
-from tests.support import assert_matches_sql
+from reelroute.session import using_settings
+from tests.support import AS_IF_HUGE, assert_matches_sql
 
 MODULES = ["rating_jobs", "ingest", "titles", "ratings", "words", "flights", "neighbors", "clustering", "streams"]
 
@@ -59,28 +60,31 @@ def _queries_with_sql() -> dict[str, tuple]:
 
 CASES = _queries_with_sql()
 
-
-def _check(spark, name: str, data_dir: str) -> None:
-    query, sql = CASES[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
-
-
-@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
-@pytest.mark.parametrize("name", CASES)
-def test_result(spark, name, data_dir):
-    _check(spark, name, data_dir)
+# Each check is a query, a dataset, and whether the query is made to take the ways meant for huge data.
+CHECKS = [
+    *((name, dataset, False) for dataset in ("sample", "awkward", "empty") for name in CASES),
+    *((name, "awkward", True) for name in SIZE_DEPENDENT),
+    *((name, "single_row", False) for name in NEEDING_COMPANY),
+    *((name, "no_centroids", False) for name, (_, sql) in CASES.items() if "start_centroids" in sql),
+]
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_result_is_the_same_by_the_ways_for_huge_data(spark, name, awkward_dir, as_if_huge):
-    _check(spark, name, awkward_dir)
+def _compare(spark, name: str, data_dir: str, as_if_huge: bool) -> None:
+    (query, sql), session = CASES[name], spark.newSession()
+    with using_settings(session, AS_IF_HUGE if as_if_huge else {}):
+        assert_matches_sql(query(session, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize("name", NEEDING_COMPANY)
-def test_result_with_a_single_row(spark, name, single_row_dir):
-    _check(spark, name, single_row_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected checks, started several at a time, since each spends most of its time waiting on tiny jobs."""
+    selected = [item.callspec.params["check"] for item in request.session.items if item.module is request.module]
+    folders = {dataset: request.getfixturevalue(f"{dataset}_dir") for _, dataset, _ in selected}
+    pool = ThreadPoolExecutor(4)
+    yield {check: pool.submit(_compare, spark, check[0], folders[check[1]], check[2]) for check in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name, (_, sql) in CASES.items() if "start_centroids" in sql])
-def test_result_without_start_centroids(spark, name, tmp_path):
-    _check(spark, name, datasets.write_dataset(tmp_path, {**datasets.single_row_tables(), "start_centroids": []}))
+@pytest.mark.parametrize("check", CHECKS, ids=lambda check: "-".join(check[:2]) + "-as_if_huge" * check[2])
+def test_result_matches_sql(outcomes, check):
+    outcomes[check].result()
