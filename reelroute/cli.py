@@ -71,6 +71,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run the job that the arguments name, and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("job")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reelroute").setLevel(logging.INFO)
     session = spark or build_session(f"reelroute {name}")
     try:
         print(json.dumps({"job": name, **JOBS[name](session, **arguments).counters}))

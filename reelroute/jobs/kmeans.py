@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from reelroute.sources.delimited import write_tsv
 from reelroute.sources.lines import ValidLines, read_lines
 from reelroute.workspace import small_frame
 
+_log = logging.getLogger(__name__)
+
 PASS_SCHEMA = "iteration int, cluster_id bigint, x double, y double, n_points bigint, run_no int"
 RUN_SCHEMA = (
     "config_id bigint, cluster_id bigint, x double, y double, n_points bigint, iterations int, converged boolean"
@@ -64,6 +67,7 @@ def cluster(
                         before_publish(iteration)
                     summary = {"inputs": inputs, "run_no": run_no, "n_points": made.sizes.tolist()}
                     folders.write_summary(spark, draft, summary)
+                _log.info("Saved pass %d of %d, which began at cost %g", iteration, n_passes, made.cost)
                 current = made.after
         counters.update(lines.counters())
     rows = [

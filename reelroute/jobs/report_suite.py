@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import cached_property, reduce
 
@@ -17,6 +18,8 @@ from reelroute.sources.lines import read_lines
 from reelroute.sources.raw import TITLE_ENCODING
 from reelroute.workspace import Watched, checkpoint
 
+_log = logging.getLogger(__name__)
+
 # The reports and their file layouts, in the order in which they are made.
 REPORTS = {
     "yearly_average": layouts.YEARLY_AVERAGE,
@@ -56,6 +59,7 @@ def rating_reports(
                 folders.write_summary(spark, draft, summary)
                 if before_publish:
                     before_publish(name)
+            _log.info("Published %s", folder)
         elif summary["inputs"] == inputs:
             n_kept += 1
         else:

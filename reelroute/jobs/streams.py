@@ -1,16 +1,22 @@
 """Jobs that keep a table current from the files arriving in an inbox folder.
 
 Without an ``interval`` a job processes what has arrived since its last run and ends, which suits a scheduler. With
-one, such as ``"1 minute"``, it runs until it is stopped.
+one, such as ``"1 minute"``, it runs until it is stopped. Read a table with
+:func:`reelroute.streaming.table_stream.read_result`.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
+from reelroute.functions.classes import ACTIVE_USER_RATINGS, HIGH_MEAN
+from reelroute.functions.words import DEFAULT_INITIALS
 from reelroute.jobs.result import JobResult
 from reelroute.operators.catalog import movie_titles
 from reelroute.operators.features import title_index
+from reelroute.operators.flight_legs import Period, Trip
 from reelroute.sources.centroids import read_centroids
 from reelroute.sources.tables import SCHEMAS, read_rows
 from reelroute.streaming import flights, learning, ratings, words
@@ -18,9 +24,11 @@ from reelroute.streaming.inbox import arriving_lines, arriving_rows
 from reelroute.streaming.table_stream import TableStream
 
 
-def word_count(spark: SparkSession, inbox: str, table: str, interval: str = "") -> JobResult:
+def word_count(
+    spark: SparkSession, inbox: str, table: str, initials: str = DEFAULT_INITIALS, interval: str = ""
+) -> JobResult:
     """Keep running word counts from arriving text files."""
-    return _run(words.running_word_counts(arriving_lines(spark, inbox), table), interval)
+    return _run(words.running_word_counts(arriving_lines(spark, inbox), table, initials=initials), interval)
 
 
 def yearly_average(spark: SparkSession, inbox: str, titles_path: str, table: str, interval: str = "") -> JobResult:
@@ -29,9 +37,17 @@ def yearly_average(spark: SparkSession, inbox: str, titles_path: str, table: str
     return _run(ratings.yearly_average(arriving_rows(spark, inbox, SCHEMAS["ratings"]), titles, table), interval)
 
 
-def user_quadrants(spark: SparkSession, inbox: str, table: str, interval: str = "") -> JobResult:
+def user_quadrants(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    min_count: int = ACTIVE_USER_RATINGS,
+    min_mean: float = HIGH_MEAN,
+    interval: str = "",
+) -> JobResult:
     """Keep every user's profile and quadrant current from arriving Parquet ratings."""
-    return _run(ratings.user_quadrants(arriving_rows(spark, inbox, SCHEMAS["ratings"]), table), interval)
+    arriving = arriving_rows(spark, inbox, SCHEMAS["ratings"])
+    return _run(ratings.user_quadrants(arriving, table, min_count, min_mean), interval)
 
 
 def distinct_ratings(spark: SparkSession, inbox: str, table: str, interval: str = "") -> JobResult:
@@ -50,9 +66,19 @@ def title_changes(spark: SparkSession, inbox: str, titles_path: str, table: str,
     return _run(ratings.title_changes(updates, read_rows(spark, titles_path, "titles"), table), interval)
 
 
-def flight_delay(spark: SparkSession, inbox: str, table: str, interval: str = "") -> JobResult:
+def flight_delay(
+    spark: SparkSession,
+    inbox: str,
+    table: str,
+    origin: str = Trip.origin,
+    dest: str = Trip.dest,
+    first_day: date = Period.first_day,
+    last_day: date = Period.last_day,
+    interval: str = "",
+) -> JobResult:
     """Keep each day's mean connection delay current from arriving Parquet flights."""
-    return _run(flights.daily_delay(arriving_rows(spark, inbox, SCHEMAS["flights"]), table), interval)
+    trip = Trip(origin, dest, Period(first_day, last_day))
+    return _run(flights.daily_delay(arriving_rows(spark, inbox, SCHEMAS["flights"]), table, trip), interval)
 
 
 def knn(spark: SparkSession, inbox: str, training_path: str, table: str, k: int = 5, interval: str = "") -> JobResult:

@@ -5,6 +5,7 @@ Every pass is planned afresh from the cached points and the latest centroids, so
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from reelroute.functions.distances import as_matrix
 from reelroute.operators.clustering.passes import Centroids, Pass, Points, assign_clusters, run_pass
 
+_log = logging.getLogger(__name__)
+
 MOST_CENTROIDS = 100_000
 
 
@@ -70,6 +73,7 @@ def fit_until_converged(
                 runs[config_id] = Run(made, n_passes, config_id in converged)
             finished = converged if n_passes >= min_passes else ()
             active = {config_id: runs[config_id].last_pass.after for config_id in active if config_id not in finished}
+            _log.info("After pass %d, %d of %d runs go on", n_passes, len(active), len(starts))
             if not active:
                 break
     return runs

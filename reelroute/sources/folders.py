@@ -82,7 +82,7 @@ def read_text(spark: SparkSession, path: str, max_bytes: int = 16 * 2**20) -> st
 
 @contextmanager
 def publishing(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a draft folder that is renamed to ``target`` once the block has succeeded.
+    """Yield a draft path that is renamed to ``target`` once the block has succeeded.
 
     A run that stops inside the block leaves only its draft behind, so ``target`` is either whole or absent. Like
     Spark's own streaming checkpoints, this needs a file system whose renames are atomic.
@@ -94,8 +94,9 @@ def publishing(spark: SparkSession, target: str) -> Iterator[str]:
 
 
 def write_summary(spark: SparkSession, folder: str, summary: dict) -> None:
-    """Store facts about a folder's content beside it, in a file that data readers ignore."""
-    write_text(spark, f"{folder}/{_SUMMARY_FILE}", json.dumps(summary))
+    """Store facts about a folder's content beside it, whole or not at all, in a file that data readers ignore."""
+    with publishing(spark, f"{folder}/{_SUMMARY_FILE}") as draft:
+        write_text(spark, draft, json.dumps(summary))
 
 
 def read_summary(spark: SparkSession, folder: str) -> dict | None:

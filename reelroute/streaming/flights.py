@@ -31,4 +31,4 @@ def daily_delay(stream: DataFrame, path: str, trip: Trip = Trip()) -> TableStrea
         daily.upsert(delay_summary(touched, "flight_date"), batch_id)
         tallies.compact(COMPACT_BEYOND)
 
-    return TableStream(legs, daily, commit_batch)
+    return TableStream(legs, daily, commit_batch, keys=["flight_date"])

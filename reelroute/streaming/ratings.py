@@ -75,4 +75,4 @@ def title_changes(stream: DataFrame, initial_titles: DataFrame, path: str) -> Ta
         lookup.table.commit(batch_name(batch_id), title_writes(batch))
         lookup.table.compact(COMPACT_BEYOND)
 
-    return TableStream(stream, lookup.table, commit_batch, lookup.scan)
+    return TableStream(stream, lookup.table, commit_batch, keys=["row_key"], order=["version", "title"])

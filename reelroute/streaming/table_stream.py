@@ -11,9 +11,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reelroute.session import is_single_machine, shuffle_partitions, using_settings
+from reelroute.sources import folders
 from reelroute.stores.commits import CommitTable
 
 # Late rows count however late they are, so state is never evicted. RocksDB keeps it on disk instead of in the heap.
@@ -38,21 +40,28 @@ def batch_name(batch_id: int) -> str:
 
 
 class TableStream:
-    """A streaming query that hands each new batch and its id to ``commit_batch``, which commits it to ``table``."""
+    """A streaming query that hands each new batch and its id to ``commit_batch``, which commits it to ``table``.
+
+    If the table has ``keys``, a key's current row is the one that is greatest in the columns ``order``.
+    """
 
     def __init__(
         self,
         source: DataFrame,
         table: CommitTable,
         commit_batch: Callable[[DataFrame, int], object],
-        read: Callable[[], DataFrame] | None = None,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = ("batch_id",),
     ):
         self.table, self._source, self._commit_batch = table, source, commit_batch
-        self._read = read or table.current_rows
+        self._keys, self._order = list(keys), list(order)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Start or resume. With an ``interval`` such as ``"1 minute"`` the query runs on, else until idle."""
         spark = self._source.sparkSession
+        if folders.read_summary(spark, self.table.path) is None:
+            layout = {"schema": self.table.schema.jsonValue(), "keys": self._keys, "order": self._order}
+            folders.write_summary(spark, self.table.path, layout)
         with _STARTING, using_settings(spark, _stream_settings(spark)):
             return (
                 self._source.writeStream.outputMode("update")
@@ -68,7 +77,7 @@ class TableStream:
 
     def result(self) -> DataFrame:
         """The table after the batches committed so far."""
-        return self._read().drop("batch_id")
+        return _newest(self.table.stored_rows(), self._keys, self._order).drop("batch_id")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_name(batch_id) in self.table.commit_names():
@@ -82,11 +91,8 @@ class UpsertTable(CommitTable):
     """A table shaped like the frame ``like``, in which a later batch's row replaces the one with the same keys."""
 
     def __init__(self, like: DataFrame, path: str, keys: Sequence[str]):
-        def newest(rows: DataFrame) -> DataFrame:
-            latest = (F.max_by(name, "batch_id").alias(name) for name in rows.columns if name not in keys)
-            return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
-
-        super().__init__(like.sparkSession, path, like.withColumn("batch_id", F.lit(0).cast("bigint")).schema, newest)
+        schema = like.withColumn("batch_id", F.lit(0).cast("bigint")).schema
+        super().__init__(like.sparkSession, path, schema, resolve=lambda rows: _newest(rows, keys, ["batch_id"]))
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         self.commit(batch_name(batch_id), changed.withColumn("batch_id", F.lit(batch_id)))
@@ -96,7 +102,24 @@ class UpsertTable(CommitTable):
 def upserting(aggregate: DataFrame, path: str, keys: Sequence[str]) -> TableStream:
     """Keep a streaming aggregate in the table at ``path``. Each batch writes only the groups that it changed."""
     table = UpsertTable(aggregate, path, keys)
-    return TableStream(aggregate, table, table.upsert)
+    return TableStream(aggregate, table, table.upsert, keys)
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a stream keeps. Any session may read them, also while the stream runs."""
+    layout = folders.read_summary(spark, path)
+    if layout is None:
+        raise FileNotFoundError(f"No stream has written to {path}")
+    stored = CommitTable(spark, path, T.StructType.fromJson(layout["schema"])).stored_rows()
+    return _newest(stored, layout["keys"], layout["order"]).drop("batch_id")
+
+
+def _newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    if not keys:
+        return rows
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    latest = (F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*latest).select(*rows.columns)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -51,7 +51,7 @@ def feed(spark, frame, tmp_path, monkeypatch):
                 with pytest.raises(Exception, match="stopped by the test"):
                     doomed.catch_up()
             restart().catch_up()
-        return restart().result()
+        return table_stream.read_result(spark, str(tmp_path / "table"))
 
     return run
 
@@ -125,24 +125,24 @@ def test_a_continuous_stream_picks_up_new_files(spark, frame, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, inputs",
+    "job, inputs, expected",
     [
-        ("stream-word-count", ["text"]),
-        ("stream-yearly-average", ["ratings", "titles"]),
-        ("stream-user-quadrants", ["ratings"]),
-        ("stream-distinct-ratings", ["ratings"]),
-        ("stream-monthly-ratings", ["ratings"]),
-        ("stream-title-changes", ["title_updates", "titles"]),
-        ("stream-flight-delay", ["flights"]),
-        ("stream-knn", ["query_points", "train_points"]),
-        ("stream-cluster-totals", ["text", "start"]),
-        ("stream-kmeans", ["text", "start"]),
+        ("stream-word-count", ["text"], [("movie", 1)]),
+        ("stream-yearly-average", ["ratings", "titles"], [(1, 2007, "Only", 1, 3.0)]),
+        ("stream-user-quadrants", ["ratings"], [(2, 1, 3.0, 4)]),
+        ("stream-distinct-ratings", ["ratings"], [(1, 2, 3, date(2007, 7, 1))]),
+        ("stream-monthly-ratings", ["ratings"], [(date(2007, 7, 1), 1, 3.0, 0, 0)]),
+        ("stream-title-changes", ["title_updates", "titles"], [("movie1", 1, "Still only", 1)]),
+        ("stream-flight-delay", ["flights"], []),
+        ("stream-knn", ["query_points", "train_points"], [(1, "Average", 1)]),
+        ("stream-cluster-totals", ["text", "start"], [(0, 1, 2000.0, 3.0, 2.0)]),
+        ("stream-kmeans", ["text", "start"], [(0, 2000.0, 3.0, 1, 1.0)]),
     ],
 )
-def test_each_streaming_job_runs_from_the_command_line(spark, single_row_dir, tmp_path, job, inputs):
+def test_each_streaming_job_runs_from_the_command_line(spark, single_row_dir, tmp_path, job, inputs, expected):
     (tmp_path / "text").mkdir()
     (tmp_path / "text" / "file").write_text("movie\t2000\t3\n")
     (tmp_path / "start").write_text("1999,2\n")
     paths = [Path(single_row_dir, f"{name}.parquet") if name in SCHEMAS else tmp_path / name for name in inputs]
     assert cli.main([job, *map(str, paths), str(tmp_path / "table")], spark) == 0
-    assert "batch-0" in CommitTable(spark, str(tmp_path / "table"), "unused int").commit_names()
+    assert_rows(table_stream.read_result(spark, str(tmp_path / "table")), expected)
