@@ -114,10 +114,9 @@ def approx_profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_profile_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored movie profiles after merging the ratings one year of receipt at a time, the last year twice."""
     rated, profiles = read_valid_ratings(spark, data_dir), MovieProfiles(spark, new_work_folder(spark, "profiles"))
-    years = sorted(row[0] for row in rated.select(F.year("received_date")).distinct().collect())
-    for year in years + years[-1:]:
-        first_day, last_day = (F.make_date(F.lit(year), F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
-        profiles.merge(year, rated.where(F.col("received_date").between(first_day, last_day)))
+    year_received = F.year("received_date")
+    if years := profiles.merge_backlog(rated, year_received):
+        profiles.merge(years[-1], rated.where(year_received == years[-1]))
     return profiles.read()
 
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelroute.operators.ratings import mean_rating, pooled_count_and_stars, pooled_date_span
+from reelroute.operators.ratings import (
+    count_and_stars,
+    date_span,
+    mean_rating,
+    movie_totals,
+    pooled_count_and_stars,
+    pooled_date_span,
+)
 from reelroute.stores.commits import CommitTable
+from reelroute.workspace import measured_checkpoint
 
 _DELIVERY = "delivery-"
 
@@ -23,29 +31,34 @@ class MovieProfiles:
 
     def merge(self, delivery: int, ratings: DataFrame) -> bool:
         """Insert the delivery's new movies and update the known ones. Returns False if it was merged before."""
-        if delivery in self.merged_deliveries():
-            return False
-        # Each rating enters as a profile of its own, so that one shuffle both sums the delivery and merges it.
-        arriving = ratings.select(
-            "movie_id",
-            F.lit(1).alias("n_ratings"),
-            F.col("rating").alias("stars"),
-            F.col("rating_date").alias("first_rated"),
-            F.col("rating_date").alias("last_rated"),
-            F.lit(delivery).alias("last_delivery"),
-        )
+        return delivery not in self.merged_deliveries() and self._merge_totals(delivery, movie_totals(ratings))
+
+    def merge_backlog(self, ratings: DataFrame, delivery: Column) -> list[int]:
+        """Merge several deliveries, one after another in ascending order, from a single scan of their ratings.
+
+        ``delivery`` gives each rating's delivery number. Returns the numbers that had not been merged before.
+        """
+        pending = ratings.withColumn("delivery", delivery).where(~F.col("delivery").isin(self.merged_deliveries()))
+        totals = pending.groupBy("delivery", "movie_id").agg(*count_and_stars(), *date_span())
+        backlog = measured_checkpoint(totals, numbers=F.collect_set("delivery"))
+        numbers = sorted(backlog.totals["numbers"])
+        for number in numbers:
+            self._merge_totals(number, backlog.frame.where(F.col("delivery") == number).drop("delivery"))
+        return numbers
+
+    def read(self) -> DataFrame:
+        profiles = self.table.current_rows()
+        return profiles.select("movie_id", "first_rated", "last_rated", "n_ratings", mean_rating(), "last_delivery")
+
+    def _merge_totals(self, delivery: int, totals: DataFrame) -> bool:
         merged = (
             self.table.current_rows()
-            .unionByName(arriving)
+            .unionByName(totals.withColumn("last_delivery", F.lit(delivery)))
             .groupBy("movie_id")
             .agg(*pooled_count_and_stars(), *pooled_date_span(), F.max("last_delivery").alias("last_delivery"))
         )
         return self.table.commit_snapshot(f"{_DELIVERY}{delivery}", merged)
 
-    def read(self) -> DataFrame:
-        profiles = self.table.current_rows()
-        return profiles.select("movie_id", "first_rated", "last_rated", "n_ratings", mean_rating(), "last_delivery")
-
 
 class CurrentRatings:
     """Each user's current rating of each movie: that with the latest date, then the latest receipt, then most stars.

@@ -75,6 +75,14 @@ def test_profiles_count_a_delivery_once_across_restarts(spark, frame, tmp_path):
     assert_rows(MovieProfiles(spark, str(tmp_path)).read(), expected)
 
 
+def test_a_backlog_skips_the_deliveries_that_were_merged_before(spark, frame, tmp_path):
+    backlog = frame([(1, 7, stars, _JUNE, _JUNE) for stars in (5, 2, 3)], SCHEMAS["ratings"])
+    profiles = MovieProfiles(spark, str(tmp_path))
+    profiles.merge(2, backlog.where("rating = 2"))
+    assert [profiles.merge_backlog(backlog, F.col("rating")) for _ in range(2)] == [[3, 5], []]
+    assert_rows(profiles.read(), [(1, _JUNE, _JUNE, 3, 10 / 3, 5)])
+
+
 def test_a_late_older_rating_does_not_replace_the_current_one(spark, frame, tmp_path):
     current = CurrentRatings(spark, str(tmp_path))
     current.merge("june", frame([(1, 7, 4, _JUNE, _JUNE), (2, 7, 4, _JUNE, _JUNE)], SCHEMAS["ratings"]))
