@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterable, Sequence
 from contextlib import suppress
@@ -18,6 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from reelroute.session import broadcast_limit, is_single_machine
 from reelroute.sources import folders
 
+_DELIVERY_SECONDS = 30
+
 _work_folders: list[str] = []
 
 
@@ -63,13 +66,19 @@ class Watched:
         self._observation = Observation()
         self.frame = source.observe(self._observation, *self._totals)
 
-    def totals(self) -> dict:
-        """The totals by name. Call this only after an action on ``frame``; it waits for one."""
+    def totals(self, stored: DataFrame | None = None) -> dict:
+        """The totals by name, after an action on ``frame``.
+
+        Spark does not always deliver them: a busy cluster may drop the event that carries them, and adaptive
+        execution discards a stage that yields no rows. They are then computed anew, from ``stored`` if it is given.
+        """
+        delivery, deadline = self._observation._jo.future(), time.monotonic() + _DELIVERY_SECONDS
+        while not delivery.isCompleted() and time.monotonic() < deadline:
+            time.sleep(0.005)
         with suppress(Py4JJavaError):
-            if observed := self._observation.get:
+            if delivery.isCompleted() and (observed := self._observation.get):
                 return observed
-        # Adaptive execution discards a stage that yields no rows, and the stage's totals with it.
-        return self._source.agg(*self._totals).first().asDict()
+        return (self._source if stored is None else stored).agg(*self._totals).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -91,7 +100,7 @@ def measured_checkpoint(frame: DataFrame, **totals: Column) -> Measured:
     row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in frame.schema), F.lit(16))
     watched = Watched(frame, n_rows=F.count("*"), n_bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **totals)
     stored = checkpoint(watched.frame)
-    values = watched.totals()
+    values = watched.totals(stored)
     return Measured(stored, values.pop("n_rows"), values.pop("n_bytes"), values)
 
 

@@ -47,6 +47,11 @@ def test_sizes_cover_nested_values(spark):
     assert 10 * 1800 <= measured.n_bytes <= 10 * 2200
 
 
+def test_totals_that_are_never_delivered_are_computed_anew(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_DELIVERY_SECONDS", 0.05)
+    assert workspace.Watched(spark.range(7), n=F.count("*")).totals() == {"n": 7}
+
+
 def test_results_are_exact_when_every_task_fails_once(spark, frame, as_if_huge):
     def fail_at_first_attempt(batches):
         yield from batches
