@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelroute.operators.flight_legs import HUB_DAY, Period, Trip, completed_flights, is_first_leg, trip_legs
-from reelroute.operators.joins import join_groups, join_lookup
+from reelroute.operators.joins import join_lookup, join_ranges
 from reelroute.operators.ranking import top_k_per_group
 from reelroute.workspace import checkpoint, measured_checkpoint
 
 _MINUTES_PER_DAY = 24 * 60
+# The numbers below this power of two include every real HHmm time.
+_CLOCK_SPAN = 4096
 
 
 def connections(flights: DataFrame, trip: Trip = Trip()) -> DataFrame:
@@ -24,8 +26,14 @@ def connections(flights: DataFrame, trip: Trip = Trip()) -> DataFrame:
     statistics from :mod:`reelroute.operators.flight_delays` instead of aggregating these rows.
     """
     legs = trip_legs(flights, trip)
-    pairs = join_groups(_first_legs(legs), _second_legs(legs), HUB_DAY, _connects())
-    return pairs.select("first_id", "second_id", *HUB_DAY, "arr_time", "dep_time", _total_delay())
+
+    def on_clock(time: Column) -> Column:
+        # Impossible times count as the nearest end of the clock for the search; the comparison below decides.
+        return F.least(F.greatest(time, F.lit(0)), F.lit(_CLOCK_SPAN - 1))
+
+    later = on_clock(F.col("arr_time").cast("bigint") + 1), F.lit(_CLOCK_SPAN - 1)
+    pairs = join_ranges(_first_legs(legs), _second_legs(legs), HUB_DAY, later, on_clock(F.col("dep_time")), _CLOCK_SPAN)
+    return pairs.where(_connects()).select("first_id", "second_id", *HUB_DAY, "arr_time", "dep_time", _total_delay())
 
 
 def best_connections(flights: DataFrame, trip: Trip = Trip(), k: int = 5) -> DataFrame:
@@ -93,17 +101,18 @@ def layover_connections(
     day_start = F.unix_date("flight_date").cast("bigint") * _MINUTES_PER_DAY
     overnight = F.when(arr_time < dep_time, _MINUTES_PER_DAY).otherwise(0)
     lands, leaves = day_start + overnight + _minute_of_day(arr_time), day_start + _minute_of_day(dep_time)
+    slot_minutes = max_minutes - min_minutes + 1
 
     def slot(minute: Column) -> Column:
-        return F.floor(minute / (max_minutes - min_minutes + 1))
+        return F.floor(minute / slot_minutes)
 
     slots = F.explode(F.sequence(slot(lands + min_minutes), slot(lands + max_minutes)))
     first = _first_legs(legs, lands.alias("lands"), slots.alias("slot")).drop("flight_date")
     second = _second_legs(legs, leaves.alias("leaves"), slot(leaves).alias("slot")).drop("flight_date")
-    layover = F.col("leaves") - F.col("lands")
-    return join_groups(first, second, ["hub", "slot"], layover.between(min_minutes, max_minutes)).select(
-        "first_id", "second_id", "hub", layover.cast("int").alias("layover_minutes"), _total_delay()
-    )
+    allowed = F.col("lands") + min_minutes, F.col("lands") + max_minutes
+    pairs = join_ranges(first, second, ["hub", "slot"], allowed, F.col("leaves"), slot_minutes)
+    layover = (F.col("leaves") - F.col("lands")).cast("int").alias("layover_minutes")
+    return pairs.select("first_id", "second_id", "hub", layover, _total_delay())
 
 
 def earliest_arrivals(flights: DataFrame, origin: str = Trip.origin, period: Period = Period()) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelroute.operators import skew
@@ -53,13 +53,7 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], conditio
     work are cut into tiles that run as separate tasks. Only the key columns may share their names.
     """
     spark, keys = left.sparkSession, list(keys)
-    _require_equal_types(left, right, keys)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    sizes = sides.groupBy(skew.fingerprint(keys)).agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    )
-    work = F.col("n_left") / _PAIRS_PER_ROW * F.col("n_right") + F.col("n_left") + F.col("n_right")
-    heavy = skew.heaviest(sizes.withColumn("work", work), "work")
+    heavy = _heavy_groups(left, right, keys)
     if not heavy:
         return left.join(right, keys).where(condition)
 
@@ -72,6 +66,45 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], conditio
     return _join_tiles(left, right, keys, "inner", shapes).where(condition)
 
 
+def join_ranges(
+    ranges: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    bounds: tuple[Column, Column],
+    point: Column,
+    longest: int,
+) -> DataFrame:
+    """Pair each row of ``ranges`` with the ``points`` of its key whose whole number lies within its ``bounds``.
+
+    No range may hold more than ``longest`` numbers. While all keys are light, their rows are simply compared. If one
+    is heavy, each range is written as a few aligned blocks whose lengths are powers of two, and each point names the
+    block of every length that it lies in. Joining on the block then meets only the pairs that belong to the result.
+    """
+    if not _heavy_groups(ranges, points, keys):
+        return ranges.join(points, list(keys)).where(point.between(*bounds))
+
+    def per_length(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_length", F.explode(F.lit([2**level for level in range(longest.bit_length())])))
+
+    # Of the blocks that fit in a range, only an unpaired first and last one are not covered by longer blocks.
+    first, end = F.ceil(bounds[0] / F.col("_length")), F.floor((bounds[1] + 1) / F.col("_length"))
+    edges = F.array(F.when(first % 2 != 0, first), F.when(end % 2 != 0, end - 1))
+    blocks = per_length(ranges).where(first < end).withColumn("_block", F.explode(edges)).dropna(subset="_block")
+    placed = per_length(points).withColumn("_block", F.floor(point / F.col("_length")))
+    return join_groups(blocks, placed, [*keys, "_length", "_block"], F.lit(True)).drop("_length", "_block")
+
+
+def _heavy_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The fingerprint, the two sizes and the work of each key that is too much for one task."""
+    _require_equal_types(left, right, keys)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sizes = sides.groupBy(skew.fingerprint(keys)).agg(
+        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+    )
+    work = F.col("n_left") / _PAIRS_PER_ROW * F.col("n_right") + F.col("n_left") + F.col("n_right")
+    return skew.heaviest(sizes.withColumn("work", work), "work")
+
+
 def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, shapes: list[tuple]) -> DataFrame:
     """Join with the keys in ``shapes`` cut up. A shape is a fingerprint and the number of parts on either side."""
     layout = small_frame(left.sparkSession, shapes, "_key bigint, left_ways int, right_ways int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelroute.operators import flight_delays, itineraries
@@ -61,10 +62,10 @@ def test_the_earliest_chain_need_not_be_the_shortest(flights):
     assert_rows(itineraries.earliest_arrivals(flights), [(_FIRST_DAY, "ATL", 900, 1), (_FIRST_DAY, "JFK", 1200, 1)])
 
 
-def test_a_hub_with_billions_of_itineraries_is_summarised_without_listing_them(spark):
-    # On one day, 100,000 legs land at the hub and 100,000 leave it, a hundred of each per clock time.
-    is_first, time = F.col("id") < 100_000, F.pmod("id", F.lit(1000)).cast("int")
-    crowded = spark.range(200_000).select(
+def _crowded_day(spark, n: int, time: Column) -> DataFrame:
+    """On one day, ``n`` legs land at one hub and ``n`` leave it."""
+    is_first = F.col("id") < n
+    return spark.range(2 * n).select(
         F.col("id").alias("flight_id"),
         F.lit(_FIRST_DAY).alias("flight_date"),
         F.when(is_first, "ORD").otherwise("DEN").alias("origin"),
@@ -75,6 +76,17 @@ def test_a_hub_with_billions_of_itineraries_is_summarised_without_listing_them(s
         F.lit(False).alias("cancelled"),
         F.lit(False).alias("diverted"),
     )
+
+
+def test_legs_that_miss_each_other_are_never_compared(spark):
+    # Comparing all the legs would take ten billion steps.
+    time = F.when(F.col("id") == 0, 100).when(F.col("id") < 100_000, 901).otherwise(900)
+    crowded = _crowded_day(spark, 100_000, time)
+    assert itineraries.connections(crowded).count() == itineraries.layover_connections(crowded).count() == 100_000
+
+
+def test_a_hub_with_billions_of_itineraries_is_summarised_without_listing_them(spark):
+    crowded = _crowded_day(spark, 100_000, F.pmod("id", F.lit(1000)).cast("int"))
     n = 100 * 100 * sum(range(1000))
     assert_rows(flight_delays.delay_summary(flight_delays.clock_tallies(trip_legs(crowded))), [(n, n, 3.0)])
     assert_rows(flight_delays.network_delays(crowded), [("ORD", "JFK", n, n, 3.0)])

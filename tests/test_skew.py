@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from reelroute.operators.joins import join_groups, join_lookup
+from reelroute.operators.joins import join_groups, join_lookup, join_ranges
 from reelroute.operators.ranking import number_rows, running_totals, top_k_per_group
 from reelroute.session import BROADCAST_BYTES, using_settings
 from tests.support import assert_rows, plan_of
@@ -70,6 +70,15 @@ def test_group_join_copes_with_a_hot_key_that_has_no_partners(frame, as_if_huge)
     assert_rows(join_groups(left, right, ["key"], F.col("a") < F.col("b")), [(2, 1, 2)])
 
 
+@pytest.mark.parametrize("longest", [1, 11, 16])
+def test_range_join_by_blocks_finds_every_point_of_every_range_once(frame, as_if_huge, longest):
+    ranges = [(0, low, low + length - 1) for low in range(-17, 18) for length in range(longest + 1)]
+    points = [(0, at) for at in range(-20, 36)]
+    sides = frame(ranges, "key int, low int, high int"), frame(points, "key int, at int")
+    pairs = join_ranges(*sides, ["key"], (F.col("low"), F.col("high")), F.col("at"), longest)
+    assert_rows(pairs, [(key, low, high, at) for key, low, high in ranges for at in range(low, high + 1)])
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_continue_across_slices(frame, as_if_huge, keys):
     rng = random.Random(1)
