@@ -56,7 +56,8 @@ def scatter(rows: DataFrame, ways: Column) -> Column:
     The input partition takes part so that exact copies of one row spread too. Unlike a random draw, the number does
     not depend on row order, so a task that is run again sends every row to the same place.
     """
-    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways).cast("int")
+    hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways).cast("int")
     return F.when(ways > 1, spread).otherwise(0)
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Iterable, Sequence
-from contextlib import suppress
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelroute.session import broadcast_limit, is_single_machine
+from reelroute.session import broadcast_limit, is_single_machine, using_settings
 from reelroute.sources import folders
 
 _DELIVERY_SECONDS = 30
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_work_folders: list[str] = []
+_scope: ContextVar[Scratch | None] = ContextVar("work scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,18 +39,50 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named path inside the shared folder."""
-    path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    _work_folders.append(path)
-    return path
+class Scratch:
+    """Uniquely named folders inside the shared folder, which are removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
 
+    def __exit__(self, *error: object) -> None:
+        while self._made:
+            file_system, path = folders.locate(self._spark, self._made.pop())
+            file_system.delete(path, True)
 
-def remove_work_folders(spark: SparkSession) -> None:
-    """Remove the work folders that this process made. Results that still read from them become unusable."""
-    while _work_folders:
-        file_system, path = folders.locate(spark, _work_folders.pop())
-        file_system.delete(path, True)
+    def new_folder(self, purpose: str) -> str:
+        self._made.append(f"{shared_root(self._spark)}/{purpose}-{uuid.uuid4().hex}")
+        return self._made[-1]
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once, as a Parquet table, and free the shuffle files that it took.
+
+        Unlike a checkpoint, the table is compressed and can be read column by column.
+        """
+        path = self.new_folder("table")
+        with using_settings(self._spark, _DROP_SHUFFLE_FILES):
+            frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders that queries make inside the block when it ends. Use their results before that."""
+    with Scratch(spark) as scratch:
+        outer = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path inside the shared folder. It lasts as long as the enclosing :func:`work_scope`, or else for good."""
+    return (_scope.get() or Scratch(spark)).new_folder(purpose)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

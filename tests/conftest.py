@@ -7,14 +7,15 @@ import os
 import pytest
 
 from reelroute.session import build_session, using_settings
-from reelroute.workspace import remove_work_folders, small_frame
+from reelroute.workspace import small_frame
 from tests import datasets
 from tests.support import AS_IF_HUGE
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs gain nothing from the JVM's optimising compiler or from detailed plan texts.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -26,7 +27,6 @@ def spark():
     session = build_session("reelroute tests", "local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
-    remove_work_folders(session)
     session.stop()
 
 

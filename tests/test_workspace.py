@@ -32,12 +32,23 @@ def test_only_a_single_machine_falls_back_on_a_temporary_folder():
         workspace.shared_root(_session_without_checkpoints("yarn"))
 
 
-def test_only_own_work_folders_are_removed(spark):
-    own = workspace.new_work_folder(spark, "test")
-    folders.write_text(spark, f"{own}/file", "text")
-    kept = workspace.checkpoint(spark.range(3))
-    workspace.remove_work_folders(spark)
-    assert not folders.exists(spark, own) and kept.count() == 3
+def test_a_scope_removes_only_the_work_folders_made_inside_it(spark):
+    earlier = workspace.new_work_folder(spark, "test")
+    with workspace.work_scope(spark):
+        own = workspace.new_work_folder(spark, "test")
+        for folder in (earlier, own):
+            folders.write_text(spark, f"{folder}/file", "text")
+        kept = workspace.checkpoint(spark.range(3))
+    assert folders.exists(spark, earlier) and not folders.exists(spark, own) and kept.count() == 3
+
+
+def test_scratch_tables_go_even_when_the_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), workspace.Scratch(spark) as scratch:
+        table = scratch.store(spark.range(5))
+        files = table.inputFiles()
+        assert table.count() == 5
+        raise ZeroDivisionError
+    assert files and not any(folders.exists(spark, file) for file in files)
 
 
 def test_sizes_cover_nested_values(spark):
