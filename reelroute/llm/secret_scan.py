@@ -11,7 +11,7 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,6 +31,9 @@ SHAPES = {
 }
 NOVEL = "novel"
 
+# A candidate gets a block of its own, so that it cannot change how its context is coded.
+_END_BLOCK, _BLOCK_HEADER_BYTES = zstandard.COMPRESSOBJ_FLUSH_BLOCK, 3
+
 _SENSITIVE = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|authorization|auth\b|keys?\b|signature)"
 _WORTH_A_LOOK = "|".join([_SENSITIVE, *(pattern for pattern, _ in SHAPES.values())])
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
@@ -58,7 +61,7 @@ class NoveltyRule:
     reach: int = 48
     context_chars: int = 512
     min_bytes: int = 16
-    min_bytes_per_char: float = 0.7
+    min_bytes_per_char: float = 0.75
 
 
 def common_identifiers(docs: DataFrame, text: str = "text", n_identifiers: int = 4096) -> list[str]:
@@ -83,11 +86,8 @@ def with_secrets(
     to the :func:`common_identifiers` of ``docs``. A null or empty text has no secrets.
     """
     learned = common_identifiers(docs, text) if identifiers is None else identifiers
-    # The end of a dictionary is cheapest to refer to.
-    built_in = (case(word) for case in (str.upper, str.title, str.lower) for word in COMMON_IDENTIFIERS)
-    dictionary = "_".join([*reversed(learned), *built_in]).encode()
     schema = "secrets array<struct<kind: string, start: int, end: int, novelty: double>>"
-    return with_fields(docs, per_text(text_of(text), schema, partial(_scan, dictionary, rule)))
+    return with_fields(docs, per_text(text_of(text), schema, partial(_scan, _dictionary(learned), rule)))
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", **options) -> DataFrame:
@@ -97,6 +97,12 @@ def redact_secrets(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     return marked.withColumn("row", F.col("row").withField(text, redacted)).select("row.*")
 
 
+def _dictionary(learned: Sequence[str]) -> bytes:
+    """All pairs of the common words in three styles, and then the learned names. The end is cheapest to refer to."""
+    words = [word for pair in combinations(COMMON_IDENTIFIERS, 2) for word in pair]
+    return " ".join(["_".join(words).upper(), "".join(map(str.title, words)), "_".join(words), *learned[::-1]]).encode()
+
+
 def _scan(dictionary: bytes, rule: NoveltyRule, texts: pa.Array) -> list:
     primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)
@@ -108,8 +114,10 @@ def _secrets(text: str, compressor: zstandard.ZstdCompressor, rule: NoveltyRule)
     def added_bytes(start: int, end: int) -> int:
         # A secret that is written twice must not explain itself.
         value, around = text[start:end], rule.context_chars
-        context = (text[end : end + around] + text[max(0, start - around) : start]).replace(value, "").encode()
-        return len(compressor.compress(context + value.encode())) - len(compressor.compress(context))
+        context = f"{text[end : end + around]} {text[max(0, start - around) : start]}".replace(value, "").encode()
+        stream = compressor.compressobj(size=len(context) + len(value))
+        _, block = (stream.compress(data) + stream.flush(_END_BLOCK) for data in (context, value.encode()))
+        return len(block) - _BLOCK_HEADER_BYTES
 
     found = [
         (kind, *match.span(), added_bytes(*match.span(1)) / len(match[1]))
