@@ -16,9 +16,11 @@ item_windows AS (
   SELECT item, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
   FROM items),
 doc_windows AS (
-  SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS first,
-         unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
-  FROM docs, (SELECT DISTINCT width FROM items)),
+  SELECT row_no, width, first, string_agg(word, ' ') OVER ahead AS run
+  FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs),
+       (SELECT DISTINCT width FROM items)
+  WINDOW ahead AS (PARTITION BY row_no, width ORDER BY first ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
+  QUALIFY count(*) OVER ahead = width),
 hits AS (
   SELECT row_no, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS found
   FROM (SELECT row_no, item, unnest(range(first, first + width)) AS place
@@ -31,12 +33,17 @@ FROM docs LEFT JOIN hits USING (row_no)
 """
 
 NEAR_DUPLICATE_GROUPS = rf"""
-WITH RECURSIVE docs AS MATERIALIZED (
+WITH RECURSIVE texts AS MATERIALIZED (
   SELECT row_number() OVER () AS row_no, doc_id,
-         list_distinct([array_to_string(words[i:i + 2], ' ')
-                        FOR i IN range(1, greatest(len(words) - 1, least(len(words), 1) + 1))]) AS shingles
-  FROM (SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), {_LOWER}), '[^\x20\x09-\x0D]+') AS words
-        FROM documents)),
+         regexp_extract_all(translate(text, {_LOWER}), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
+runs AS (
+  SELECT row_no, string_agg(word, ' ') OVER ahead AS run
+  FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM texts)
+  WINDOW ahead AS (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+  QUALIFY count(*) OVER ahead = 3 OR first = 1),
+docs AS MATERIALIZED (
+  SELECT row_no, doc_id, list_distinct(list(run)) AS shingles FROM texts LEFT JOIN runs USING (row_no) GROUP BY ALL),
 held AS (SELECT row_no, len(shingles) AS size, unnest(shingles) AS shingle FROM docs),
 links AS MATERIALIZED (
   SELECT a.row_no AS a, b.row_no AS b
@@ -58,8 +65,9 @@ WITH docs AS MATERIALIZED (
   FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)),
 repeated AS (
   SELECT row_no, first
-  FROM (SELECT row_no, unnest(range(1, len(words) - 3)) AS first,
-               unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS run FROM docs)
+  FROM (SELECT row_no, first, string_agg(word, ' ') OVER ahead AS run
+        FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs)
+        WINDOW ahead AS (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING))
   QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1),
 covered AS (
   SELECT row_no, count(DISTINCT place) AS n
