@@ -55,7 +55,7 @@ def neighbourhoods(sets: DataFrame, scheme: segments.Scheme, result: Scratch) ->
         )
         shared = scratch.store(lengths.where((F.col("n_whole") > 0) & (F.col("n_whole") + F.col("n_deleted") > 1)))
         roles = scratch.store(_allocate(scratch.store(entries.join(shared, "signature"))))
-        leader = -F.max_by(-F.col("set_id"), F.col("centrality"))
+        leader = F.max_by("set_id", "centrality")
         lists = roles.groupBy(*_LIST).agg(leader.alias("leader"), F.bool_or("probes").alias("probed"))
         led = roles.join(scratch.store(lists.where("probed").drop("probed")), _LIST)
         return result.store(led.groupBy("leader", "set_id").agg(F.bool_or("probes").alias("probes")))
