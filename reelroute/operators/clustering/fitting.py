@@ -79,26 +79,24 @@ def fit_until_converged(
     return runs
 
 
-def fit_without_empty_clusters(
-    points: Points, starts: Mapping[int, Centroids], tolerance: float, max_passes: int = 100
-) -> dict[int, Pass]:
+def fit_without_empty_clusters(points: Points, starts: Mapping[int, Centroids], tolerance: float) -> dict[int, Pass]:
     """Run every start set until moving its centroids would lower the cost by at most the share ``tolerance``.
 
     An empty cluster is moved onto the worst served point, so a set must not have more centroids than there are
     distinct points. Clusters are numbered by ascending coordinates. The fit is each returned pass's ``before``, for
-    which its sizes and costs are exact; its cost never exceeds that of the start.
+    which its sizes and costs are exact; its cost never exceeds that of the start. The number of passes has no limit:
+    each lowers the cost, and a run also ends when rounding keeps it from doing so.
     """
     fits: dict[int, Pass] = {}
     active = {config_id: _in_ascending_order(start.coordinates) for config_id, start in starts.items()}
-    n_passes = 0
+    costs = dict.fromkeys(starts, np.inf)
     with points.cached() as cached:
         while active:
-            n_passes += 1
             for config_id, made in run_pass(cached, active).items():
                 if not made.sizes.all():
                     active[config_id] = _with_empty_cluster_moved(cached, made)
-                elif n_passes < max_passes and made.sizes @ made.moved**2 > tolerance * made.cost:
-                    active[config_id] = _in_ascending_order(made.after.coordinates)
+                elif made.cost < costs[config_id] and made.sizes @ made.moved**2 > tolerance * made.cost:
+                    active[config_id], costs[config_id] = _in_ascending_order(made.after.coordinates), made.cost
                 else:
                     fits[config_id] = made
                     del active[config_id]

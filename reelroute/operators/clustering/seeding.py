@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle, islice
+from itertools import cycle, islice, pairwise
 
 import numpy as np
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelroute.functions.distances import Targets, as_matrix, weighted_sums
-from reelroute.operators.clustering.passes import Centroids, Points, assign_clusters, run_pass
+from reelroute.operators.clustering.passes import Centroids, Pass, Points, assign_clusters, run_pass
 from reelroute.operators.ranking import running_totals
 
 
@@ -48,46 +49,76 @@ def equal_run_means(points: Points, n_points: int, ks: Sequence[int]) -> dict[in
 class Coreset:
     """A small weighted stand-in for many points, on which any centroids cost about what they cost on all of them.
 
-    It is drawn as in Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets" (KDD 2018).
-    Trial fits on it take no Spark job, and leave only the last few passes to the full data.
+    Trial fits on it take no Spark job, and leave only the last few passes to the full data. All draws go by hashes of
+    the rows, so neither their order nor their partitioning matters.
     """
 
     vectors: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, points: Points, near: np.ndarray, size: int = 4000, seed: int = 42) -> Coreset | None:
-        """Draw about ``size`` points in two scans; None without points. ``near`` is any vector in their region."""
-        overall = run_pass(points, {0: Centroids.numbered([near])})[0]
-        n_points = int(overall.sizes[0])
-        if not n_points:
-            return None
-        # Half of the draws are uniform and half favour points far from the mean, so outliers are not missed.
-        spread = max(overall.cost - n_points * float(overall.moved[0]) ** 2, 1e-9 * overall.cost)
-        remoteness = F.col("squared_distance") / spread if spread else F.lit(0.0)
+    def summarising(cls, points: Points, n_rounds: int, per_round: int) -> Coreset:
+        """All of the distinct, weighted ``points``, merged into the means of at most ``n_rounds * per_round`` cells.
+
+        The cells' centres are chosen by k-means|| (Bahmani and others, VLDB 2012): each round scans all points and
+        favours those that the centres so far serve worst, so remote groups get their own however small they are.
+        """
+        centres, served = None, points.frame.withColumn("squared_distance", F.lit(1.0))
+        for round_no in range(n_rounds):
+            claim = F.col(points.weight) * F.col("squared_distance") / -F.log(_lot(points.features, round_no))
+            drawn = served.where(claim > 0).orderBy(claim.desc()).limit(per_round).toArrow()
+            if drawn.num_rows:
+                vectors = as_matrix(drawn, points.features)
+                centres = Centroids.numbered(np.vstack([centres.coordinates, vectors]) if centres else vectors)
+            if drawn.num_rows < per_round:
+                break
+            served = assign_clusters(points, {0: centres})
+        cells = run_pass(points, {0: centres})[0]
+        return cls(cells.after.coordinates, cells.sizes)
+
+    @classmethod
+    def sampling(cls, points: Points, made: Pass, size: int, seed: int = 0) -> Coreset:
+        """About ``size`` of the points that the pass ``made`` measured, drawn in one scan.
+
+        Every cluster gets the same number of draws. Half of them are uniform and half go by the points' shares of
+        its cost (Bachem, Lucic and Krause, "Practical Coreset Constructions for Machine Learning", 2017).
+        """
+
+        def per_cluster(amounts: np.ndarray) -> Column:
+            shares = np.divide(1.0, amounts, out=np.zeros(len(amounts)), where=amounts > 0)
+            ids = F.lit(list(made.before.ids)).cast("array<bigint>")
+            return F.map_from_arrays(ids, F.lit(shares.tolist()))[F.col("cluster_id")]
+
         weight = F.col(points.weight) if points.weight else F.lit(1)
-        chance = F.least(F.lit(1.0), weight * (remoteness + 1 / n_points) * (size / 2))
+        importance = F.col("squared_distance") * per_cluster(made.costs) + per_cluster(made.sizes)
+        chance = F.least(F.lit(1.0), weight * importance * (size / 2 / np.count_nonzero(made.sizes)))
         drawn = (
-            assign_clusters(points.narrowed(), {0: overall.after})
-            .where(F.rand(seed) < chance)
-            .select(*points.features, (weight / chance).alias("_stands_for"))
+            assign_clusters(points, {0: made.before})
+            .where(_lot(points.frame.columns, seed) < chance)
+            .groupBy(*points.features)
+            .agg(F.sum(weight / chance).alias("_stands_for"))
             .toArrow()
         )
-        return cls(as_matrix(drawn, points.features), drawn.column("_stands_for").to_numpy())
-
-    def improve(self, start: Centroids, max_passes: int = 100) -> tuple[Centroids, float]:
-        """The centroids that passes over the coreset lead to from ``start``, and their estimated cost."""
-        coordinates, cost = start.coordinates.copy(), np.inf
-        for _ in range(max_passes):
-            distances = Targets(coordinates).estimate(self.vectors)[0]
-            places = distances.argmin(axis=1)
-            previous, cost = cost, float(self.weights @ distances[np.arange(len(places)), places])
-            if cost >= previous * (1 - 1e-6):
-                break
+        if not drawn.num_rows:
+            return cls(made.after.coordinates, made.sizes)
+        vectors = as_matrix(drawn, points.features)
+        order = np.lexsort(vectors.T)
+        return cls(vectors[order], drawn.column("_stands_for").to_numpy()[order])
+
+    def passes(self, start: Centroids) -> Iterator[tuple[Centroids, float]]:
+        """``start`` and the centroids after each pass over the coreset, with their estimated costs, without end."""
+        coordinates = start.coordinates
+        while True:
+            places, squared = (values[:, 0] for values in Targets(coordinates).nearest(self.vectors))
+            yield Centroids(start.ids, coordinates), float(self.weights @ squared)
             sizes = np.bincount(places, self.weights, len(coordinates))[:, None]
             sums = weighted_sums(places, len(coordinates), self.weights, self.vectors)
-            np.divide(sums, sizes, out=coordinates, where=sizes > 0)
-        return Centroids(start.ids, coordinates), cost
+            coordinates = np.divide(sums, sizes, out=coordinates.copy(), where=sizes > 0)
+
+    def improve(self, start: Centroids) -> tuple[Centroids, float]:
+        """The centroids at which passes over the coreset settle, and their estimated cost."""
+        steps = pairwise(self.passes(start))
+        return next(later for (_, cost), later in steps if not later[1] < cost * (1 - 1e-6))
 
     def best_start(self, k: int, attempts: int, extending: Centroids | None = None, seed: int = 42) -> Centroids:
         """The cheapest of several fits from k-means++ draws (Arthur and Vassilvitskii, SODA 2007).
@@ -106,3 +137,8 @@ class Coreset:
             odds = self.weights * gaps if gaps.any() else self.weights
             chosen.append(random.choice(self.vectors, p=odds / odds.sum()))
         return Centroids.numbered(chosen)
+
+
+def _lot(columns: Sequence[str], seed: int) -> Column:
+    """A number strictly between 0 and 1 that is uniform over the rows and fixed for each."""
+    return (F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(2**50)) + 0.5) / 2**50

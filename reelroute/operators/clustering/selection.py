@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -27,20 +28,40 @@ def compare_starts(points: Points, starts: Mapping[int, Centroids], n_passes: in
     return small_frame(points.frame.sparkSession, rows, schema)
 
 
-def fit_quickly(points: Points, start: Centroids) -> Pass:
-    """Fit from ``start`` in three scans, however many passes it takes: two draw a coreset and one measures the fit.
+def fit_quickly(
+    points: Points, start: Centroids, n_passes: int = 5, sample_size: int = 10_000, tolerance: float = 0.005
+) -> Pass:
+    """Centroids about as good as those after ``n_passes`` passes from ``start``, or better, usually in three scans.
 
-    The fit is the returned pass's ``before``, for which its sizes and costs are exact.
+    After one real pass, about ``sample_size`` points predict the others, and a single scan makes a real pass from
+    every predicted step at once. A step holds if using it in place of the real means adds at most the share
+    ``tolerance`` to the final cost. At the first one that does not, the real means take over and a new sample is
+    drawn, so a sample that misses something costs time and not accuracy. Give the rows an id, or equal points are
+    drawn together. The fit is the returned pass's ``before``, for which its sizes and costs are exact.
     """
-    coreset = Coreset.of(points, near=start.coordinates.mean(axis=0)) if start.ids else None
-    return run_pass(points, {0: coreset.improve(start)[0] if coreset else start})[0]
-
-
-def fit_each_k(rows: DataFrame, features: Sequence[str], ks: Sequence[int]) -> dict[int, Pass]:
+    made = run_pass(points, {0: start})[0]
+    n_left = n_passes - 1
+    while made.cost > 0:
+        coreset = Coreset.sampling(points, made, sample_size, seed=n_left)
+        predicted = [centroids for centroids, _ in islice(coreset.passes(made.after), n_left + 1)]
+        *checks, settled = run_pass(points, dict(enumerate([*predicted, coreset.improve(predicted[-1])[0]]))).values()
+        for made, guess in zip(checks, predicted[1:]):
+            n_left -= 1
+            excess = made.sizes @ np.square(made.after.coordinates - guess.coordinates).sum(axis=1)
+            if excess > tolerance * checks[-1].cost:
+                break
+        else:
+            return min(checks[-1], settled, key=lambda fit: fit.cost)
+    return made
+
+
+def fit_each_k(
+    rows: DataFrame, features: Sequence[str], ks: Sequence[int], seeding_rounds: int = 4, seeds_per_round: int = 250
+) -> dict[int, Pass]:
     """Fit ``k`` non-empty clusters for each ``k`` that does not exceed the number of distinct points.
 
-    Each fit begins at the cheaper of two starts, a k-means++ fit on a coreset and the means of equal runs of the
-    sorted points, so it is never worse than that plain split.
+    Each fit begins at the cheaper of two starts, one from k-means|| and one from the means of equal runs of the
+    sorted points, so it is never worse than that plain split. Passes over all points follow until it has converged.
     """
     points, n_distinct, n_points = _distinct_points(rows, features)
     ks = sorted({k for k in ks if k <= n_distinct})
@@ -48,7 +69,7 @@ def fit_each_k(rows: DataFrame, features: Sequence[str], ks: Sequence[int]) -> d
         return {}
     plain = equal_run_means(points, n_points, ks)
     with points.cached() as cached:
-        coreset = Coreset.of(cached, near=plain[ks[0]].coordinates.mean(axis=0))
+        coreset = Coreset.summarising(cached, seeding_rounds, seeds_per_round)
         trials, fitted = list(plain.values()), None
         for k in ks:
             fitted = coreset.best_start(k, attempts=8, extending=fitted)
@@ -58,11 +79,11 @@ def fit_each_k(rows: DataFrame, features: Sequence[str], ks: Sequence[int]) -> d
         return fit_without_empty_clusters(cached, starts, tolerance=1e-4)
 
 
-def segment_users(profiles: DataFrame, k: int = 5) -> DataFrame:
+def segment_users(profiles: DataFrame, k: int = 5, seeding_rounds: int = 4, seeds_per_round: int = 250) -> DataFrame:
     """Add a ``segment`` from 0 to ``k - 1`` to user profiles, by clustering log activity and mean rating.
 
     Both features are standardised so that they weigh the same. Most users share their profile with many others, so
-    the fit runs on the distinct profiles, weighted.
+    the fit runs on the distinct profiles, weighted: from a k-means|| start until it has converged.
     """
     features = {"_activity": F.log("n_ratings"), "_generosity": F.col("avg_rating")}
     profiles = checkpoint(profiles)
@@ -71,7 +92,8 @@ def segment_users(profiles: DataFrame, k: int = 5) -> DataFrame:
     fitted = {}
     if n_distinct:
         with points.cached() as cached:
-            start = Coreset.of(cached, near=np.zeros(len(features))).best_start(min(k, n_distinct), attempts=24)
+            coreset = Coreset.summarising(cached, seeding_rounds, seeds_per_round)
+            start = coreset.best_start(min(k, n_distinct), attempts=24)
             fitted[0] = fit_without_empty_clusters(cached, {0: start}, tolerance=1e-9)[0].before
     assigned = assign_clusters(Points(standardised, list(features)), fitted)
     return assigned.select(*profiles.columns, F.col("cluster_id").cast("int").alias("segment"))

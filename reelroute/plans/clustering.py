@@ -106,9 +106,8 @@ def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centroids fitted in three scans, with their exact sizes and costs."""
-    with _training_points(spark, data_dir).cached() as points:
-        fit = selection.fit_quickly(points, read_first_start(spark, data_dir))
+    """Centroids predicted from a sample and checked on all points, with their exact sizes and costs."""
+    fit = selection.fit_quickly(_training_points(spark, data_dir), read_first_start(spark, data_dir), N_PASSES)
     schema = "cluster_id bigint, x double, y double, n_points bigint, cost double"
     return small_frame(spark, fit.before.rows(fit.sizes, fit.costs), schema)
 

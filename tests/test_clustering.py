@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelroute.operators.clustering import fitting, selection
-from reelroute.operators.clustering.passes import Centroids, Points, assign_clusters, run_pass
+from reelroute.operators.clustering.passes import Centroids, Pass, Points, assign_clusters, run_pass
 from reelroute.operators.clustering.seeding import Coreset, equal_run_means
-from tests.support import assert_rows, rows_of
+from reelroute.plans.clustering import read_first_start
+from tests.support import assert_rows, rows_of, run_sql
 
 _POINTS = [(1996.0, 1.0), (1998.0, 3.0), (2000.0, 2.0), (2004.0, 4.0), (2006.0, 4.0)]
 _STARTS = {
@@ -90,13 +95,70 @@ def test_equal_runs_split_a_weighted_point_between_runs(frame, as_if_huge):
     assert runs[3].coordinates.ravel() == pytest.approx([1, 7 / 3, 25 / 3])
 
 
-def test_a_coreset_is_small_keeps_outliers_and_stands_for_all_points(spark):
+def test_a_sample_is_small_keeps_outliers_and_stands_for_all_points(spark):
     x = F.when(F.col("id") == 0, 1e5).otherwise(F.randn(1))
-    coreset = Coreset.of(Points(spark.range(50_000).select(x.alias("x")), ["x"]), near=np.zeros(1), size=2000)
+    line = Points(spark.range(50_000).select(x.alias("x")), ["x"])
+    coreset = Coreset.sampling(line, run_pass(line, {0: Centroids.numbered([[0]])})[0], size=2000)
     assert len(coreset.vectors) < 2200 and coreset.vectors.max() == 1e5
     assert coreset.weights.sum() == pytest.approx(50_000, rel=0.1)
 
 
+def test_a_summary_counts_every_point_and_keeps_remote_groups_apart(spark):
+    x = F.when(F.col("id") == 0, 1e9).when(F.col("id") == 1, -1e4).otherwise(F.col("id") / 20_000)
+    line = Points(spark.range(20_000).select(x.alias("x"), F.lit(2).alias("copies")), ["x"], "copies")
+    coreset = Coreset.summarising(line, n_rounds=3, per_round=10)
+    assert len(coreset.vectors) == 30 and coreset.weights.sum() == 40_000
+    assert (coreset.vectors.min(), coreset.vectors.max()) == (-1e4, 1e9)
+
+
+def _cost_after_passes(data: np.ndarray, centres: np.ndarray, n_passes: int) -> float:
+    for _ in range(n_passes):
+        nearest = np.square(data[:, None] - centres).sum(axis=2).argmin(axis=1)
+        centres = np.array([data[nearest == n].mean(axis=0) if n in nearest else old for n, old in enumerate(centres)])
+    return np.square(data[:, None] - centres).sum(axis=2).min(axis=1).sum()
+
+
+def _with_stray_years(data_dir: str) -> pd.DataFrame:
+    sql = "SELECT rating_year, avg_rating FROM train_points WHERE rating_year NOT NULL AND isfinite(avg_rating)"
+    rows = [*rows_of(run_sql(sql, data_dir)), (20050101, 3.0), *[(5, 3.0)] * 10]
+    return pd.DataFrame(rows, columns=["x", "y"], dtype=float).reset_index()
+
+
+@pytest.mark.parametrize("n_files", [1, 5])
+def test_a_quick_fit_copes_with_stray_years_in_any_row_order(spark, larger_dir, tmp_path, n_files):
+    rows, start = _with_stray_years(larger_dir), read_first_start(spark, larger_dir)
+
+    def cost(seed: int) -> float:
+        (folder := tmp_path / str(seed)).mkdir()
+        for number, part in enumerate(np.array_split(np.random.default_rng(seed).permutation(len(rows)), n_files)):
+            rows.iloc[part].to_parquet(folder / f"{number}.parquet", index=False)
+        shuffled = spark.read.schema("index bigint, x double, y double").parquet(str(folder))
+        return selection.fit_quickly(Points(shuffled, ["x", "y"]), start).cost
+
+    with ThreadPoolExecutor(5) as threads:
+        costs = list(threads.map(cost, range(10)))
+    assert max(costs) <= 1.1 * _cost_after_passes(rows[["x", "y"]].to_numpy(), start.coordinates, 5)
+    assert min(costs) == pytest.approx(max(costs))
+
+
+def test_passes_over_all_points_correct_a_sample_that_is_far_too_small(spark, sample_dir):
+    rows, start = _with_stray_years(sample_dir), read_first_start(spark, sample_dir)
+    fit = selection.fit_quickly(Points(spark.createDataFrame(pa.table(rows)), ["x", "y"]), start, sample_size=3)
+    assert fit.cost <= 1.1 * _cost_after_passes(rows[["x", "y"]].to_numpy(), start.coordinates, 5)
+
+
+def test_a_slow_fit_goes_on_until_it_has_converged(frame, monkeypatch):
+    def creep(points, sets):
+        (before,) = sets.values()
+        gap = 150 - before.coordinates.item()
+        after = Centroids(before.ids, before.coordinates + min(gap, 1))
+        return {0: Pass(before, after, np.ones(1), np.array([1 + gap]))}
+
+    monkeypatch.setattr(fitting, "run_pass", creep)
+    line = Points(frame([(150.0,)], "x double"), ["x"])
+    assert fitting.fit_without_empty_clusters(line, {0: Centroids.numbered([[0]])}, 1e-6)[0].before.coordinates == 150
+
+
 def test_users_with_one_constant_feature_and_few_profiles_are_still_segmented(frame):
     profiles = [(user, 7, float(1 + user // 10)) for user in range(30)]
     segmented = rows_of(selection.segment_users(frame(profiles, "user_id bigint, n_ratings bigint, avg_rating double")))
