@@ -8,6 +8,7 @@ time, however busy the hub is.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +42,16 @@ def delay_summary(tallies: DataFrame, *keys: str) -> DataFrame:
     return _departures_with_earlier_arrivals(tallies).groupBy(*keys).agg(*_itinerary_summary())
 
 
+def pool_summaries(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Combine rows of :func:`delay_summary` that have the same ``keys``."""
+    n_with_delay = F.sum("n_with_delay")
+    return summaries.groupBy(*keys).agg(
+        F.sum("n_itineraries").alias("n_itineraries"),
+        n_with_delay.alias("n_with_delay"),
+        F.try_divide(F.sum(F.col("avg_delay") * F.col("n_with_delay")), n_with_delay).alias("avg_delay"),
+    )
+
+
 def delay_by_hub_and_month(tallies: DataFrame) -> DataFrame:
     """The delay summary per hub and month, per hub (null month) and overall (both null)."""
     matched = _departures_with_earlier_arrivals(tallies).withColumn("month_start", F.trunc("flight_date", "month"))
@@ -69,30 +80,49 @@ def network_delays(flights: DataFrame, period: Period = Period()) -> DataFrame:
     return matched.where(F.col("origin") != F.col("dest")).groupBy("origin", "dest").agg(*_itinerary_summary())
 
 
-def delay_histogram(legs: DataFrame) -> DataFrame:
-    """The exact number ``n`` of itineraries per ``hub`` and known ``total_delay``.
+def drawn_delays(legs: DataFrame, n_draws: int) -> DataFrame:
+    """``(hub, total_delay, n_with_delay)`` for an even draw from each hub's itineraries that have a delay.
 
-    The cost is the number of legs times the number of different delay values, which is small for whole minutes.
+    A hub gives all of them if it has fewer than twice ``n_draws``, and else between one and two times that many.
+    ``n_with_delay`` counts them all. No others are listed: arrivals are numbered through the day, so a departure's
+    itineraries are the numbers below its own, and one is picked by hash from every run of ``stride`` numbers.
     """
-    known = legs.where(F.col("arr_delay").isNotNull())
-    arrivals = known.where(is_first_leg()).withColumn("first_delay", F.col("arr_delay"))
-    departures = known.where(~is_first_leg()).withColumn("second_delay", F.col("arr_delay"))
+    known = legs.where(F.col("arr_delay").isNotNull()).withColumn("arrives", is_first_leg())
+    order, n_arrived, stride = ["connect_time", "arrives", "arr_delay"], F.col("n_arrived"), F.col("stride")
+    amounts = {"n_arrived": F.col("arrives").cast("int"), "leg_no": F.lit(1)}
+    numbered = checkpoint(running_totals(known.select(*HUB_DAY, *order), HUB_DAY, order, amounts))
+    arrivals = numbered.where("arrives").select(
+        *HUB_DAY, (n_arrived - 1).alias("arrival_no"), F.col("arr_delay").alias("first_delay")
+    )
+    departures = numbered.where(~F.col("arrives") & (n_arrived > 0))
+    per_hub = departures.groupBy("hub").agg(F.sum(n_arrived).alias("n_with_delay"), F.count("*").alias("n_legs"))
     return (
-        _match_by_class(arrivals, "first_delay", departures, "second_delay")
-        .groupBy("hub", (F.col("first_delay") + F.col("second_delay")).alias("total_delay"))
-        .agg(F.sum(F.col("in_legs") * F.col("out_legs")).alias("n"))
+        join_lookup(departures, per_hub, ["hub"], fact_count="n_legs")
+        .withColumn("stride", F.greatest(F.floor(F.col("n_with_delay") / n_draws), F.lit(1)))
+        .withColumn("run", F.explode(F.sequence(F.lit(0), n_arrived - 1, stride)))
+        .withColumn("arrival_no", F.col("run") + F.pmod(F.xxhash64(*HUB_DAY, "leg_no", "run"), stride))
+        .where(F.col("arrival_no") < n_arrived)
+        .join(arrivals, [*HUB_DAY, "arrival_no"])
+        .select("hub", (F.col("first_delay") + F.col("arr_delay")).alias("total_delay"), "n_with_delay")
     )
 
 
-def delay_quantiles(legs: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per hub and percentage, the lowest total delay that at least this share of the itineraries stays within."""
-    histogram = checkpoint(delay_histogram(legs))
-    cumulative = running_totals(histogram, ["hub"], ["total_delay"], {"n_within": F.col("n")})
-    per_hub = histogram.groupBy("hub").agg(F.sum("n").alias("n_with_delay"), F.count("*").alias("n_values"))
+def delay_quantiles(
+    legs: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.005, risk: float = 1e-7
+) -> DataFrame:
+    """Per hub and percentage, a total delay that occurs and that this share of the itineraries stays within.
+
+    The share is off by more than ``rank_error`` with a chance of at most ``risk``, by the Dvoretzky-Kiefer-Wolfowitz
+    inequality. At the defaults, a hub with up to 670,000 itineraries is exact. The work is linear in the legs.
+    """
+    drawn = drawn_delays(legs, n_draws=math.ceil(math.log(2 / risk) / (2 * rank_error**2)))
+    hub = Window.partitionBy("hub")
     return (
-        join_lookup(cumulative, per_hub, ["hub"], fact_count="n_values")
+        drawn.groupBy("hub", "n_with_delay", "total_delay")
+        .count()
+        .withColumns({"n_within": F.sum("count").over(hub.orderBy("total_delay")), "n_drawn": F.sum("count").over(hub)})
         .withColumn("pct", F.explode(F.lit(list(percents))))
-        .where(F.col("n_within") * 100.0 >= F.col("n_with_delay") * F.col("pct").cast("double"))
+        .where(F.col("n_within") * 100 >= F.col("n_drawn") * F.col("pct"))
         .groupBy("hub", "pct", "n_with_delay")
         .agg(F.min("total_delay").alias("estimate"))
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelroute.operators.flight_delays import clock_tallies, delay_summary, merge_clock_tallies
-from reelroute.operators.flight_legs import Trip, trip_legs
+from reelroute.operators.flight_delays import clock_tallies, delay_summary, merge_clock_tallies, pool_summaries
+from reelroute.operators.flight_legs import HUB_DAY, Trip, trip_legs
 from reelroute.stores.commits import CommitTable
 from reelroute.streaming.table_stream import COMPACT_BEYOND, TableStream, UpsertTable, batch_name
 
@@ -15,20 +15,24 @@ def daily_delay(stream: DataFrame, path: str, trip: Trip = Trip()) -> TableStrea
     """Keep each day's number of itineraries and their mean delay, whichever leg arrives first and however late.
 
     A join of two streams would hold every leg forever and emit every pair. Instead, legs are added to a side table
-    of tallies per clock time, and the days that a batch spans are summarised again from there.
+    of tallies per clock time, and a second one keeps a summary per hub and day. A batch renews only the summaries of
+    its own hubs and days, and then the totals of those days.
     """
     legs = trip_legs(stream, trip)
     tallies = CommitTable(
         stream.sparkSession, f"{path}/tallies", clock_tallies(legs).schema, merge_clock_tallies, sort_by=["flight_date"]
     )
+    hub_days = UpsertTable(delay_summary(clock_tallies(legs), *HUB_DAY), f"{path}/hub-days", HUB_DAY)
     daily = UpsertTable(delay_summary(clock_tallies(legs), "flight_date"), path, ["flight_date"])
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         tallies.commit(batch_name(batch_id), clock_tallies(batch))
-        day = F.col("flight_date")
-        first_day, last_day = tallies.rows_of(batch_name(batch_id)).agg(F.min(day), F.max(day)).first()
-        touched = merge_clock_tallies(tallies.stored_rows().where(day.between(first_day, last_day)))
-        daily.upsert(delay_summary(touched, "flight_date"), batch_id)
+        touched = tallies.rows_of(batch_name(batch_id)).select(*HUB_DAY)
+        # The trip's period bounds the days, and as a filter they let the scans skip the pages of all others.
+        on_its_days = F.col("flight_date").isin(touched.agg(F.collect_set("flight_date")).first()[0])
+        affected = tallies.stored_rows().where(on_its_days).join(touched, list(HUB_DAY), "left_semi")
+        hub_days.upsert(delay_summary(merge_clock_tallies(affected), *HUB_DAY), batch_id)
+        daily.upsert(pool_summaries(hub_days.current_rows().where(on_its_days), "flight_date"), batch_id)
         tallies.compact(COMPACT_BEYOND)
 
     return TableStream(legs, daily, commit_batch, keys=["flight_date"])

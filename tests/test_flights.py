@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,3 +95,24 @@ def test_a_hub_with_billions_of_itineraries_is_summarised_without_listing_them(s
     best = itineraries.best_connections(crowded, k=2).select("first_id", "second_id")
     assert_rows(best, [(0, 100_001), (0, 100_002)])
     assert itineraries.next_connections(crowded).where("second_id = first_id % 1000 + 100001").count() == 99_900
+
+
+def test_quantiles_of_billions_of_different_delays_keep_their_rank_with_bounded_work(spark):
+    # Delays rise through the day, so an itinerary's two delays are not independent.
+    delay = F.col("dep_time") + F.xxhash64("flight_id") / 2.0**60
+    crowded = _crowded_day(spark, 50_000, F.pmod("id", F.lit(20)).cast("int")).withColumn("arr_delay", delay)
+    legs = trip_legs(crowded)
+    table = crowded.select("dep_time", "arr_delay", (F.col("origin") == "ORD").alias("is_first")).toArrow()
+    times, delays, is_first = (column.to_numpy() for column in table.columns)
+    assert len(set(delays)) == 100_000
+
+    def n_within(limit: float) -> int:
+        sides = ((np.sort(delays[is_first & (times < at)]), delays[~is_first & (times == at)]) for at in range(20))
+        return sum(np.searchsorted(first, limit - second, "right").sum() for first, second in sides)
+
+    quantiles = flight_delays.delay_quantiles(legs).collect()
+    assert [row.n_with_delay for row in quantiles] == [n_within(np.inf)] * 3
+    for _, pct, n, estimate in quantiles:
+        assert n_within(estimate) / n == pytest.approx(pct / 100, abs=0.005)
+    for share in (legs, legs.where("flight_id % 40 < 20")):
+        assert flight_delays.drawn_delays(share, 20_000).count() == pytest.approx(20_000, rel=0.05)
