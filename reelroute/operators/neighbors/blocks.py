@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,24 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelroute.functions.distances import Targets, as_matrix
+from reelroute.operators import skew
 from reelroute.operators.ranking import top_k_per_group
+from reelroute.session import shuffle_partitions
+from reelroute.workspace import small_frame
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PAIRS_PER_TASK = 20_000_000
+# A larger block of training rows is searched in slices of this many, with a running list of the nearest.
+_SLICE_ROWS = 8192
+
+
+@dataclass
+class SearchWork:
+    """What partitioned searches have cost: the distances taken, and the rows of either side that were shuffled."""
+
+    n_pairs: int = 0
+    n_shuffled: int = 0
 
 
 def tasks_for_pairs(n_pairs: int) -> int:
@@ -53,8 +67,13 @@ class BlockSearch:
         if not queries.num_rows or not train.num_rows:
             return self._arrow_schema.empty_table()
         train = train.sort_by(self._order, null_placement="at_start")
-        targets = Targets(as_matrix(train, self.features))
-        positions, squared = targets.nearest(as_matrix(queries, self.features), self.k)
+        points = as_matrix(queries, self.features)
+        positions, squared = np.empty((len(points), 0), np.int64), np.empty((len(points), 0))
+        for first in range(0, train.num_rows, _SLICE_ROWS):
+            found = Targets(as_matrix(train.slice(first, _SLICE_ROWS), self.features)).nearest(points, self.k)
+            positions, squared = np.hstack([positions, first + found[0]]), np.hstack([squared, found[1]])
+            nearest = np.argsort(np.sqrt(squared), axis=1, kind="stable")[:, : self.k]
+            positions, squared = np.take_along_axis(positions, nearest, 1), np.take_along_axis(squared, nearest, 1)
 
         list_type = self._arrow_schema.field("neighbors").type
         payload = [column.combine_chunks() for column in train.select(self._payload).take(positions.ravel()).columns]
@@ -64,6 +83,30 @@ class BlockSearch:
         return pa.Table.from_arrays([*queries.select(self.keys).columns, lists], schema=self._arrow_schema)
 
 
+def compare_tiles(
+    queries: DataFrame, train: DataFrame, shapes: Mapping[int, tuple], search: BlockSearch, work: SearchWork
+) -> DataFrame:
+    """Search the training rows of each query's ``_cell``, with one partial list per query and block of those.
+
+    ``shapes`` gives each cell's number of queries and of training rows, and the number of blocks to cut either into.
+    """
+    spark, tile_keys = queries.sparkSession, ["_cell", "_left_part", "_right_part"]
+    n_pairs = sum(n_queries * n_train for n_queries, n_train, _, _ in shapes.values())
+    work.n_pairs += n_pairs
+    work.n_shuffled += sum(n_queries * right + n_train * left for n_queries, n_train, left, right in shapes.values())
+    ways = [(cell, *shape[2:]) for cell, shape in shapes.items()]
+    layout = small_frame(spark, ways, "_cell int, left_ways int, right_ways int")
+    # Renaming gives the columns identities of their own, as both sides may stem from one table.
+    visited = train.toDF(*train.columns).join(F.broadcast(layout), "_cell", "left_semi")
+    # Tiles are few and costly. Spare partitions make it less likely that several are hashed to one task.
+    n_tasks = min(1 + tasks_for_pairs(n_pairs), 4 * shuffle_partitions(spark))
+    query_tiles, train_tiles = (
+        side.repartition(n_tasks, *tile_keys).groupBy(*tile_keys)
+        for side in skew.tile(queries, visited, layout, "_cell")
+    )
+    return query_tiles.cogroup(train_tiles).applyInArrow(lambda q, t: search.compare(q, t), search.schema)
+
+
 def merge_lists(partial: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Reduce the ``neighbors`` lists that different blocks gave for a query to one list of the ``k`` nearest."""
     candidates = partial.select(*keys, F.explode("neighbors").alias("neighbor"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelroute.functions.distances import SLACK, Targets, as_matrix, chunks
-from reelroute.operators import skew
-from reelroute.operators.neighbors.blocks import BlockSearch, tasks_for_pairs
-from reelroute.session import search_block_rows, shuffle_partitions
-from reelroute.workspace import Measured, checkpoint, small_frame
+from reelroute.operators.clustering.fitting import fit_passes
+from reelroute.operators.clustering.passes import Centroids, Points
+from reelroute.operators.neighbors.blocks import BlockSearch, SearchWork, compare_tiles
+from reelroute.session import search_block_rows
+from reelroute.workspace import Measured, checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Pivots are broadcast, so their number and size are bounded. Beyond that, cells grow and are cut into more tiles.
-_MOST_PIVOTS = 2**15
-_MOST_PIVOT_BYTES = 2**25
-_FEWEST_PIVOTS = 16
+
+@dataclass(frozen=True)
+class SearchLayout:
+    """How a search between two large sets is divided. No value here changes the result of an exact search.
+
+    There are ``fewest_cells`` to ``most_cells`` cells. Their pivots are broadcast and take at most ``pivot_bytes``;
+    beyond that, cells grow and are cut into more tiles. For an approximate search they are trained by
+    ``training_passes`` of k-means. ``trial_queries`` are searched exactly to see what the cells are worth. An exact
+    search that would compare more than ``most_pair_share`` of all pairs uses a grid of ``grid_block_bytes`` instead.
+    """
+
+    fewest_cells: int = 16
+    most_cells: int = 2**15
+    pivot_bytes: int = 2**25
+    training_passes: int = 3
+    trial_queries: int = 256
+    most_pair_share: float = 0.3
+    grid_block_bytes: int = 2**27
 
 
 class Pivots:
@@ -46,7 +62,7 @@ class Pivots:
 
     def nearest_cells(self, points: np.ndarray, n_cells: int, n_rows: int) -> np.ndarray:
         """A mask of each point's ``n_cells`` nearest cells, and of further ones until they hold ``n_rows`` rows."""
-        # Every cell holds at least its own pivot, so no more cells than rows are ever needed.
+        # Every cell holds at least one row, so no more cells than rows are ever needed.
         order = self.by_distance(points, max(n_cells, n_rows))
         rows_before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
         mask = np.zeros((len(points), len(self.sizes)), bool)
@@ -73,11 +89,10 @@ Router = Callable[[Pivots, pa.RecordBatch, np.ndarray], np.ndarray]
 
 
 class Cells:
-    """Training rows, of which there must be some, stored with the number of their cell in ``_cell``."""
+    """Training rows, of which there must be some, with the number of the nearest pivot in ``vectors`` in ``_cell``."""
 
-    def __init__(self, train: Measured, features: Sequence[str]):
+    def __init__(self, train: Measured, features: Sequence[str], vectors: np.ndarray):
         self._spark, self._features = train.frame.sparkSession, list(features)
-        vectors = _sample_pivots(train, self._features)
         located = checkpoint(_with_cell(train.frame, self._features, vectors))
         sizes, radii = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
         for cell, size, radius in located.groupBy("_cell").agg(F.count("*"), F.max("_radius")).collect():
@@ -102,24 +117,14 @@ class Cells:
         schema = T.StructType([*queries.schema, T.StructField("_cells", T.ArrayType(T.IntegerType()))])
         return checkpoint(queries.mapInArrow(add_cells, schema))
 
-    def visit(self, routed: DataFrame, search: BlockSearch) -> DataFrame:
+    def visit(self, routed: DataFrame, search: BlockSearch, work: SearchWork) -> DataFrame:
         """Search each routed query's cells. The result has one partial list per query and block of training rows."""
         visits = routed.select(*dict.fromkeys(search.keys + search.features), F.explode("_cells").alias("_cell"))
-        block_rows, shapes, n_pairs = search_block_rows(self._spark), [], 0
+        block_rows, shapes = search_block_rows(self._spark), {}
         for cell, n_visits in visits.groupBy("_cell").count().collect():
             n_members = int(self.pivots.sizes[cell])
-            shapes.append((cell, math.ceil(n_visits / block_rows), math.ceil(n_members / block_rows)))
-            n_pairs += n_visits * n_members
-        layout = small_frame(self._spark, shapes, "_cell int, left_ways int, right_ways int")
-        visited = self.members.join(F.broadcast(layout), "_cell", "left_semi")
-        tile_keys = ["_cell", "_left_part", "_right_part"]
-        # Tiles are few and costly. Spare partitions make it less likely that several are hashed to one task.
-        n_tasks = min(1 + tasks_for_pairs(n_pairs), 4 * shuffle_partitions(self._spark))
-        query_tiles, train_tiles = (
-            side.repartition(n_tasks, *tile_keys).groupBy(*tile_keys)
-            for side in skew.tile(visits, visited, layout, "_cell")
-        )
-        return query_tiles.cogroup(train_tiles).applyInArrow(lambda q, t: search.compare(q, t), search.schema)
+            shapes[cell] = n_visits, n_members, math.ceil(n_visits / block_rows), math.ceil(n_members / block_rows)
+        return compare_tiles(visits, self.members, shapes, search, work)
 
 
 def nearest_cells(n_cells: int, n_rows: int) -> Router:
@@ -135,15 +140,20 @@ def unvisited_cells_in_reach(pivots: Pivots, rows: pa.RecordBatch, vectors: np.n
     return mask
 
 
-def _sample_pivots(train: Measured, features: list[str]) -> np.ndarray:
-    # Sending a query to a cell costs as much as thousands of distances, so smaller cells would not pay. Nor would
-    # more pivots than rows per cell, since every query is compared with all of them.
-    cell_rows = max(search_block_rows(train.frame.sparkSession) / 4, math.sqrt(train.n_rows))
-    affordable = min(_MOST_PIVOTS, _MOST_PIVOT_BYTES * train.n_rows // train.n_bytes)
-    n_pivots = max(_FEWEST_PIVOTS, min(affordable, math.ceil(train.n_rows / cell_rows)))
+def sampled_pivots(train: Measured, features: list[str], cell_rows: float, layout: SearchLayout) -> np.ndarray:
+    """Training vectors drawn as the pivots of cells of about ``cell_rows`` rows, within the layout's bounds."""
+    affordable = min(layout.most_cells, layout.pivot_bytes * train.n_rows // train.n_bytes)
+    n_pivots = max(layout.fewest_cells, min(affordable, math.ceil(train.n_rows / cell_rows)))
     return np.unique(as_matrix(sample_rows(train, n_pivots), features), axis=0)
 
 
+def trained_pivots(train: Measured, features: list[str], layout: SearchLayout) -> np.ndarray:
+    """About as many pivots as rows per cell, moved by k-means over all rows, which makes cells tight and even."""
+    start = Centroids.numbered(sampled_pivots(train, features, math.sqrt(train.n_rows), layout))
+    last = fit_passes(Points(train.frame, features), {0: start}, layout.training_passes + 1)[0][-1]
+    return last.before.coordinates[last.sizes > 0]
+
+
 def sample_rows(rows: Measured, n: int) -> pa.Table:
     """Fetch the ``n`` rows with the lowest hashes. A generous cut comes first, so that few rows need sorting."""
     lot = F.pmod(F.xxhash64(*rows.frame.columns), F.lit(rows.n_rows))

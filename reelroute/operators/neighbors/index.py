@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterator, Sequence
 from functools import cached_property
 
@@ -15,15 +16,11 @@ from pyspark.sql import types as T
 from reelroute.functions.distances import as_matrix
 from reelroute.operators.joins import join_lookup
 from reelroute.operators.neighbors import cells
-from reelroute.operators.neighbors.blocks import BlockSearch, merge_lists, tasks_for_pairs
+from reelroute.operators.neighbors.blocks import BlockSearch, SearchWork, compare_tiles, merge_lists, tasks_for_pairs
 from reelroute.operators.ranking import top_k_per_group
 from reelroute.session import search_block_rows, shuffle_partitions
 from reelroute.workspace import Measured, checkpoint, measured_checkpoint
 
-# An approximate search is tuned on this many queries, whose true neighbours are listed to this multiple of k.
-_TUNING_QUERIES = 256
-_TUNING_DEPTH = 8
-
 # Spark sorts and compares arrays slowly, so a vector with arrays is known by a 128-bit digest in these columns.
 _DIGEST = ("_digest_high", "_digest_low")
 
@@ -36,10 +33,19 @@ class NeighborIndex:
 
     Two exact reductions come before any distance is taken. Of the training rows with the same features, only the
     first ``k`` in tie-break order can ever be neighbours. And queries with the same features share one search: its
-    result is labelled with the columns ``keys``, and :meth:`attach` hands it out to the query rows.
+    result is labelled with the columns ``keys``, and :meth:`attach` hands it out to the query rows. ``work`` adds up
+    what the partitioned searches cost.
     """
 
-    def __init__(self, train: DataFrame, features: Sequence[str], tie_break: Sequence[str], k: int):
+    def __init__(
+        self,
+        train: DataFrame,
+        features: Sequence[str],
+        tie_break: Sequence[str],
+        k: int,
+        layout: cells.SearchLayout = cells.SearchLayout(),
+    ):
+        self._layout, self.work = layout, SearchWork()
         has_arrays = any(isinstance(train.schema[name].dataType, T.ArrayType) for name in features)
         self.features, self.keys, self.k = list(features), list(_DIGEST if has_arrays else features), k
         self._spark, self._n_tie_break = train.sparkSession, len(tie_break)
@@ -54,7 +60,8 @@ class NeighborIndex:
         The result has the ``keys`` and ``neighbors``, a list in ascending order of structs that hold ``distance``
         and the training row's other columns. It is empty if there are no training rows. A side that is named
         in ``broadcast`` and measures no more than one block is sent to every task; failing that, both sides are
-        partitioned by region of space. The choice never changes the result.
+        partitioned by region of space, or into a coarse grid if regions rule out too little. The choice never changes
+        the result.
         """
         vectors = self._distinct_vectors(queries)
         if not self._train.n_rows or ("train" in broadcast and self._is_one_block(self._train)):
@@ -62,24 +69,32 @@ class NeighborIndex:
         if "queries" in broadcast and self._is_one_block(vectors):
             search = self._block_search(vectors.frame)
             return self._broadcasting_queries(vectors.frame.toArrow(), self._train.frame, search)
+        if vectors.n_rows and self._share_in_reach(vectors) > self._layout.most_pair_share:
+            return self._in_grid(vectors)
         return self._partitioning_both(vectors.frame)
 
     def search_approximately(
-        self, queries: DataFrame, recall: float = 0.7, stretch: float = 1.1, within_stretch: float = 0.99
+        self,
+        queries: DataFrame,
+        recall: float = 0.65,
+        stretch: float = 1.1,
+        within_stretch: float = 0.99,
+        depth: int = 8,
     ) -> DataFrame:
         """Like :meth:`search`, but visiting only each query's nearest cells. Reported distances are still exact.
 
         With many independent features, no cell can be ruled out for certain and an exact search visits them all.
-        Here the number of cells is tuned against the true neighbours of a sample of the queries: it is the least for
-        which the share ``recall`` of these is found, and the share ``within_stretch`` of the reported neighbours is
-        at most ``stretch`` times as far away as the true neighbour of the same rank.
+        Here there are about as many trained cells as rows in each, so the share of pairs falls as the data grows.
+        The number to visit is tuned on the ``depth * k`` true neighbours of the layout's trial queries: it is the least
+        for which the share ``recall`` of the first ``k`` is found, and the share ``within_stretch`` of the reported
+        neighbours is at most ``stretch`` times as far away as the true neighbour of the same rank.
         """
         vectors = self._distinct_vectors(queries)
         if not (self._train.n_rows and vectors.n_rows):
             return self.search(vectors.frame)
-        n_cells = self._tune_cell_count(vectors, recall, stretch, within_stretch)
-        routed = self._cells.route(vectors.frame, cells.nearest_cells(n_cells, self.k))
-        return merge_lists(self._cells.visit(routed, self._block_search(routed)), self.keys, self.k)
+        n_cells = self._tune_cell_count(vectors, recall, stretch, within_stretch, depth)
+        routed = self._fine_cells.route(vectors.frame, cells.nearest_cells(n_cells, self.k))
+        return merge_lists(self._fine_cells.visit(routed, self._block_search(routed), self.work), self.keys, self.k)
 
     def attach(self, queries: DataFrame, answers: DataFrame, how: str = "left") -> DataFrame:
         """Join a search result, or rows derived from it that keep the ``keys``, to the query rows."""
@@ -93,7 +108,15 @@ class NeighborIndex:
 
     @cached_property
     def _cells(self) -> cells.Cells:
-        return cells.Cells(self._train, self.features)
+        # Sending a query to a cell costs as much as thousands of distances, so smaller cells would not pay. Nor would
+        # more pivots than rows per cell, since every query is compared with all of them.
+        cell_rows = max(search_block_rows(self._spark) / 4, math.sqrt(self._train.n_rows))
+        pivots = cells.sampled_pivots(self._train, self.features, cell_rows, self._layout)
+        return cells.Cells(self._train, self.features, pivots)
+
+    @cached_property
+    def _fine_cells(self) -> cells.Cells:
+        return cells.Cells(self._train, self.features, cells.trained_pivots(self._train, self.features, self._layout))
 
     @cached_property
     def _shared_train(self) -> Broadcast:
@@ -138,26 +161,49 @@ class NeighborIndex:
     def _partitioning_both(self, vectors: DataFrame) -> DataFrame:
         """Search each query's own cell, and then the others that reach closer than the k-th neighbour found there."""
         at_home = self._cells.route(vectors, cells.nearest_cells(1, self.k))
-        nearby = checkpoint(merge_lists(self._cells.visit(at_home, self._block_search(vectors)), self.keys, self.k))
+        found = self._cells.visit(at_home, self._block_search(vectors), self.work)
+        nearby = checkpoint(merge_lists(found, self.keys, self.k))
 
         reach = nearby.select(*self.keys, F.array_max("neighbors.distance").alias("_reach"))
         bounded = at_home.withColumnRenamed("_cells", "_visited").join(reach, self.keys)
         routed = self._cells.route(bounded, cells.unvisited_cells_in_reach)
         in_reach = F.filter("neighbors", lambda neighbor: neighbor["distance"] <= F.col("_reach")).alias("neighbors")
-        rivals = self._cells.visit(routed, self._block_search(routed, "_reach")).select(*self.keys, in_reach)
+        rivals = self._cells.visit(routed, self._block_search(routed, "_reach"), self.work).select(*self.keys, in_reach)
         return merge_lists(nearby.unionByName(rivals), self.keys, self.k)
 
-    def _tune_cell_count(self, vectors: Measured, recall: float, stretch: float, within_stretch: float) -> int:
-        members, sample = self._cells.members, cells.sample_rows(vectors, _TUNING_QUERIES)
+    def _in_grid(self, vectors: Measured) -> DataFrame:
+        """Compare every block of queries with every block of training rows, in as few blocks as keep all tasks busy."""
+        sides = vectors, self._train
+        n_tasks = min(shuffle_partitions(self._spark), tasks_for_pairs(vectors.n_rows * self._train.n_rows))
+        # Square tiles need the fewest copies of rows.
+        block_bytes = min(self._layout.grid_block_bytes, math.sqrt(vectors.n_bytes * self._train.n_bytes / n_tasks))
+        shape = *(side.n_rows for side in sides), *(max(1, round(side.n_bytes / block_bytes)) for side in sides)
+        queries, train = (side.frame.withColumn("_cell", F.lit(0)) for side in sides)
+        partial = compare_tiles(queries, train, {0: shape}, self._block_search(queries), self.work)
+        return merge_lists(partial, self.keys, self.k)
+
+    def _trial(self, vectors: Measured, space: cells.Cells, n_neighbors: int) -> tuple[np.ndarray, ...]:
+        """The trial queries, with the distances and the cells of their true neighbours."""
+        sample = cells.sample_rows(vectors, self._layout.trial_queries)
         numbered = sample.append_column("_number", pa.array(range(sample.num_rows), pa.int64()))
-        keys, payload = [T.StructField("_number", T.LongType())], [*self._payload, members.schema["_cell"]]
-        search = BlockSearch(self.features, keys, payload, self._n_tie_break, self.k * _TUNING_DEPTH)
-        lists = self._broadcasting_queries(numbered, members, search)
+        keys, payload = [T.StructField("_number", T.LongType())], [*self._payload, space.members.schema["_cell"]]
+        search = BlockSearch(self.features, keys, payload, self._n_tie_break, n_neighbors)
+        lists = self._broadcasting_queries(numbered, space.members, search)
         truth = lists.select("_number", "neighbors.distance", "neighbors._cell").toArrow().sort_by("_number")
-
-        visit_number = np.argsort(self._cells.pivots.by_distance(as_matrix(sample, self.features)), axis=1) + 1
-        visits_needed = np.take_along_axis(visit_number, as_matrix(truth, ["_cell"]).astype(int), axis=1)
-        distances = as_matrix(truth, ["distance"])
+        return as_matrix(sample, self.features), as_matrix(truth, ["distance"]), as_matrix(truth, ["_cell"]).astype(int)
+
+    def _share_in_reach(self, vectors: Measured) -> float:
+        """About what share of all pairs the cells cannot rule out."""
+        points, distances, _ = self._trial(vectors, self._cells, self.k)
+        pivots = self._cells.pivots
+        return (pivots.cells_within(points, distances[:, -1]) @ pivots.sizes).mean() / self._train.n_rows
+
+    def _tune_cell_count(
+        self, vectors: Measured, recall: float, stretch: float, within_stretch: float, depth: int
+    ) -> int:
+        points, distances, true_cells = self._trial(vectors, self._fine_cells, self.k * depth)
+        visit_number = np.argsort(self._fine_cells.pivots.by_distance(points), axis=1) + 1
+        visits_needed = np.take_along_axis(visit_number, true_cells, axis=1)
         exact = distances[:, : self.k]
         # Copies of a query share its cell and are always found, so counting them would flatter the search.
         scored = exact > 0

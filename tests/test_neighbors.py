@@ -13,10 +13,11 @@ from reelroute.functions import voting
 from reelroute.functions.classes import CLASS_PRIORITY, rating_class
 from reelroute.functions.distances import Targets
 from reelroute.operators.features import title_index, with_title_length
-from reelroute.operators.neighbors import classify
-from reelroute.operators.neighbors.cells import Pivots
+from reelroute.operators.neighbors import blocks, classify
+from reelroute.operators.neighbors.cells import Pivots, SearchLayout
 from reelroute.operators.neighbors.index import NeighborIndex
 from reelroute.session import SEARCH_BLOCK_ROWS, using_settings
+from reelroute.workspace import checkpoint
 from tests.datasets import INF, NAN
 from tests.support import assert_rows, rows_of
 
@@ -71,11 +72,17 @@ def test_with_few_features_nearly_all_cells_are_ruled_out():
 
 
 @pytest.mark.parametrize(
-    "broadcast, block_rows, n_features",
-    [(["train"], 1000, 2), (["queries"], 1000, 2), ([], 12, 2), ([], 1000, 9)],
-    ids=["train broadcast", "queries broadcast", "tiled cells", "many features"],
+    "broadcast, block_rows, n_features, layout",
+    [
+        (["train"], 1000, 2, SearchLayout()),
+        (["queries"], 1000, 2, SearchLayout()),
+        ([], 12, 2, SearchLayout(most_pair_share=1)),
+        ([], 1000, 9, SearchLayout(most_pair_share=1)),
+        ([], 1000, 2, SearchLayout(most_pair_share=0, grid_block_bytes=5000)),
+    ],
+    ids=["train broadcast", "queries broadcast", "tiled cells", "many features", "grid"],
 )
-def test_every_way_of_searching_equals_brute_force(spark, frame, broadcast, block_rows, n_features):
+def test_every_way_of_searching_equals_brute_force(spark, frame, broadcast, block_rows, n_features, layout):
     train, queries = _clumps(500, n_features, seed=1), _clumps(150, n_features, seed=2)
     distances = _distances(queries, train)
     expected = [
@@ -84,7 +91,7 @@ def test_every_way_of_searching_equals_brute_force(spark, frame, broadcast, bloc
         for rank, point in enumerate(np.argsort(distances[query], kind="stable")[:7])
     ]
     with using_settings(spark, {SEARCH_BLOCK_ROWS: block_rows}):
-        index = NeighborIndex(_vectors(frame, train, "point"), ["vector"], ["point"], 7)
+        index = NeighborIndex(_vectors(frame, train, "point"), ["vector"], ["point"], 7, layout)
         joined = classify.knn_join(_vectors(frame, queries, "query"), index, broadcast)
         assert_rows(joined.select("query", "neighbor_rank", "neighbor.point", "neighbor.distance"), expected)
 
@@ -105,6 +112,50 @@ def test_approximate_search_tunes_itself_to_few_features(frame):
     assert (reported <= 1.1 * np.sort(_distances(points, points), axis=1)[:, 1:6]).mean() >= 0.97
 
 
+def _self_search(frame, points: np.ndarray, search) -> tuple[NeighborIndex, np.ndarray, np.ndarray]:
+    """The index, and for 200 of the points the reported and the true distances of their five nearest others."""
+    rows = checkpoint(_vectors(frame, points, "point"))
+    index = NeighborIndex(rows, ["vector"], ["point"], 6)
+    found = classify.with_other_neighbors(rows.where("point < 200"), index, search(index, rows), "point")
+    reported = np.array([distances for _, distances in rows_of(found.select("point", "neighbors.distance"))])
+    return index, reported, np.array([np.sort(_distances(point[None], points))[0, 1:6] for point in points[:200]])
+
+
+def test_approximate_search_compares_a_falling_share_of_pairs(frame):
+    shares = []
+    for n in (1000, 16_000):
+        points = np.random.default_rng(n).normal(size=(n, 64))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        index, reported, true = _self_search(frame, points, NeighborIndex.search_approximately)
+        assert (reported <= 1.1 * true).mean() >= 0.95 and (reported <= true[:, -1:] + 1e-12).mean() >= 0.55
+        shares.append(index.work.n_pairs / n**2)
+    assert shares[1] < 0.75 * shares[0] and shares[1] < 0.2
+
+
+def test_exact_search_copies_vectors_only_a_few_times_when_no_cell_can_be_ruled_out(frame):
+    points = np.random.default_rng(1).normal(size=(9000, 64))
+    index, reported, true = _self_search(frame, points, lambda index, rows: index.search(rows, broadcast=()))
+    assert reported == pytest.approx(true, rel=1e-12) and index.work.n_shuffled <= 4 * len(points)
+
+
+def test_exact_search_rules_out_most_pairs_of_clustered_vectors(spark, frame):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(4000, 64)) + 10 * random.normal(size=(10, 64))[random.integers(10, size=4000)]
+    with using_settings(spark, {SEARCH_BLOCK_ROWS: 250}):
+        index, reported, true = _self_search(frame, points, NeighborIndex.search)
+    assert reported == pytest.approx(true, rel=1e-12) and index.work.n_pairs < 0.15 * len(points) ** 2
+
+
+def test_a_large_block_is_searched_in_slices_without_changing_ties(frame, monkeypatch):
+    monkeypatch.setattr(blocks, "_SLICE_ROWS", 9)
+    points = _clumps(100, 2, seed=1)
+    rows = _vectors(frame, points, "point")
+    search = blocks.BlockSearch(["vector"], [], [rows.schema["point"]], 1, 7)
+    lists = search.compare(rows.toArrow(), rows.toArrow())["neighbors"].to_pylist()
+    expected = np.argsort(_distances(points, points), axis=1, kind="stable")[:, :7]
+    assert [[neighbor["point"] for neighbor in found] for found in lists] == expected.tolist()
+
+
 @pytest.mark.parametrize("k, label, votes", [(3, "Bad", 2), (5, "Good", 2), (10, "Good", 3)])
 def test_distances_order_as_numbers_and_ties_prefer_good(frame, k, label, votes):
     train = [("BBBB", 2002, 1.0), ("CCCC", 2003, 2.0), ("DDDDDDD", 2004, 2.2)]
