@@ -106,7 +106,7 @@ def generate_points(spark: SparkSession, n_points: int, seed: int, output: str)
 
 
 def _read_point_files(spark: SparkSession, path: str) -> ValidLines:
-    return ValidLines(raw.parse_coordinates(read_lines(spark, path)), "point")
+    return ValidLines(raw.parse_usable_coordinates(read_lines(spark, path)), "point")
 
 
 def _saved_passes(spark: SparkSession, output_prefix: str, n_passes: int, inputs: dict) -> Iterator[_SavedPass]:

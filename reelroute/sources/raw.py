@@ -130,6 +130,12 @@ def parse_coordinates(lines: DataFrame) -> DataFrame:
     return _all_or_nothing(_split_at_tabs(lines), values)
 
 
+def parse_usable_coordinates(lines: DataFrame, largest: float = 1e100) -> DataFrame:
+    """Like :func:`parse_coordinates`, but refusing numbers so large that sums of their squares could overflow."""
+    too_large = F.greatest(F.abs("x"), F.abs("y")) > largest
+    return parse_coordinates(lines).withColumn("status", F.when(too_large, "too_large").otherwise(F.col("status")))
+
+
 def parse_points(lines: DataFrame) -> DataFrame:
     """Read a point line both ways and count its fields. The status is ok if either reading succeeds."""
     both = parse_coordinates(parse_rated_points(lines))

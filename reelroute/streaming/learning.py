@@ -12,7 +12,7 @@ from reelroute.operators.features import PLANE, with_title_length
 from reelroute.operators.neighbors.classify import classify
 from reelroute.operators.neighbors.index import NeighborIndex
 from reelroute.sources.lines import OK
-from reelroute.sources.raw import parse_coordinates
+from reelroute.sources.raw import parse_usable_coordinates
 from reelroute.stores.commits import CommitTable
 from reelroute.streaming.table_stream import TableStream, batch_name, upserting
 from reelroute.workspace import small_frame
@@ -73,4 +73,4 @@ def online_centroids(lines: DataFrame, start: Centroids, path: str, decay: float
 
 
 def _coordinates(lines: DataFrame) -> DataFrame:
-    return parse_coordinates(lines).where(F.col("status") == OK).select(*PLANE)
+    return parse_usable_coordinates(lines).where(F.col("status") == OK).select(*PLANE)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,16 +52,16 @@ def monthly_volume(stream: DataFrame, path: str, late_after_days: int = 1) -> Ta
 def distinct_ratings(stream: DataFrame, path: str) -> TableStream:
     """Append every rating once, however often and however much later it is sent again.
 
-    ``dropDuplicates`` would shuffle all copies of a rating to one task. An aggregate merges them before the shuffle.
-    It keeps the start times of the first and the latest batch that held the rating, which agree only when it is new.
+    Spark's state holds the ratings seen so far. It sends all copies of a rating to one task, so they are first merged
+    within each block of input rows.
     """
-    sightings = (
-        ratings.valid_ratings(stream)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*ratings.RATING_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    new_ratings = sightings.where("is_new").drop("is_new")
+
+    def merge_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield from pa.table(block).group_by(block.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    valid = ratings.valid_ratings(stream).select(*ratings.RATING_COLUMNS)
+    new_ratings = valid.mapInArrow(merge_copies, valid.schema).dropDuplicates()
     table = CommitTable(stream.sparkSession, path, new_ratings.schema)
     return TableStream(new_ratings, table, lambda batch, batch_id: table.commit(batch_name(batch_id), batch))
 

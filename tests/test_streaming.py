@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelroute import cli
 from reelroute.operators.clustering.passes import Centroids
@@ -89,6 +90,27 @@ def test_legs_are_matched_across_batches_in_either_order(feed, crash):
     assert_rows(feed(flights.daily_delay, SCHEMAS["flights"], deliveries, crash), [(_DAY, 2, 1, 30.0)])
 
 
+def test_a_late_leg_renews_only_its_own_hub_and_day(spark, feed, tmp_path):
+    def leg(day: date, origin: str, dest: str, delay: float) -> tuple:
+        return 0, day.year, day.month, day, origin, dest, 1000, 900, delay, False, False
+
+    days = [_DAY + timedelta(days=n) for n in range(0, 121, 30)]
+    routes = [("ORD", "DEN"), ("DEN", "JFK"), ("ORD", "ATL"), ("ATL", "JFK")]
+    history = [leg(day, *route, 1.0) for day in days for route in routes]
+    late = [leg(day, "DEN", "JFK", 4.0) for day in (days[0], days[-1])]
+    expected = [(day, 3, 3, 3.0) if day in (days[0], days[-1]) else (day, 2, 2, 2.0) for day in days]
+    assert_rows(feed(flights.daily_delay, SCHEMAS["flights"], [history, late], "before"), expected)
+    for table in ("table", "table/hub-days"):
+        rewritten = CommitTable(spark, str(tmp_path / table), "flight_date date").rows_of(table_stream.batch_name(1))
+        assert_rows(rewritten, [(days[0],), (days[-1],)])
+
+
+def test_whether_a_rating_is_new_does_not_depend_on_the_clock(feed, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.timestamp_seconds(F.lit(0)))
+    rating = (1, 7, 3, _DAY)
+    assert_rows(feed(ratings.distinct_ratings, SCHEMAS["ratings"], [[(*rating, _LATER)]] * 2, "after"), [rating])
+
+
 def test_an_older_load_that_arrives_later_overwrites_nothing(feed, frame):
     titles = frame([(1, "Zero"), (2, "Kept")], "movie_id bigint, title string")
     deliveries = [[(1, "B", 2)], [(1, "Z", 1), (3, "", 1)], [(1, "A", 2)]]
@@ -99,7 +121,8 @@ def test_an_older_load_that_arrives_later_overwrites_nothing(feed, frame):
 
 @pytest.mark.parametrize("decay, x, weight", [(1.0, 4.0, 3.0), (0.5, 5.0, 2.0)])
 def test_an_online_centroid_is_the_weighted_mean_of_its_points(feed, decay, x, weight):
-    start, deliveries = Centroids.numbered([(0, 0), (100, 0)]), [[("1\t1",), ("3\t1",)], [("8\t1",), ("bad",)]]
+    start = Centroids.numbered([(0, 0), (100, 0)])
+    deliveries = [[("1\t1",), ("3\t1",)], [("8\t1",), ("bad",), ("9" * 400 + "\t1",)]]
 
     def job(lines, path):
         return learning.online_centroids(lines, start, path, decay)
