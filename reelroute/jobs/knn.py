@@ -13,6 +13,7 @@ from reelroute.operators.neighbors.index import NeighborIndex
 from reelroute.sources import folders, layouts, raw
 from reelroute.sources.delimited import read_tsv, write_tsv
 from reelroute.sources.lines import ValidLines, read_lines, read_located_lines
+from reelroute.workspace import checkpoint
 
 
 def classify_numbered(spark: SparkSession, queries_path: str, training_path: str, output: str, k: int = 5) -> JobResult:
@@ -30,26 +31,38 @@ def classify_lines(
     output: str,
     k: int = 5,
     numbered_training: bool = False,
+    training_report: bool = False,
+    query_report: bool = False,
 ) -> JobResult:
-    """Classify every readable line of raw point files.
+    """Classify every readable line of raw point files, or every row of a yearly average report.
 
-    The training files are raw point files too, in which the earlier line wins a full tie, unless they are numbered.
+    The training files are raw point files too, in which the earlier line wins a full tie, unless they are numbered
+    or a report, in which the lower mean wins. Say which inputs are reports: they escape tabs and backslashes, which
+    would make titles longer if they were read as raw lines.
     """
     folders.require_absent(spark, output)
+    counters = {}
     if numbered_training:
-        index, counters = title_index(read_tsv(spark, training_path, layouts.NUMBERED_TRAINING_POINTS), k), {}
+        index = title_index(read_tsv(spark, training_path, layouts.NUMBERED_TRAINING_POINTS), k)
+    elif training_report:
+        report = read_tsv(spark, training_path, layouts.POINTS)
+        index = title_index(report.withColumn("mean", F.col("avg_rating")), k, id_column="mean")
     else:
         training = ValidLines(raw.parse_rated_points(read_located_lines(spark, training_path)), "training")
         index = title_index(training.rows, k, id_column="position")
         counters = training.counters()
-    queries = ValidLines(raw.parse_queries(read_lines(spark, queries_path)), "query")
-    predictions = _write_predictions(queries.rows.select("title", "rating_year"), index, output)
-    return JobResult(predictions, {**counters, **queries.counters()})
+    if query_report:
+        queries = read_tsv(spark, queries_path, layouts.POINTS).drop("avg_rating")
+        return JobResult(_write_predictions(queries, index, output), counters)
+    lines = ValidLines(raw.parse_queries(read_lines(spark, queries_path)), "query")
+    predictions = _write_predictions(lines.rows.select("title", "rating_year"), index, output)
+    return JobResult(predictions, {**counters, **lines.counters()})
 
 
 def _write_predictions(queries: DataFrame, index: NeighborIndex, output: str) -> DataFrame:
-    """Write lines of ``title : year``, a tab and ``label : votes``."""
-    predictions = classify(with_title_length(queries), index, CLASS_PRIORITY).select(*queries.columns, "label", "votes")
+    """Write lines of ``title : year``, a tab and ``label : votes``. The query files are parsed only once."""
+    parsed = checkpoint(with_title_length(queries))
+    predictions = classify(parsed, index, CLASS_PRIORITY).select(*queries.columns, "label", "votes")
 
     def pair(*names: str):
         return F.concat_ws(" : ", *(F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in names))

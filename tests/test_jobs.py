@@ -13,6 +13,10 @@ import pytest
 
 from reelroute import cli
 from reelroute.jobs import kmeans, report_suite
+from reelroute.operators.features import title_index, with_title_length
+from reelroute.operators.neighbors.classify import classify
+from reelroute.sources.delimited import read_tsv
+from reelroute.sources.tables import SCHEMAS
 from reelroute.stores import ingested
 from tests.datasets import flight_line
 from tests.support import assert_rows, lines_in
@@ -142,6 +146,35 @@ def test_knn_reads_raw_point_files_from_their_first_line(run, at):
     assert (counters["training_lines_skipped"], counters["query_lines_skipped"]) == (1, 1)
 
 
+def test_a_yearly_report_feeds_knn_with_its_titles_intact(run, at, frame):
+    titles = ["a\\b\\c", "seven77", "t\tab\tb\ted", "twelve121212"]
+    rows = [(number, title, 2005, stars) for number, (title, stars) in enumerate(zip(titles, [5.0, 1.0, 3.0, 1.0]))]
+    Path(at("titles")).write_text("".join(f"{number},2000,{title}\n" for number, title, _, _ in rows))
+    Path(at("ratings")).write_text("".join(f"{number},1,{stars:.0f},2005-01-01\n" for number, _, _, stars in rows))
+    plain = ["five5", "seven77", "nine99999"]
+    Path(at("queries")).write_text("".join(f"{title}\t2005\n" for title in plain))
+    run("yearly-average", at("titles"), at("ratings"), at("report"))
+    index = title_index(frame(rows, SCHEMAS["train_points"]), 1)
+    for name, asked, flags in [("queries", plain, []), ("report", titles, ["--query-report"])]:
+        run("knn", at("report"), at(name), at(f"{name}-out"), "--k", 1, "--training-report", *flags)
+        queries = with_title_length(frame([(title, 2005) for title in asked], "title string, rating_year int"))
+        expected = [(f"{row.title} : 2005", f"{row.label} : 1") for row in classify(queries, index).collect()]
+        assert_rows(read_tsv(queries.sparkSession, at(f"{name}-out"), "query string, answer string"), expected)
+
+
+def test_numbered_knn_writes_a_line_for_every_query(run, at):
+    Path(at("training")).write_text("1\tab\t2000\t1.0\n2\tabcdef\t2000\t4.0\n3\t\\N\t2000\t3.0\n")
+    Path(at("queries")).write_text("1\tx\\t\t2001\t\\N\n2\tuvwxyz\t1999\t2.0\n3\t\\N\t2000\t\\N\n")
+    run("knn-numbered", at("queries"), at("training"), at("out"), "--k", 1)
+    assert sorted(lines_in(at("out"))) == ["null : 2000\tnull : 0", "uvwxyz : 1999\tGood : 1", "x\\t : 2001\tBad : 1"]
+
+
+def test_clustering_skips_and_counts_overlong_numbers(run, at):
+    Path(at("points")).write_text(f"{_FILES['points']}f\t{'9' * 400}\t3\ng\t2000\t-{'9' * 200}\n")
+    assert run("kmeans", at("points"), at("pass"), 2, at("start"))["point_lines_skipped"] == 3
+    assert lines_in(at("pass1")) == ["1996.0,1.0", "2002.0,3.25", "2050.0,5.0"]
+
+
 def test_a_saved_pass_can_start_another_run(run, at):
     assert run("kmeans", at("points"), at("a"), 2, at("start"))["point_lines_skipped"] == 1
     run("kmeans", at("points"), at("b"), 1, at("a1"))
@@ -186,6 +219,21 @@ def test_ingest_keeps_the_bytes_of_bad_title_lines(spark, run, at):
     assert_rows(quarantined.drop("line_id"), [("bad_id", b"id,year,title"), ("bad_encoding", b"1,2003,\xc4lpha")])
 
 
+def test_ingest_quarantines_bad_flight_lines(spark, run, at):
+    good = flight_line((0, 2010, 1, date(2010, 1, 5), "SEA", "DEN", 700, 900, 10.0, False, False))
+    bad = {"malformed": good[:50], "bad_date": good.replace("2010-01-05", "2010-02-30")}
+    Path(at("flights")).write_text("\n".join([good, *bad.values()]))
+    assert run("ingest-flights", at("flights"), at("out"))["accepted"] == 1
+    quarantined = ingested.IngestedDelivery(spark, at("out"), ingested.FLIGHT_LINES).quarantined()
+    assert_rows(quarantined.drop("line_id"), [(reason, "flights", line) for reason, line in bad.items()])
+
+
+def test_ingest_quarantines_bad_point_lines(spark, run, at):
+    assert run("ingest-points", at("points"), at("out"))["accepted"] == 5
+    quarantined = ingested.IngestedDelivery(spark, at("out"), ingested.POINT_LINES).quarantined()
+    assert_rows(quarantined.dropna(subset="reason").select("file_name", "line"), [("points", "title\tyear\trating")])
+
+
 def test_a_missing_input_fails_the_job(spark, at):
     assert cli.main(["user-profile", at("absent"), at("out")], spark) == 1
     assert cli.main(["yearly-average-from-lookup", at("absent"), at("ratings"), at("out")], spark) == 1
