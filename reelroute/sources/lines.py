@@ -21,14 +21,19 @@ def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, with where each line came from, which makes the scan slower.
 
     ``file_name`` is the line's file, and ``line_id`` is unique within this read. ``position`` sorts in reading
-    order, by file path and then from top to bottom, however the files are split over tasks.
+    order, by file path and then from top to bottom, however the files are split over tasks. Part files go by their
+    numbers, which outgrow their leading zeros.
     """
     lines = read_lines(spark, path)
     source = lines.metadataColumn("_metadata")
+    path, name = source["file_path"], source["file_name"]
+    part_no = F.regexp_extract(name, "^part-([0-9]+)", 1).try_cast("bigint")
+    stem = F.when(part_no.isNull(), path).otherwise(F.regexp_replace(path, "/part-[^/]*$", "/part-"))
+    place = F.struct(stem.alias("stem"), part_no.alias("part_no"), name, source["file_block_start"], "line_id")
     return (
         lines.withColumn("line_id", F.monotonically_increasing_id())
-        .withColumn("file_name", source["file_name"])
-        .withColumn("position", F.struct(source["file_path"], source["file_block_start"], "line_id"))
+        .withColumn("file_name", name)
+        .withColumn("position", place)
     )
 
 

@@ -86,6 +86,13 @@ def test_positions_follow_file_and_line_order_across_splits(spark, tmp_path):
     assert [row.line for row in sorted(read, key=lambda row: row.position)] == lines
 
 
+def test_part_files_follow_their_numbers_beyond_five_digits(spark, tmp_path):
+    names = ["notes", "part-00002-b.txt", "part-99999-a.txt", "part-100000-a.txt", "rest"]
+    for name in names:
+        (tmp_path / name).write_text(name)
+    assert [row.line for row in read_located_lines(spark, str(tmp_path)).orderBy("position").collect()] == names
+
+
 def test_skipped_lines_are_counted_even_if_no_line_is_valid(spark, tmp_path):
     (tmp_path / "ratings").write_text("header\n\n")
     lines = ValidLines(raw.parse_ratings(read_lines(spark, str(tmp_path))), "rating")
