@@ -91,8 +91,9 @@ class CommitTable:
 
     def current_rows(self) -> DataFrame:
         """The table as it stands now. Later commits do not change the returned frame."""
-        stored = self.stored_rows()
-        return self._resolve(stored) if self._resolve else stored
+        live = self._live_markers()
+        has_changes = any(marker.kind == _CHANGES for marker in live)
+        return self._resolve(self._read(live)) if self._resolve and has_changes else self._read(live)
 
     def compact(self, beyond_commits: int = 1) -> bool:
         """Store the current rows as a snapshot if readers have to merge more than ``beyond_commits`` commits."""

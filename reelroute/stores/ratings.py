@@ -64,16 +64,19 @@ class CurrentRatings:
     """Each user's current rating of each movie: that with the latest date, then the latest receipt, then most stars.
 
     The table is as large as the ratings, so a merge stores only the delivery's own winners and readers settle the
-    rest. ``table.compact()`` folds many merges into one.
+    rest. Once they would have to read more than ``compact_beyond`` merges, these are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_beyond: int = 8):
+        self._compact_beyond = compact_beyond
         schema = "user_id bigint, movie_id bigint, rating int, rating_date date, received_date date"
         self.table = CommitTable(spark, path, schema, resolve=_latest_per_user_and_movie)
 
     def merge(self, delivery: str, ratings: DataFrame) -> bool:
         """Upsert a delivery by user and movie. Returns False if it was merged before."""
-        return self.table.commit(f"{_DELIVERY}{delivery}", _latest_per_user_and_movie(ratings))
+        is_new = self.table.commit(f"{_DELIVERY}{delivery}", _latest_per_user_and_movie(ratings))
+        self.table.compact(self._compact_beyond)
+        return is_new
 
     def read(self) -> DataFrame:
         return self.table.current_rows()

@@ -91,3 +91,11 @@ def test_a_late_older_rating_does_not_replace_the_current_one(spark, frame, tmp_
     assert_rows(current.read(), expected)
     current.table.compact()
     assert_rows(current.table.stored_rows(), expected)
+
+
+def test_merges_are_folded_into_a_snapshot_that_is_read_without_a_shuffle(spark, frame, tmp_path):
+    current = CurrentRatings(spark, str(tmp_path), compact_beyond=2)
+    for day in (_JUNE, _JULY, _JANUARY):
+        current.merge(str(day), frame([(1, 7, day.month % 5, day, _JULY)], SCHEMAS["ratings"]))
+    assert_rows(current.read(), [(7, 1, 2, _JULY, _JULY)])
+    assert "Exchange" not in plan_of(current.read())
