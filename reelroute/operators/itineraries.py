@@ -25,7 +25,7 @@ def connections(flights: DataFrame, trip: Trip = Trip()) -> DataFrame:
     :func:`layover_connections` for real elapsed time. The result grows with the square of a hub's traffic, so take
     statistics from :mod:`reelroute.operators.flight_delays` instead of aggregating these rows.
     """
-    legs = trip_legs(flights, trip)
+    legs = checkpoint(trip_legs(flights, trip))
 
     def on_clock(time: Column) -> Column:
         # Impossible times count as the nearest end of the clock for the search; the comparison below decides.
@@ -97,7 +97,7 @@ def layover_connections(
     if min_minutes > max_minutes:
         raise ValueError("The shortest layover must not exceed the longest")
     dep_time, arr_time = F.col("dep_time"), F.col("arr_time")
-    legs = trip_legs(flights, trip).where(_is_clock_time(dep_time) & _is_clock_time(arr_time))
+    legs = checkpoint(trip_legs(flights, trip).where(_is_clock_time(dep_time) & _is_clock_time(arr_time)))
     day_start = F.unix_date("flight_date").cast("bigint") * _MINUTES_PER_DAY
     overnight = F.when(arr_time < dep_time, _MINUTES_PER_DAY).otherwise(0)
     lands, leaves = day_start + overnight + _minute_of_day(arr_time), day_start + _minute_of_day(dep_time)

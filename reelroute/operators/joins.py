@@ -76,22 +76,33 @@ def join_ranges(
 ) -> DataFrame:
     """Pair each row of ``ranges`` with the ``points`` of its key whose whole number lies within its ``bounds``.
 
-    No range may hold more than ``longest`` numbers. While all keys are light, their rows are simply compared. If one
-    is heavy, each range is written as a few aligned blocks whose lengths are powers of two, and each point names the
-    block of every length that it lies in. Joining on the block then meets only the pairs that belong to the result.
+    No range may hold more than ``longest`` numbers. The rows of a light key are simply compared. For a heavy key,
+    each range is written as a few aligned blocks whose lengths are powers of two, and each point names the block of
+    every length that it lies in. Joining on the block then meets only the pairs that belong to the result. Both
+    sides are read several times, so store them first.
     """
-    if not _heavy_groups(ranges, points, keys):
-        return ranges.join(points, list(keys)).where(point.between(*bounds))
+    spark = ranges.sparkSession
+
+    def compared(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, list(keys)).where(point.between(*bounds))
+
+    heavy = [group[0] for group in _heavy_groups(ranges, points, keys)]
+    if not heavy:
+        return compared(ranges, points)
+    # A list of full length may leave heavy keys out, so then every key counts as one.
+    is_heavy = skew.fingerprint(keys).isin(heavy) if len(heavy) < shuffle_partitions(spark) else F.lit(True)
 
     def per_length(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_length", F.explode(F.lit([2**level for level in range(longest.bit_length())])))
+        lengths = F.lit([2**level for level in range(longest.bit_length())])
+        return rows.where(is_heavy).withColumn("_length", F.explode(lengths))
 
     # Of the blocks that fit in a range, only an unpaired first and last one are not covered by longer blocks.
     first, end = F.ceil(bounds[0] / F.col("_length")), F.floor((bounds[1] + 1) / F.col("_length"))
     edges = F.array(F.when(first % 2 != 0, first), F.when(end % 2 != 0, end - 1))
     blocks = per_length(ranges).where(first < end).withColumn("_block", F.explode(edges)).dropna(subset="_block")
     placed = per_length(points).withColumn("_block", F.floor(point / F.col("_length")))
-    return join_groups(blocks, placed, [*keys, "_length", "_block"], F.lit(True)).drop("_length", "_block")
+    by_block = join_groups(blocks, placed, [*keys, "_length", "_block"], F.lit(True)).drop("_length", "_block")
+    return by_block.unionByName(compared(ranges.where(~is_heavy), points.where(~is_heavy)))
 
 
 def _heavy_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Row]:
