@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-import time
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, suppress
@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,13 +106,17 @@ class Watched:
         Spark does not always deliver them: a busy cluster may drop the event that carries them, and adaptive
         execution discards a stage that yields no rows. They are then computed anew, from ``stored`` if it is given.
         """
-        delivery, deadline = self._observation._jo.future(), time.monotonic() + _DELIVERY_SECONDS
-        while not delivery.isCompleted() and time.monotonic() < deadline:
-            time.sleep(0.005)
-        with suppress(Py4JJavaError):
-            if delivery.isCompleted() and (observed := self._observation.get):
-                return observed
-        return (self._source if stored is None else stored).agg(*self._totals).first().asDict()
+        observed = {}
+
+        def receive() -> None:
+            with suppress(Py4JError):
+                observed.update(self._observation.get)
+
+        # Waiting for an observation has no time limit of its own.
+        waiting = threading.Thread(target=receive, daemon=True)
+        waiting.start()
+        waiting.join(_DELIVERY_SECONDS)
+        return observed or (self._source if stored is None else stored).agg(*self._totals).first().asDict()
 
 
 @dataclass(frozen=True)
