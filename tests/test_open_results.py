@@ -7,8 +7,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelroute.operators.synthetic import synthetic_points
+from reelroute.operators.words import approx_frequent_words
 from reelroute.plans import clustering, flights, neighbors, ratings, streams, words
 from reelroute.plans.clustering_sql import KMEANS_BEST_START, LINE_POINTS
 from reelroute.plans.flights_sql import FLIGHT_CONNECTIONS
@@ -88,6 +90,16 @@ def test_frequent_words_are_complete_and_close(spark, data_dir):
         assert abs(n_estimate - counts[word]) <= 0.00025 * n_total
 
 
+def test_frequent_words_hold_their_bounds_when_the_sketch_must_evict(spark):
+    # The sketch tracks 1,400 words. Word n of the first 20 takes n thousandths, and 158,000 others occur once.
+    slot = F.col("id") % 1000
+    word = F.when(slot < 210, F.floor((1 + F.sqrt(1 + 8 * slot)) / 2)).otherwise(F.col("id") + 1000).cast("string")
+    frequent = approx_frequent_words(spark.range(200_000).select(word.alias("word")), min_share=0.01)
+    reported = {int(word): n_estimate for word, n_estimate, _ in rows_of(frequent)}
+    assert set(range(10, 21)) <= set(reported) <= set(range(5, 21))
+    assert all(abs(n_estimate - 200 * word) <= 500 for word, n_estimate in reported.items())
+
+
 @on_every_dataset
 def test_approximate_neighbors_are_mostly_the_true_ones(spark, data_dir):
     vectors = {vec_id: np.array(vector) for vec_id, vector, _ in rows_of(run_sql(WHOLE_VECTORS, data_dir))}
