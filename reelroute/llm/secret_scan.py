@@ -90,11 +90,17 @@ def with_secrets(
     return with_fields(docs, per_text(text_of(text), schema, partial(_scan, _dictionary(learned), rule)))
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """Replace each secret with a tag such as ``[HEX]``. Texts without one, null ones too, stay as they are."""
+def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = None, **options) -> DataFrame:
+    """Replace each secret with a tag such as ``[HEX]``, and put the new number of characters in the column ``length``.
+
+    Rows without a secret, those with a null text too, stay as they are.
+    """
     marked = with_secrets(set_aside(docs, text), text, **options)
-    redacted = spans.replace_spans(F.col(text), F.col("secrets"), spans.kind_tag)
-    return marked.withColumn("row", F.col("row").withField(text, redacted)).select("row.*")
+    redacted = marked.withColumn(text, spans.replace_spans(F.col(text), F.col("secrets"), spans.kind_tag))
+    row = F.col("row").withField(text, F.col(text))
+    if length:
+        row = row.withField(length, F.when(F.size("secrets") > 0, F.length(text)).otherwise(F.col("row")[length]))
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def _dictionary(learned: Sequence[str]) -> bytes:

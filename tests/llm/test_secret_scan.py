@@ -7,6 +7,8 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from reelroute.llm import queries, secret_scan
 from tests.llm.corpus import prose, texts_in
 from tests.support import assert_rows, rows_of
@@ -81,4 +83,5 @@ def test_identifiers_of_the_corpus_prime_the_compressor_but_leaked_keys_do_not(d
 
 def test_redaction_leaves_nothing_to_find(docs):
     texts = [None, "", f"é token = '{'ab12' * 10}' ok", f"signature {_key(2)}."]
-    assert_rows(secret_scan.redact_secrets(docs(texts)), enumerate([None, "", "é [ASSIGN]' ok", "signature [NOVEL]."]))
+    redacted = secret_scan.redact_secrets(docs(texts).withColumn("size", F.lit(-1)), length="size")
+    assert_rows(redacted, [(0, None, -1), (1, "", -1), (2, "é [ASSIGN]' ok", 14), (3, "signature [NOVEL].", 18)])
