@@ -31,8 +31,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets with tags and count ``n_chars`` anew. Every row stays, and a null text keeps its count."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Replace secrets with tags and count ``n_chars`` anew. Every row stays, unchanged if it has no secret."""
+    return secret_scan.redact_secrets(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
