@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from reelroute.llm import queries
 from reelroute.llm.components import connected_components, spanning_links
@@ -63,9 +64,14 @@ def test_pairs_and_their_counts_equal_brute_force(docs, width, threshold):
     assert_rows(rows, [(n, first[n], sum(n in link for link in links)) for n in range(len(texts))])
 
 
-def test_groups_equal_brute_force_by_the_ways_for_huge_data(docs, as_if_huge):
+def test_groups_equal_brute_force_by_the_ways_for_huge_data_when_scans_fail_once(docs, as_if_huge):
+    def fail_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+
     texts = _families(7)
-    groups = join.similarity_groups(docs(texts), tile_shingles=2000)
+    groups = join.similarity_groups(docs(texts).coalesce(2).mapInArrow(fail_at_first_attempt, DOCS), tile_shingles=2000)
     assert_rows(groups.select("doc_id", "component_id"), enumerate(_roots(len(texts), _links(texts, 5, 0.8))))
 
 
