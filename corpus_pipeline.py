@@ -7,7 +7,6 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelroute.llm import decontamination, packing, quality, secret_scan, token_counts
 from reelroute.llm.jaccard import join
