@@ -44,9 +44,10 @@ def suspects(summaries: DataFrame) -> DataFrame:
 def neighbourhoods(sets: DataFrame, scheme: segments.Scheme, result: Scratch) -> DataFrame:
     """``(leader, set_id, probes)`` for ``sets`` of ``(set_id, text)``, stored in ``result``.
 
-    Any two similar sets share a neighbourhood in which one of them probes. A neighbourhood unites the probed lists
-    that have the same leader, the set that shares most with others. A group of near copies, which share hundreds of
-    lists, thus ends up in a few neighbourhoods, led by its most central members.
+    Any two similar sets share a neighbourhood in which one of them probes. The head of a probed list is its most
+    central set, the one that shares most with others. That set in turn follows the most central head among the lists
+    that it probes, and a neighbourhood unites the lists whose heads follow the same leader. A group of near copies,
+    with a list for every segment and every common edit, thus ends up in a few neighbourhoods.
     """
     entries = from_texts(sets.select("set_id", "text"), segments.ENTRIES, partial(segments.entries, scheme))
     with Scratch(sets.sparkSession) as scratch:
@@ -55,10 +56,16 @@ def neighbourhoods(sets: DataFrame, scheme: segments.Scheme, result: Scratch) ->
         )
         shared = scratch.store(lengths.where((F.col("n_whole") > 0) & (F.col("n_whole") + F.col("n_deleted") > 1)))
         roles = scratch.store(_allocate(scratch.store(entries.join(shared, "signature"))))
-        leader = F.max_by("set_id", "centrality")
-        lists = roles.groupBy(*_LIST).agg(leader.alias("leader"), F.bool_or("probes").alias("probed"))
-        led = roles.join(scratch.store(lists.where("probed").drop("probed")), _LIST)
-        return result.store(led.groupBy("leader", "set_id").agg(F.bool_or("probes").alias("probes")))
+        probes, standing = F.bool_or("probes").alias("probes"), F.max("centrality").alias("centrality")
+        lists = roles.groupBy(*_LIST).agg(F.max_by("set_id", "centrality").alias("head"), standing, probes)
+        headed = roles.drop("centrality").join(scratch.store(lists.where("probes").drop("probes")), _LIST)
+        circles = scratch.store(headed.groupBy("head", "set_id").agg(standing, probes))
+
+        followed = circles.where(F.col("probes") | (F.col("head") == F.col("set_id"))).groupBy("set_id")
+        leaders = scratch.store(followed.agg(F.max_by("head", "centrality")).toDF("head", "leader"))
+        members = circles.join(leaders, "head").select("leader", "set_id", "probes")
+        members = members.union(leaders.select("leader", "leader", F.lit(False)))
+        return result.store(members.groupBy("leader", "set_id").agg(probes))
 
 
 def _allocate(postings: DataFrame) -> DataFrame:

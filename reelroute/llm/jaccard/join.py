@@ -22,6 +22,9 @@ from reelroute.llm.jaccard import candidates, segments, verify
 from reelroute.operators.joins import join_lookup
 from reelroute.workspace import Scratch, checkpoint
 
+# More than the rounding error of a similarity.
+_ROUNDING = 1e-9
+
 
 def similarity_groups(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """``(doc_id, n_shingles, component_id, group_size)`` for every row.
@@ -51,7 +54,7 @@ def similar_pairs(docs: DataFrame, text: str = "text", **options) -> tuple[DataF
     """
     with Scratch(docs.sparkSession) as scratch:
         search = _Search(docs, text, scratch, **options)
-        found = search.compare(search.members.withColumnRenamed("probes", "active"))
+        found = search.compare(search.members.withColumnRenamed("probes", "active"), "similar")
         links = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity").distinct()
         for end in "ab":
             described = F.struct("digest", "first_id", "copies").alias(f"set_{end}")
@@ -116,8 +119,8 @@ class _Search:
         self.sets = scratch.store(firsts.dropDuplicates(["set_id"]))
         self.members = candidates.neighbourhoods(self.sets, self._scheme, scratch)
 
-    def compare(self, members: DataFrame, spanning: bool = False) -> DataFrame:
-        return verify.compare(members, self.sets, self._scheme, self._tile_shingles, self._scratch, spanning)
+    def compare(self, members: DataFrame, keep: verify.Keep) -> DataFrame:
+        return verify.compare(members, self.sets, self._scheme, self._tile_shingles, self._scratch, keep)
 
     def groups(self) -> DataFrame:
         """``(digest, component_id, group_size, stays)`` for each text in a group of several rows."""
@@ -135,18 +138,27 @@ class _Search:
     def _connecting_links(self) -> DataFrame:
         """Enough links ``(a, b)`` to connect what all links connect.
 
-        Leaders are compared with their members first. A pair that is still open has a member that is not linked with
-        the leader, and it has one that probes, so only the smaller of those two kinds is compared with all the rest.
+        Leaders are compared with their members first, which sorts these into shells by their distance from the leader,
+        each as thick as a link can be long. The innermost is connected through the leader. Jaccard distance obeys the
+        triangle inequality, so any other link has an outer end in some shell and the other in that or the next inner
+        one. It also has an end that probes, and only the rarer of those two kinds of end is compared with the rest.
         """
-        is_leader = F.col("set_id") == F.col("leader")
-        stars = self.compare(self.members.withColumn("active", is_leader)).drop("similarity")
-        settled = stars.toDF("leader", "set_id").withColumn("settled", F.lit(True))
-        others = self.members.where(~is_leader).join(settled, ["leader", "set_id"], "left")
-        others = self._scratch.store(others.select("leader", "set_id", "probes", F.isnull("settled").alias("open")))
-        kinds = others.groupBy("leader").agg(F.count_if("open").alias("n_open"), F.count_if("probes").alias("n_probes"))
-        active = F.when(F.col("n_open") <= F.col("n_probes"), F.col("open")).otherwise(F.col("probes"))
-        unsettled = others.join(self._scratch.store(kinds.where(F.col("n_open") > 0)), "leader")
-        return stars.union(self.compare(unsettled.withColumn("active", active), spanning=True).drop("similarity"))
+        is_leader, threshold = F.col("set_id") == F.col("leader"), self._scheme.numerator / self._scheme.denominator
+        spokes = self.compare(self.members.withColumn("active", is_leader), "all")
+        is_link = F.col("similarity") >= threshold
+        beyond = F.floor((1 - F.col("similarity")) / (1 - threshold + _ROUNDING))
+        shells = spokes.select("a", "b", F.when(is_link, 0).otherwise(F.greatest(beyond, F.lit(1))))
+        zones = self._scratch.store(
+            self.members.join(shells.toDF("leader", "set_id", "shell"), ["leader", "set_id"])
+            .withColumn("zone", F.explode(F.array("shell", F.col("shell") + 1)))
+            .where(F.col("zone") > 0)
+            .withColumns({"leader": F.xxhash64("leader", "zone"), "outer": F.col("zone") == F.col("shell")})
+        )
+        kinds = zones.groupBy("leader").agg(*(F.count_if(kind).alias(f"n_{kind}") for kind in ("outer", "probes")))
+        unsettled = zones.join(self._scratch.store(kinds.where(F.col("n_outer") > 0)), "leader")
+        active = F.when(F.col("n_outer") <= F.col("n_probes"), F.col("outer")).otherwise(F.col("probes"))
+        others = self.compare(unsettled.withColumn("active", active), "spanning")
+        return spokes.where(is_link).union(others).drop("similarity")
 
 
 def _digest(text: str) -> Column:

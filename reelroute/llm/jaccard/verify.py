@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Literal
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,17 +17,19 @@ from reelroute.workspace import Scratch
 
 # A set weighs at least this many shingles, which bounds the number of sets in a tile.
 _LEAST_WEIGHT = 256
-_MATRIX_CELLS = 2**22
+_MATRIX_CELLS = 2**21
+
+# All pairs, the similar ones, or just enough of those to connect the same sets, without their similarity.
+Keep = Literal["all", "similar", "spanning"]
 
 
 def compare(
-    members: DataFrame, sets: DataFrame, scheme: Scheme, tile_shingles: int, scratch: Scratch, spanning: bool = False
+    members: DataFrame, sets: DataFrame, scheme: Scheme, tile_shingles: int, scratch: Scratch, keep: Keep
 ) -> DataFrame:
-    """The similar pairs ``(a, b, similarity)`` in which ``a`` is active and ``b`` is in its neighbourhood, stored.
+    """The pairs ``(a, b, similarity)`` to ``keep`` in which ``a`` is active and ``b`` is in its neighbourhood, stored.
 
     ``members`` are ``(leader, set_id, active)`` and ``sets`` are ``(set_id, n_shingles, text)``. A tile compares
-    a block of active sets with a block of all sets, each of about ``tile_shingles``. With ``spanning``, it returns
-    only enough pairs to connect the same sets, without a similarity.
+    a block of active sets with a block of all sets, each of about ``tile_shingles``.
     """
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
     grids = (
@@ -62,12 +66,14 @@ def compare(
         shingles, bounds = scheme.shingle_ids(rows["text"].to_pylist())
         common, sizes = _intersections(shingles, bounds, left, right), np.diff(bounds)
         union = sizes[left, None] + sizes[right] - common
-        similar = (scheme.denominator * common >= scheme.numerator * union) & (left[:, None] != right)
-        a, b = (ids[side[places]] for side, places in zip((left, right), np.nonzero(similar)))
-        if spanning:
+        kept = left[:, None] != right
+        if keep != "all":
+            kept &= scheme.denominator * common >= scheme.numerator * union
+        a, b = (ids[side[places]] for side, places in zip((left, right), np.nonzero(kept)))
+        if keep == "spanning":
             a, b = spanning_links(a, b)
-        similarity = pa.nulls(len(a), pa.float64()) if spanning else common[similar] / union[similar]
-        return pa.table({"a": a, "b": b, "similarity": similarity})
+            return pa.table({"a": a, "b": b, "similarity": pa.nulls(len(a), pa.float64())})
+        return pa.table({"a": a, "b": b, "similarity": common[kept] / union[kept]})
 
     # A stated number of partitions keeps adaptive execution from merging tiles that are small but costly.
     tiles = placed.repartition(shuffle_partitions(members.sparkSession), "leader", "tile").groupBy("leader", "tile")
