@@ -16,6 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # The arrays made from a slice of texts take a few dozen times its size.
 _SLICE_BYTES = 2**21
 
+# For work that is done at once: Spark and the worker each buffer whole batches, by default of many slices.
+ONE_SLICE_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": _SLICE_BYTES * 9 // 10}
+
 
 def per_text(text: Column, schema: str, compute: Callable[[pa.Array], Sequence]) -> Column:
     """A struct for each text. ``compute`` gets a slice of texts and returns a column for each field of ``schema``."""

@@ -14,8 +14,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelroute.llm.batches import from_texts
+from reelroute.llm.batches import ONE_SLICE_PER_BATCH, from_texts
 from reelroute.llm.jaccard import segments
+from reelroute.session import using_settings
 from reelroute.workspace import Scratch
 
 _LIST = ["signature", "whole"]
@@ -50,7 +51,7 @@ def neighbourhoods(sets: DataFrame, scheme: segments.Scheme, result: Scratch) ->
     with a list for every segment and every common edit, thus ends up in a few neighbourhoods.
     """
     entries = from_texts(sets.select("set_id", "text"), segments.ENTRIES, partial(segments.entries, scheme))
-    with Scratch(sets.sparkSession) as scratch:
+    with Scratch(sets.sparkSession) as scratch, using_settings(sets.sparkSession, ONE_SLICE_PER_BATCH):
         lengths = entries.groupBy("signature").agg(
             F.count_if("whole").alias("n_whole"), F.count_if(~F.col("whole")).alias("n_deleted")
         )

@@ -15,11 +15,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelroute.llm.batches import per_text
+from reelroute.llm.batches import ONE_SLICE_PER_BATCH, per_text
 from reelroute.llm.columns import set_aside, text_of
 from reelroute.llm.components import connected_components
 from reelroute.llm.jaccard import candidates, segments, verify
 from reelroute.operators.joins import join_lookup
+from reelroute.session import using_settings
 from reelroute.workspace import Scratch, checkpoint
 
 # More than the rounding error of a similarity.
@@ -105,7 +106,7 @@ class _Search:
         texts = docs.select("doc_id", _digest(text).alias("digest"), text_of(text).alias("text"))
         summary = per_text(F.col("text"), segments.SUMMARY, partial(segments.summary, self._scheme))
         summaries = texts.select("doc_id", "digest", summary.alias("summary")).select("doc_id", "digest", "summary.*")
-        with Scratch(docs.sparkSession) as screening:
+        with Scratch(docs.sparkSession) as screening, using_settings(docs.sparkSession, ONE_SLICE_PER_BATCH):
             summaries = screening.store(summaries.withColumn("row_no", F.monotonically_increasing_id()))
             self.rows = scratch.store(summaries.drop("parts"))
             suspects = scratch.store(candidates.suspects(summaries))
