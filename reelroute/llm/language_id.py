@@ -21,6 +21,7 @@ from reelroute.llm import arrays
 from reelroute.llm.batches import from_texts, per_text
 from reelroute.llm.columns import text_of, with_fields
 from reelroute.llm.words import Words, lower_letter
+from reelroute.operators.joins import join_lookup
 from reelroute.workspace import Scratch
 
 UNDETERMINED = "und"
@@ -74,7 +75,8 @@ def fit(
         trial_counts = counts.select("lang", "gram", F.col("n_trial").alias("n")).dropna()
         trial = LanguageModels(order, _estimate(trial_counts, order, max_ngrams, scratch), {})
         judged = with_language(rows.where("held_back"), trial).where(F.col("lang_pred") == F.col("lang"))
-        limits = _rejection_limits(scratch.store(judged.select("lang", "bits_per_char", "n_scored")), reject_rate)
+        judged = scratch.store(judged.select("lang", "bits_per_char", "n_scored").dropna())
+        limits = _rejection_limits(judged, reject_rate)
         return LanguageModels(order, _estimate(counts.drop("n_trial"), order, max_ngrams, scratch), limits)
 
 
@@ -89,32 +91,32 @@ def with_language(docs: DataFrame, models: LanguageModels, text: str = "text") -
     return with_fields(docs, per_text(text_of(text), schema, partial(_identify, shared)))
 
 
-def smoothed_shares(counts: DataFrame, order: int) -> DataFrame:
-    """``(lang, gram, n, share)`` for all orders, from the counts ``(lang, gram, n)`` of the highest.
-
-    Below the highest order, ``n`` is the number of different characters seen before the n-gram. ``share`` is ``n``
-    less the order's discount, over the total of its context.
-    """
+def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
+    """``(lang, gram, n, order)``. Below the highest order, ``n`` counts the different characters seen before."""
     endings = F.array(*(F.substring("gram", first, order) for first in range(1, order))).cast("array<string>")
     extended = counts.select("lang", F.explode(endings).alias("gram")).distinct()
     grams = counts.union(extended.groupBy("lang", F.substring("gram", 2, order)).count())
-    grams = grams.withColumn("order", F.length("gram"))
+    return grams.withColumn("order", F.length("gram"))
+
+
+def _discounted_shares(grams: DataFrame) -> DataFrame:
+    """``(lang, gram, n, share)``, where the share is ``n`` less its order's discount, over its context's total."""
     once, twice = (F.count_if(F.col("n") == n) + 1 for n in (1, 2))
     discounts = grams.groupBy("lang", "order").agg(F.least(once / (once + 2 * twice), F.lit(0.95)).alias("discount"))
     # A context has one row per character that follows it.
     context = Window.partitionBy("lang", F.left("gram", F.col("order") - 1))
     share = (F.col("n") - F.col("discount")) / F.sum("n").over(context)
-    return grams.join(discounts, ["lang", "order"]).select("lang", "gram", "n", share.alias("share"))
+    return join_lookup(grams, discounts, ["lang", "order"]).select("lang", "gram", "n", share.alias("share"))
 
 
 def _estimate(counts: DataFrame, order: int, max_ngrams: int, scratch: Scratch) -> dict[str, tuple]:
-    shares = scratch.store(smoothed_shares(counts, order))
+    shares = scratch.store(_discounted_shares(scratch.store(_with_lower_orders(counts, order))))
     room = max_ngrams / max(1, shares.select("lang").distinct().count())
     # A language has fewer different counts than the square root of twice their sum.
     as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
     kept_counts = shares.groupBy("lang", "n").count().withColumn("rank", as_frequent).where(F.col("rank") <= room)
     cutoffs = kept_counts.groupBy("lang").agg(F.min("n").alias("least"))
-    kept = shares.join(cutoffs, "lang").where(F.col("n") >= F.col("least")).select("lang", "gram", "share").toArrow()
+    kept = join_lookup(shares, cutoffs, ["lang"]).where(F.col("n") >= F.col("least")).drop("n", "least").toArrow()
     languages = sorted(pc.unique(kept["lang"]).to_pylist())
     return {lang: _hash_table(kept.filter(pc.field("lang") == lang), order) for lang in languages}
 
@@ -132,7 +134,8 @@ def _rejection_limits(judged: DataFrame, reject_rate: float) -> dict[str, tuple[
     usual = judged.groupBy("lang").agg(F.round(F.avg("bits_per_char"), 6).alias("usual"), F.count("*").alias("n"))
     # Rounding leaves the exact percentile only a few thousand different values to count.
     excess = F.round((F.col("bits_per_char") - F.col("usual")) / _chance_variation(F.col("n_scored")), 1)
-    limits = judged.join(usual.where(F.col("n") >= _FEWEST_CALIBRATION_TEXTS), "lang").groupBy("lang", "usual")
+    usual = usual.where(F.col("n") >= _FEWEST_CALIBRATION_TEXTS)
+    limits = join_lookup(judged, usual, ["lang"]).groupBy("lang", "usual")
     return {lang: (mean, most) for lang, mean, most in limits.agg(F.percentile(excess, 1 - reject_rate)).collect()}
 
 
