@@ -6,13 +6,14 @@ that end at a position, just one may follow the last piece of the prefix before
     count[end] = count[end - length of that piece] + 1.
 
 The recurrence restarts between any two characters that no piece holds side by side. That cuts a text into word-like
-units, and each distinct unit of a slice of texts is solved once.
+units, and each distinct unit of a slice of texts is solved once. Following the last pieces back from a unit's end
+gives the tokens themselves.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -61,6 +62,11 @@ def with_token_counts(
     return with_fields(docs, per_text(text_of(text), schema, partial(_count, PrefixCounter(model_path), budgets)))
 
 
+def with_token_ids(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids``, the tokens that :func:`with_token_counts` counts. A null or empty text has none."""
+    return with_fields(docs, per_text(text_of(text), "token_ids array<int>", partial(_ids, PrefixCounter(model_path))))
+
+
 def tokens_in_prefix(prefix_tokens: Column, n_chars: Column) -> Column:
     """The token count of a text's first ``n_chars`` code points, or of all of it if it is shorter."""
     return prefix_tokens[F.least(F.greatest(n_chars, F.lit(0)), F.size(prefix_tokens) - 1)]
@@ -81,6 +87,7 @@ class PrefixCounter:
         # Two numbers beyond the model's stand for a character without a piece, and for the start of a unit.
         self._unknown, self._start = len(model), len(model) + 1
         self._spelling = {number: piece for piece, number in pieces.items()}
+        self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self._length = np.ones(len(model) + 1, np.int64)
         self._shorter = np.full(len(model) + 1, self._unknown)
         for piece, number in pieces.items():
@@ -109,6 +116,28 @@ class PrefixCounter:
 
     def prefix_tokens(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the token counts of its prefixes from the empty one to the whole."""
+        steps, text_bounds, unknown, unknown_points = self._by_units(texts, self._steps)
+        steps[unknown] = _utf8_lengths(unknown_points)
+        tables = [np.cumsum(steps[first:end], dtype=np.int32) for first, end in pairwise(text_bounds.tolist())]
+        for table in tables:
+            table[0] = 0
+        return tables
+
+    def token_ids(self, texts: list[str]) -> pa.ListArray:
+        """The tokens of each whole text. A character without a piece is spelled in bytes."""
+        pieces, text_bounds, unknown, unknown_points = self._by_units(texts, self._final_pieces)
+        n_ids = (pieces >= 0).astype(np.int64)
+        n_ids[unknown] = _utf8_lengths(unknown_points)
+        n_ids[text_bounds[:-1][np.diff(text_bounds) == 1]] = 0
+        ids, spelled = np.repeat(pieces, n_ids), unknown_points.tobytes().decode("utf-32-le").encode()
+        ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
+        return pa.ListArray.from_arrays(arrays.bounds_of(n_ids)[text_bounds], ids)
+
+    def _by_units(self, texts: list[str], solve: Callable[..., np.ndarray]) -> tuple[np.ndarray, ...]:
+        """What ``solve`` gives each character within its unit, and the bounds of the texts.
+
+        The positions and the code points of the characters without a piece follow.
+        """
         if self._tables is None:
             self._tables = np.zeros(self._n_symbols**2, bool), np.full(_PAIR_CACHE_SLOTS, -1)
             self._tables[0][self._joined] = True
@@ -122,16 +151,29 @@ class PrefixCounter:
         cuts = np.flatnonzero(is_cut)
 
         units, unit_symbols, unit_bounds = arrays.distinct_groups(symbols, cuts)
-        steps = self._steps(unit_symbols, unit_bounds)[arrays.ranges(unit_bounds[units], np.diff(cuts))]
+        values = solve(unit_symbols, unit_bounds)[arrays.ranges(unit_bounds[units], np.diff(cuts))]
         unknown = np.flatnonzero(symbols == 0)
-        steps[unknown] = np.searchsorted(_UTF8_STEPS, points[unknown], side="right") + 1
-        tables = [np.cumsum(steps[first:end], dtype=np.int32) for first, end in pairwise(text_bounds.tolist())]
-        for table in tables:
-            table[0] = 0
-        return tables
+        return values, text_bounds, unknown, points[unknown]
 
     def _steps(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """By how much each character of each unit changes the count. All units advance together."""
+        """By how much each character of each unit changes the count."""
+        _, count = self._recurrence(symbols, bounds)
+        steps = np.diff(count, prepend=np.int32(0))
+        steps[bounds[:-1]] = 1
+        return steps
+
+    def _final_pieces(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The piece that ends at each character in the encoding of its whole unit, or -1."""
+        last, _ = self._recurrence(symbols, bounds)
+        final, starts, at = np.full(len(symbols), -1, np.int32), bounds[:-1], bounds[1:] - 1
+        while len(at):
+            final[at] = last[at]
+            at = at - self._length[last[at]]
+            starts, at = starts[at >= starts], at[at >= starts]
+        return final
+
+    def _recurrence(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last piece and the token count of every prefix of each unit. All units advance together."""
         longest = self._longest_pieces(symbols, bounds)
         last, count = np.zeros(len(symbols), np.int64), np.zeros(len(symbols), np.int32)
         starts, ends, depth = bounds[:-1], bounds[1:], 0
@@ -159,10 +201,7 @@ class PrefixCounter:
                         break
                     piece = self._shorter.item(piece)
                 last[position], count[position] = piece, 1 if before < start else count[before] + 1
-
-        steps = np.diff(count, prepend=np.int32(0))
-        steps[bounds[:-1]] = 1
-        return steps
+        return last, count
 
     def _longest_pieces(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The longest piece that ends at each position, within its unit."""
@@ -195,6 +234,14 @@ class PrefixCounter:
         return [ids[len(fence) :] == [n for n in pair if n != self._start] for ids, pair in zip(encoded, pairs)]
 
 
+def _utf8_lengths(points: np.ndarray) -> np.ndarray:
+    return np.searchsorted(_UTF8_STEPS, points, side="right") + 1
+
+
+def _ids(counter: PrefixCounter, texts: pa.Array) -> list:
+    return [counter.token_ids(texts.to_pylist())]
+
+
 def _count(counter: PrefixCounter, budgets: Sequence[int], texts: pa.Array) -> list:
     tables = counter.prefix_tokens(texts.to_pylist())
     within = [[len(table) - 1 - int(np.argmax(table[::-1] <= budget)) for budget in budgets] for table in tables]

@@ -36,9 +36,22 @@ def test_every_prefix_counts_as_if_encoded_alone(counter, encode, texts):
     assert [table.tolist() for table in counter.prefix_tokens(texts)] == [_by_encoding(encode, text) for text in texts]
 
 
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(texts=st.lists(_TEXTS, min_size=1, max_size=20))
+def test_following_the_last_pieces_back_gives_the_encoding(counter, encode, texts):
+    assert counter.token_ids(texts).to_pylist() == [encode(text) for text in texts]
+
+
 def test_long_runs_of_one_character(counter, encode):
     texts = [char * 150 for char in " a=-.*"] + ["ha" * 80]
     assert [table.tolist() for table in counter.prefix_tokens(texts)] == [_by_encoding(encode, text) for text in texts]
+    assert counter.token_ids(texts).to_pylist() == [encode(text) for text in texts]
+
+
+def test_the_ids_of_whole_tables_equal_the_tokenizer(spark, corpus_dir, encode):
+    documents = queries.read_table(spark, corpus_dir, "documents")
+    encoded = token_counts.with_token_ids(documents, token_counts.model_in()).select("doc_id", "token_ids")
+    assert_rows(encoded, [(doc_id, encode(text)) for doc_id, text in texts_in(corpus_dir)])
 
 
 def test_the_query_equals_the_tokenizer(spark, corpus_dir, encode):
