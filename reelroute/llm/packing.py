@@ -2,7 +2,7 @@
 
 Pieces are placed longest first, each in the open sequence that it leaves the least room in. If none has room, a
 sequence is opened at the fitting length that costs least per token. In the end every sequence is downsized to the
-cheapest length that holds its contents.
+cheapest length that holds its contents. Only lengths are moved for this; :mod:`.sequences` then fills in the tokens.
 """
 
 from __future__ import annotations

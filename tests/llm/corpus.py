@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 
 _ID, _TEXT = pa.int64(), pa.string()
 SCHEMAS = {
@@ -78,3 +81,14 @@ def texts_in(data_dir: str) -> list[tuple[int | None, str]]:
     """Every document's id and text, with null as the empty text."""
     table = run_sql("SELECT doc_id, coalesce(text, '') FROM documents", data_dir)
     return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def unpacked(sequences: list[Row], pad_id: int = 0) -> Counter:
+    """How often each ``(doc_id, token_start, tokens)`` lies in filled sequences, whose rest must be padding."""
+    pieces = Counter()
+    for sequence in sequences:
+        bounds = [0, *accumulate(sequence.piece_lengths)]
+        tokens = [tuple(sequence.token_ids[first:end]) for first, end in pairwise(bounds)]
+        pieces.update(zip(sequence.doc_ids, sequence.token_starts, tokens))
+        assert set(sequence.token_ids[bounds[-1] :]) <= {pad_id}
+    return pieces
