@@ -90,6 +90,16 @@ def host_seeds(pages: DataFrame, links: DataFrame, blocked_words: Sequence[str])
     return hosts.where(F.col("trusted") | F.col("blocked") | ill_named).select("host", "trusted")
 
 
+def with_listed_hosts(seeds: DataFrame, listed: DataFrame) -> DataFrame:
+    """``seeds``, extended and overruled by a table of ``(host, trusted)`` of any size.
+
+    A host that is listed both ways is blocked. Rows without a host or a judgement are passed over.
+    """
+    given = listed.select(_lower_ascii(text_of("host")).alias("host"), "trusted", F.lit(False).alias("derived"))
+    both = given.where((F.col("host") != "") & F.isnotnull("trusted")).union(seeds.withColumn("derived", F.lit(True)))
+    return both.groupBy("host").agg(F.min_by("trusted", F.struct("derived", "trusted")).alias("trusted"))
+
+
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``(host, trust, distrust)`` for every host that a seed reaches.
 
@@ -127,6 +137,7 @@ def with_url_verdicts(
     rules: Sequence[Rule],
     blocked_words: Sequence[str] = BLOCKED_HOST_WORDS,
     min_distrust: float = 0.02,
+    listed: DataFrame | None = None,
     **propagation: float,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, the host's ``trust`` and ``distrust``, and a ``verdict`` to every page.
@@ -134,10 +145,13 @@ def with_url_verdicts(
     Pages have a ``url`` and ``html``. A rule's verdict stands. Any other page is blocked if its host's distrust
     reaches ``min_distrust`` and exceeds its trust; a tie allows it. Null html has no links. A page without a host is
     not part of the graph and is allowed. Repeated pages and links count once as edges.
+
+    The seeds are the :func:`host_seeds` and, before those, any allow and block lists in ``listed``.
     """
     ruled = with_url_rules(pages, rules)
     links = checkpoint(host_links(ruled))
-    scores = propagate(links, host_seeds(ruled, links, blocked_words), **propagation)
+    seeds = host_seeds(ruled, links, blocked_words)
+    scores = propagate(links, seeds if listed is None else with_listed_hosts(seeds, listed), **propagation)
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     by_graph = F.when((distrust >= min_distrust) & (distrust > trust), "block").otherwise("allow")
     return with_lookup(ruled, F.col("host"), scores).withColumns(

@@ -70,3 +70,20 @@ def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(frame, as_if
     rules = [Rule("allow", "good.org", "/"), Rule("allow", "bad.org", "/"), Rule("block", "bad.org", "/")]
     judged = url_filter.with_url_verdicts(table, rules)
     assert_rows(judged.select("host", "verdict"), [(host, verdict) for host, _, verdict in pages])
+
+
+def test_listed_hosts_seed_the_graph_before_those_that_names_suggest(frame):
+    pages = [
+        ("listed.org", None, "block"),
+        ("fan.org", "<a href='https://listed.org'>", "block"),
+        ("disputed.org", None, "block"),
+        ("casino-history.org", None, "allow"),
+        ("casino.org", None, "block"),
+        ("unjudged.org", None, "allow"),
+        ("", None, "allow"),
+    ]
+    listed = [("LISTED.org", False), ("disputed.org", True), ("disputed.org", False), ("casino-history.org", True)]
+    listed += [("unjudged.org", None), (None, False), ("", False)]
+    table = frame([(f"http://{host}/", html) for host, html, _ in pages], "url string, html string")
+    judged = url_filter.with_url_verdicts(table, [], listed=frame(listed, "host string, trusted boolean"))
+    assert_rows(judged.select("host", "verdict"), [(host, verdict) for host, _, verdict in pages])
