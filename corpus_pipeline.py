@@ -2,16 +2,25 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder. All but the last
 return the columns of ``documents``.
+
+``python corpus_pipeline.py DATA OUT`` keeps every stage's result and writes the training sequences themselves.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelroute.llm import decontamination, packing, quality, secret_scan, token_counts
+from reelroute.llm import decontamination, packing, quality, secret_scan, sequences, token_counts
 from reelroute.llm.jaccard import join
 from reelroute.llm.queries import read_table
-from reelroute.workspace import Scratch, new_work_folder
+from reelroute.session import build_session
+from reelroute.sources import folders
+from reelroute.workspace import Scratch, new_work_folder, work_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +67,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.store(stage(spark, docs, sf_dir))
         last_stage(spark, docs, sf_dir).write.parquet(result)
     return spark.read.parquet(result)
+
+
+def prepare(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write each stage's result to ``out_dir`` under its name, and the filled ``sequences`` too. Returns all tables.
+
+    A folder appears whole or not at all, so a run that was stopped goes on after its last whole stage. A folder that
+    was made from another ``data_dir`` is refused, and nothing is overwritten.
+    """
+    tables, origin = {}, {"data_dir": data_dir}
+
+    def publish(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        folder = f"{out_dir}/{name}"
+        if not folders.exists(spark, folder):
+            with work_scope(spark), folders.publishing(spark, folder) as draft:
+                compute().write.parquet(draft)
+                folders.write_summary(spark, draft, origin)
+        elif folders.read_summary(spark, folder) != origin:
+            raise ValueError(f"{folder} was not made from {data_dir}")
+        tables[name] = spark.read.parquet(folder)
+        return tables[name]
+
+    results = [read_table(spark, data_dir, "documents")]
+    for name, stage in STAGES:
+        results.append(publish(name, partial(stage, spark, results[-1], data_dir)))
+    *_, docs, plan = results
+    encoded = token_counts.with_token_ids(docs, token_counts.model_in())
+    publish("sequences", partial(sequences.fill_sequences, plan, encoded))
+    return tables
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="gets a folder per stage; name it again to go on after a stop")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        tables = prepare(spark, arguments.data_dir, arguments.out_dir)
+        print(json.dumps({name: table.count() for name, table in tables.items()}))
+
+
+if __name__ == "__main__":
+    main()
