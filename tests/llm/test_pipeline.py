@@ -2,27 +2,77 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+
 import corpus_pipeline
 from reelroute.llm.queries import read_table
-from reelroute.workspace import Scratch, work_scope
-from tests.llm.corpus import prose, write_tables
+from reelroute.llm.token_counts import model_in
+from reelroute.workspace import work_scope
+from tests.llm.corpus import awkward_tables, prose, unpacked, write_tables
+
+_CLASHING = "row key values digest stays component_id kept n_words contaminated secrets n_tokens count shard".split()
+
+# The ids of the awkward rows that each stage drops when it gets them all.
+_DROPPED = {
+    "quality_rules": [0, 0, 1, 2, 3, 4, 5, 6, 7, 14, 17, None],
+    "ngram_jaccard_join": [4, 8, 9, 10, 11, None],
+    "benchmark_decontamination": [3, 4, 12],
+    "secret_scan": [],
+    "best_fit_packing": [],
+}
+
+
+def _stop(spark, docs, sf_dir):
+    raise RuntimeError("stopped by the test")
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_goes_on(spark, tmp_path, monkeypatch):
     passage = prose(1, 30)
     texts = [prose(2, 200), "too short", f"{prose(2, 200)} more", f"{passage} {prose(3, 99)}"]
     texts += [f"{prose(4, 50)} password: made-up-value", f"{passage} {prose(5, 900)}"]
     documents = [(n, text, "xx", "site", len(text)) for n, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, {"documents": documents, "benchmark": [(1, passage)]})
-    results = [read_table(spark, data_dir, "documents")]
-    with Scratch(spark) as scratch:
-        for _, stage in corpus_pipeline.STAGES:
-            results.append(scratch.store(stage(spark, results[-1], data_dir)))
-        rows = [sorted(result.collect()) for result in results[1:]]
-    assert all(result.dtypes == results[0].dtypes for result in results[:-1])
+    out_dir, (first, second, *others) = str(tmp_path / "out"), corpus_pipeline.STAGES
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (second[0], _stop), *others])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.prepare(spark, data_dir, out_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], _stop), second, *others])
+    *results, filled = corpus_pipeline.prepare(spark, data_dir, out_dir).values()
+
+    rows = [sorted(result.collect()) for result in results]
+    assert all(result.dtypes == read_table(spark, data_dir, "documents").dtypes for result in results[:-1])
     assert [[row.doc_id for row in kept] for kept in rows] == [[0, 2, 3, 4, 5], [0, 3, 4, 5], *[[0, 4, 5]] * 3]
     redacted = f"{prose(4, 50)} [ASSIGN]"
     assert rows[3] == [documents[0], (4, redacted, "xx", "site", len(redacted)), documents[5]]
+    encode = SentencePieceProcessor(model_file=model_in()).encode
+    assert unpacked(filled.collect()) == Counter((row.doc_id, 0, tuple(encode(row.text))) for row in rows[3])
+
+
+def test_results_from_other_documents_are_not_built_on(spark, tmp_path, monkeypatch, empty_corpus, awkward_corpus):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs), ("stop", _stop)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.prepare(spark, empty_corpus, str(tmp_path))
+    with pytest.raises(ValueError, match="was not made from"):
+        corpus_pipeline.prepare(spark, awkward_corpus, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", _DROPPED)
+def test_each_stage_on_its_own_takes_awkward_rows_and_clashing_columns(spark, awkward_corpus, name):
+    docs = read_table(spark, awkward_corpus, "documents").withColumns({column: F.lit(column) for column in _CLASHING})
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, awkward_corpus)
+    if name == corpus_pipeline.STAGES[-1][0]:
+        rows = result.where("token_start = 0").collect()
+    else:
+        rows = result.collect()
+        assert result.dtypes == docs.dtypes
+        assert all(row[column] == column for row in rows for column in _CLASHING)
+    ids = Counter(row[0] for row in awkward_tables()["documents"])
+    assert Counter(row.doc_id for row in rows) == ids - Counter(_DROPPED[name])
 
 
 def test_awkward_documents_reach_the_end_once_each(spark, awkward_corpus):
