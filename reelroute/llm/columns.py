@@ -16,6 +16,11 @@ def text_of(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def digest_of(column: str) -> Column:
+    """A short key that equal texts share, and that no two different ones are known to."""
+    return F.unhex(F.sha2(text_of(column), 224))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelroute.llm.batches import ONE_SLICE_PER_BATCH, per_text
-from reelroute.llm.columns import set_aside, text_of
+from reelroute.llm.columns import digest_of, set_aside, text_of
 from reelroute.llm.components import connected_components
 from reelroute.llm.jaccard import candidates, segments, verify
 from reelroute.operators.joins import join_lookup
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", **options) -> Data
     """``docs`` with one row of each connected group: the one with the smallest id, and once if it is repeated."""
     with Scratch(docs.sparkSession) as scratch:
         groups = _Search(docs, text, scratch, **options).groups().select("digest", "component_id", "stays")
-        keyed = set_aside(docs, "doc_id", text).select("doc_id", "row", _digest(text).alias("digest"))
+        keyed = set_aside(docs, "doc_id", text).select("doc_id", "row", digest_of(text).alias("digest"))
         marked = join_lookup(keyed, groups, ["digest"], "left")
     chosen = marked.where(F.col("stays") & F.col("doc_id").eqNullSafe(F.col("component_id")))
     single = marked.where(F.col("stays").isNull()).select("row")
@@ -103,7 +103,7 @@ class _Search:
     ):
         self._scheme = segments.Scheme(shingle_words, threshold)
         self._tile_shingles, self._scratch = tile_shingles, scratch
-        texts = docs.select("doc_id", _digest(text).alias("digest"), text_of(text).alias("text"))
+        texts = docs.select("doc_id", digest_of(text).alias("digest"), text_of(text).alias("text"))
         summary = per_text(F.col("text"), segments.SUMMARY, partial(segments.summary, self._scheme))
         summaries = texts.select("doc_id", "digest", summary.alias("summary")).select("doc_id", "digest", "summary.*")
         with Scratch(docs.sparkSession) as screening, using_settings(docs.sparkSession, ONE_SLICE_PER_BATCH):
@@ -160,7 +160,3 @@ class _Search:
         active = F.when(F.col("n_outer") <= F.col("n_probes"), F.col("outer")).otherwise(F.col("probes"))
         others = self.compare(unsettled.withColumn("active", active), "spanning")
         return spokes.where(is_link).union(others).drop("similarity")
-
-
-def _digest(text: str) -> Column:
-    return F.unhex(F.sha2(text_of(text), 224))
