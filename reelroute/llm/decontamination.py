@@ -1,25 +1,28 @@
 """Finding and removing benchmark passages in training documents.
 
 The benchmark's word windows are broadcast as a hash set. Each task slides over its documents' words, compares the
-words of every hash hit, and reports the stretches that are covered. The corpus is never shuffled.
+words of every hash hit, and reports the stretches that are covered. A benchmark that is too large for one broadcast
+takes a scan for each part, and only the findings are stored in between and joined back.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Iterable
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelroute.llm import arrays, spans
 from reelroute.llm.batches import per_text
-from reelroute.llm.columns import private_name, set_aside, text_of, with_fields
+from reelroute.llm.columns import digest_of, private_name, set_aside, text_of, with_fields, with_lookup
 from reelroute.llm.words import Words, lower_alphanumeric
-from reelroute.workspace import checkpoint, measured_checkpoint
+from reelroute.workspace import Scratch, checkpoint, measured_checkpoint
 
 _SPANS = "array<struct<start: int, end: int>>"
 _FINDINGS = f"n_words bigint, words {_SPANS}, chars {_SPANS}, items array<string>"
@@ -43,24 +46,24 @@ def with_contamination(
     word and ``min_hit_percent`` of its words are. ``item_ids`` are the distinct items found, as sorted strings.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not listed. A
-    benchmark that measures more than ``broadcast_bytes`` is broadcast in parts, with one scan of the documents for
-    each; only then can spans overlap. A part takes about ten times its size in a task's memory.
+    benchmark that measures more than ``broadcast_bytes`` is broadcast in parts, with one scan of the texts for each;
+    only then can spans overlap. A part takes about ten times its size in a task's memory.
     """
-    context = docs.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
     items = measured_checkpoint(items.distinct())
     n_parts = max(1, math.ceil(items.n_bytes / broadcast_bytes))
-    names = [private_name() for _ in range(n_parts)]
-    for part, name in enumerate(names):
-        own = items.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        index = context.broadcast(_index(own.toArrow(), window_words))
-        docs = with_fields(docs, F.struct(per_text(text_of(text), _FINDINGS, partial(_scan, index)).alias(name)))
-        if name != names[-1]:
-            docs = checkpoint(docs)
-            index.unpersist()
-
-    def gathered(field: str):
-        return F.concat(*(F.col(name)[field] for name in names))
+    parts = (items.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == n) for n in range(n_parts))
+    indexes = (docs.sparkSession.sparkContext.broadcast(_index(part.toArrow(), window_words)) for part in parts)
+    names = [private_name()]
+    if n_parts > 1:
+        names.append(private_name())
+        earlier = _findings_by_digest(docs.select(text_of(text).alias("text")), islice(indexes, n_parts - 1))
+        docs = with_lookup(docs, digest_of(text), earlier.toDF("digest", names[1]))
+    docs = with_fields(docs, F.struct(_findings(text_of(text), next(indexes)).alias(names[0])))
+
+    def gathered(field: str) -> Column:
+        last, *others = (F.col(name)[field] for name in names)
+        return F.concat(last, *(F.coalesce(found, F.array()) for found in others))
 
     n_words, n_hit = F.col(names[0])["n_words"], spans.covered_length(gathered("words")).cast("long")
     results = {
@@ -86,6 +89,25 @@ def decontaminate(
     return marked.withColumn("row", F.col("row").withField(text, cut)).select("row.*")
 
 
+def _findings(text: Column, index: Broadcast) -> Column:
+    return per_text(text, _FINDINGS, partial(_scan, index))
+
+
+def _findings_by_digest(texts: DataFrame, indexes: Iterable[Broadcast]) -> DataFrame:
+    """``(digest, findings)`` for the distinct texts that any of the indexes hits. One index is in use at a time."""
+    fields = ("words", "chars", "items")
+    with Scratch(texts.sparkSession) as scratch:
+        tables = []
+        for index in indexes:
+            hit = with_fields(texts, _findings(F.col("text"), index)).where(F.size("words") > 0)
+            hit = hit.select(digest_of("text").alias("digest"), *fields)
+            tables.append(scratch.store(hit.dropDuplicates(["digest"])))
+            index.destroy()
+        # However many copies a text has, it has at most one row for each index.
+        merged = F.struct(*(F.flatten(F.collect_list(field)).alias(field) for field in fields))
+        return checkpoint(reduce(DataFrame.union, tables).groupBy("digest").agg(merged.alias("findings")))
+
+
 def _index(items: pa.Table, window_words: int) -> dict:
     """The benchmark as plain arrays: its words as ids, and for each window width the distinct windows by hash."""
     words = Words(items["text"].to_pylist(), lower_alphanumeric)

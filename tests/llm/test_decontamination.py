@@ -10,6 +10,7 @@ import pyarrow as pa
 from reelroute.llm import decontamination, queries
 from reelroute.llm.queries_sql import BENCHMARK_OVERLAP
 from reelroute.llm.words import Words
+from reelroute.workspace import Scratch
 from tests.llm.corpus import prose, run_sql
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -42,6 +43,24 @@ def test_spans_are_cut_out_whether_the_benchmark_is_broadcast_whole_or_in_parts(
     assert_rows(marked.select("n_hit", "item_ids"), [(20, ["0", "2", "4", "6"]), (0, [])])
 
 
+def test_a_benchmark_in_parts_stores_findings_and_no_documents(docs, frame, as_if_huge, monkeypatch):
+    store, stored = Scratch.store, []
+
+    def recording(scratch, rows):
+        table = store(scratch, rows)
+        stored.extend(table.collect())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    passages = [prose(seed, 13) for seed in range(6)]
+    items = frame([*enumerate(passages[:5]), (None, passages[5])], _ITEMS)
+    texts = docs([*[" ".join(passages)] * 30, passages[5], prose(9, 40), None])
+    marked = decontamination.with_contamination(texts, items, broadcast_bytes=300)
+    expected = [*[(78, 78, list("01234"))] * 30, (13, 13, []), (40, 0, []), (0, 0, [])]
+    assert_rows(marked.select("n_words", "n_hit", "item_ids"), expected)
+    assert 0 < len(stored) <= len(passages) + 1 and not any("text" in row for row in stored)
+
+
 def test_equal_hashes_are_not_taken_for_equal_words(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.ids), np.uint64))
     index = decontamination._index(pa.table({"item_id": ["1", "2"], "text": ["a b", "c d"]}), 13)
