@@ -74,20 +74,25 @@ def covered_length(spans: Column) -> Column:
 
 
 def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with ``replacement(span)`` in place of each span. Overlapping spans go together, as their first."""
+    """The text with ``replacement(span)`` in place of each span. Overlapping spans go together, as their first.
+
+    A text without spans stays as it is. In any other, bytes that are not UTF-8 become U+FFFD, as the spans count them.
+    """
 
     def rewrite(wide_text: Column, ordered: Column, reaches: Column) -> Column:
+        length = F.shiftright(F.octet_length(wide_text), 2)
         parts = F.zip_with(
             ordered,
             reaches,
-            lambda span, reach: F.when(span.isNull(), excerpt(wide_text, reach, F.length(text))).when(
+            lambda span, reach: F.when(span.isNull(), excerpt(wide_text, reach, length)).when(
                 span["start"] >= reach, F.concat(excerpt(wide_text, reach, span["start"]), replacement(span))
             ),
         )
         return F.array_join(parts, "")
 
     def in_order(ordered: Column) -> Column:
-        return let(fixed_width(text), lambda wide: rewrite(wide, ordered, running(ordered["end"], F.greatest)))
+        reaches = running(ordered["end"], F.greatest)
+        return let(fixed_width(F.make_valid_utf8(text)), lambda wide: rewrite(wide, ordered, reaches))
 
     return F.when(F.size(spans) > 0, let(_by_start(spans), in_order)).otherwise(text)
 

@@ -53,3 +53,13 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
     # The text is corrupted on purpose.
     damaged = spark.range(1).select(F.lit(b"a \xff b").cast("string").alias("text"))
     assert quality.with_measures(damaged).select("n_words", "word_chars").first() == (3, 3)
+
+
+def test_rewriting_keeps_the_end_of_a_text_with_bytes_that_are_not_utf8(spark):
+    # The address and the password are made up, and the text is corrupted on purpose: its first character is cut short.
+    damaged = spark.range(1).select(F.lit(b"\xf0 ann@example.org password=made-up-1 end").cast("string").alias("text"))
+    benchmark = spark.range(1).selectExpr("id item_id", "'made up' text")
+    assert pii.redact_pii(damaged).first().text == "� [EMAIL] password=made-up-1 end"
+    assert secret_scan.redact_secrets(damaged, identifiers=[]).first().text == "� ann@example.org [ASSIGN] end"
+    cut = decontamination.decontaminate(damaged, benchmark, remove="spans")
+    assert cut.first().text == "� ann@example.org password=-1 end"
