@@ -21,6 +21,8 @@ from reelroute.workspace import Scratch, checkpoint, measured_checkpoint
 # Words that mark a host as unwanted when they stand between the dots and hyphens of its name.
 BLOCKED_HOST_WORDS = ("adult", "bets", "casino", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx")
 
+_TO_LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
 # The host in an anchor's absolute address, unless the anchor is marked as no endorsement.
 _LINKED_HOST = (
     r"""(?i)<a(?![^<>]*\srel\s*=\s*["']?[\w ]*(?:nofollow|sponsored|ugc))(?=\s)[^<>]*?\shref\s*+=\s*+["']?+\s*+"""
@@ -30,7 +32,10 @@ _LINKED_HOST = (
 
 @dataclass(frozen=True)
 class Rule:
-    """``verdict``, allow or block, for the urls on ``host`` and its subdomains whose path starts with ``path``."""
+    """``verdict``, allow or block, for the urls on ``host`` and its subdomains whose path starts with ``path``.
+
+    A to Z are lower-cased in the host, as they are in the hosts of urls. A path keeps its case.
+    """
 
     verdict: str
     host: str
@@ -39,6 +44,7 @@ class Rule:
     def __post_init__(self):
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"A verdict is allow or block, not {self.verdict!r}")
+        object.__setattr__(self, "host", self.host.translate(_TO_LOWER_ASCII))
 
 
 def with_url_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

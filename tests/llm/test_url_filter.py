@@ -87,3 +87,9 @@ def test_listed_hosts_seed_the_graph_before_those_that_names_suggest(frame):
     table = frame([(f"http://{host}/", html) for host, html, _ in pages], "url string, html string")
     judged = url_filter.with_url_verdicts(table, [], listed=frame(listed, "host string, trusted boolean"))
     assert_rows(judged.select("host", "verdict"), [(host, verdict) for host, _, verdict in pages])
+
+
+def test_the_host_of_a_rule_fits_in_either_case_but_its_path_does_not(frame):
+    pages = frame([("http://www.example.org/A/1",), ("http://EXAMPLE.org/a/1",)], "url string")
+    ruled = url_filter.with_url_rules(pages, [Rule("block", "Example.ORG", "/A/")])
+    assert_rows(ruled.select("path", "rule", "verdict"), [("/A/1", "example.org/A/", "block"), ("/a/1", None, None)])
