@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, combinations
@@ -37,6 +37,13 @@ _END_BLOCK, _BLOCK_HEADER_BYTES = zstandard.COMPRESSOBJ_FLUSH_BLOCK, 3
 _SENSITIVE = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|authorization|auth\b|keys?\b|signature)"
 _WORTH_A_LOOK = "|".join([_SENSITIVE, *(pattern for pattern, _ in SHAPES.values())])
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
+# A line break with any indentation, also as it is escaped inside a quoted string.
+_BREAK = r"[ \t]*(?:\r?\n|\r|(?:\\r)?\\n)[ \t]*"
+_NEXT_PIECE = re.compile(rf"(?:\.\.?|{_BREAK})(?!-----)([A-Za-z0-9+/_-]+=?=?|=[A-Za-z0-9+/]{{4}}(?![\w+/-])|==?(?!=))")
+_LINE_END = re.compile(rf"""{_BREAK}|["']|\Z""")
+# The lines around the body of a key file. That of an encrypted key has headers before it.
+_KEY_BEGIN = re.compile(rf"-----BEGIN [A-Z0-9 ]*KEY(?: BLOCK)?-----(?:{_BREAK}[\w-]+: [^\r\n\\]*)*(?:{_BREAK})*")
+_KEY_END = re.compile(rf"{_BREAK}-----END ")
 _PLAIN_WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+|[0-9-]+")
 # Words of three or more letters in snake, kebab or camel case. A generated key hardly ever has this form.
 _IDENTIFIER = re.compile(r"\b(?:[A-Za-z][a-z]{2,19}(?:[A-Z_-][a-z]{2,19}){0,5}|[A-Z]{3,20}(?:_[A-Z]{2,20}){0,5})\b")
@@ -56,6 +63,9 @@ class NoveltyRule:
 
     It starts at most ``reach`` characters after a sensitive word. Compressed behind ``context_chars`` of the text on
     either side, it adds at least ``min_bytes``, and at least ``min_bytes_per_char`` for each of its characters.
+
+    A secret may go on across line breaks and dots, as key files and signed tokens do. Only its first piece has to be
+    within ``reach``, and pieces that are too short or too regular to count alone are reported with the others.
     """
 
     reach: int = 48
@@ -133,13 +143,62 @@ def _secrets(text: str, compressor: zstandard.ZstdCompressor, rule: NoveltyRule)
     ]
     found.sort(key=lambda secret: secret[1])
     starts, reaches = [secret[1] for secret in found], [0, *accumulate((secret[2] for secret in found), max)]
-    sensitive = re.compile(_SENSITIVE, re.ASCII)
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if reaches[bisect_right(starts, start)] >= end or _PLAIN_WORD.fullmatch(match[0]):
-            continue
-        if sensitive.search(text, max(0, start - rule.reach), start):
-            added = added_bytes(start, end)
-            if added >= max(rule.min_bytes, rule.min_bytes_per_char * (end - start)):
-                found.append((NOVEL, start, end, added / (end - start)))
+    for pieces in _sensitive_runs(text, rule.reach):
+        added = [added_bytes(*piece) for piece in pieces]
+        for number in _secret_pieces(text, pieces, added, rule):
+            start, end = pieces[number]
+            if reaches[bisect_right(starts, start)] < end:
+                found.append((NOVEL, start, end, added[number] / (end - start)))
     return sorted(found, key=lambda secret: secret[1])
+
+
+def _sensitive_runs(text: str, reach: int) -> Iterator[list[tuple[int, int]]]:
+    """The span of each candidate in a sensitive place, and those of the pieces that line breaks or dots join to it."""
+    sensitive, position = re.compile(_SENSITIVE, re.ASCII), 0
+    # After an escaped line break, a candidate starts one character early, at its letter.
+    bodies = {header.end() - early for header in _KEY_BEGIN.finditer(text) for early in (0, 1)}
+    while match := _CANDIDATE.search(text, position):
+        start, position = match.span()
+        if _PLAIN_WORD.fullmatch(match[0]):
+            continue
+        if start in bodies or sensitive.search(text, max(0, start - reach), start):
+            pieces = [match.span()]
+            while piece := _NEXT_PIECE.match(text, position):
+                pieces.append(piece.span(1))
+                position = piece.end()
+                # Only a further part of a token, or a key file's checksum, can follow a short piece.
+                if not (_CANDIDATE.match(piece[1]) or text.startswith((".", "\n=", "\r\n="), position)):
+                    break
+            yield pieces
+
+
+def _secret_pieces(text: str, pieces: list[tuple[int, int]], added: list[int], rule: NoveltyRule) -> Sequence[int]:
+    """The numbers of the pieces of a run that belong to a secret, given the bytes that each adds.
+
+    If any is novel, these are all the lines of a key file. Elsewhere they are the novel ones and, except for names,
+    those before a novel one and those that go on from the last: after a dot, or as a whole line that is no longer.
+    """
+    values = [text[start:end] for start, end in pieces]
+    novel = {number for number, value in enumerate(values) if _is_novel(value, added[number], rule)}
+    if not novel:
+        return []
+    if _KEY_END.match(text, pieces[-1][1]):
+        return range(len(pieces))
+    last = max(novel)
+    for start, end in pieces[last + 1 :]:
+        is_wrapped = end - start <= len(values[last]) and _LINE_END.match(text, end)
+        if _is_name(text[start:end]) or not (is_wrapped or text[start - 1] == "."):
+            break
+        last += 1
+    # A name before a key, as in a dotted path, is no part of it.
+    return [number for number in range(last + 1) if number in novel or not _is_name(values[number])]
+
+
+def _is_novel(value: str, added: int, rule: NoveltyRule) -> bool:
+    if not _CANDIDATE.match(value) or _PLAIN_WORD.fullmatch(value):
+        return False
+    return added >= max(rule.min_bytes, rule.min_bytes_per_char * len(value))
+
+
+def _is_name(value: str) -> bool:
+    return bool(_PLAIN_WORD.fullmatch(value) or _IDENTIFIER.fullmatch(value))

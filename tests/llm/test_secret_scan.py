@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import random
 import re
@@ -85,3 +86,44 @@ def test_redaction_leaves_nothing_to_find(docs):
     texts = [None, "", f"é token = '{'ab12' * 10}' ok", f"signature {_key(2)}."]
     redacted = secret_scan.redact_secrets(docs(texts).withColumn("size", F.lit(-1)), length="size")
     assert_rows(redacted, [(0, None, -1), (1, "", -1), (2, "é [ASSIGN]' ok", 14), (3, "signature [NOVEL].", 18)])
+
+
+def _redacted(docs, texts: list[str]) -> list[str]:
+    return [text for _, text in rows_of(secret_scan.redact_secrets(docs(texts)))]
+
+
+def _wrapped(data: bytes) -> list[str]:
+    return re.findall(".{1,64}", base64.b64encode(data).decode())
+
+
+def test_key_files_are_redacted_whole(docs):
+    # Made up for the test: random bytes, with last lines of every length and with lines that compress well.
+    rng = random.Random(1)
+    bodies = [_wrapped(rng.randbytes(size)) for size in range(1153, 1201)]
+    bodies.append(_wrapped(b"abc" * 16 + rng.randbytes(96) + bytes(48) + rng.randbytes(48) + bytes(30)))
+    texts, expected = [], []
+    for headers in ([], ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'0' * 32}", ""]):
+        before, after = ["-----BEGIN RSA PRIVATE KEY-----", *headers], ["-----END RSA PRIVATE KEY-----", "Thanks"]
+        for line_break in ("\n", "\r\n", "\n    "):
+            texts += [line_break.join(before + body + after) for body in bodies]
+            expected += [line_break.join(before + ["[NOVEL]"] * len(body) + after) for body in bodies]
+    assert _redacted(docs, texts) == [text.replace("0" * 32, "[HEX]") for text in expected]
+    (quoted,) = _redacted(docs, [texts[0].replace("\n", r"\n")])
+    assert re.fullmatch(r"-----BEGIN RSA PRIVATE KEY-----(\\n?\[NOVEL\]){25}\\n-----END .*", quoted)
+
+
+def test_tokens_in_several_pieces_are_redacted_whole(docs):
+    # Made up for the test: the tokens are signed with random characters.
+    parts = [b'{"alg":"HS256","typ":"JWT"}', b'{"sub":"4711","name":"Nobody","iat":1500000000}', b'["read"],' * 30]
+    header, *claims = (base64.urlsafe_b64encode(part).decode().rstrip("=") for part in [*parts, b"{}"])
+    texts = [f"Authorization: Bearer {header}.{own}.{_key(1, size)}. Done" for own in claims for size in (8, 43, 342)]
+    assert _redacted(docs, texts) == ["Authorization: Bearer [NOVEL].[NOVEL].[NOVEL]. Done"] * len(texts)
+    wrapped = "secret: " + "\n".join(_wrapped(random.Random(1).randbytes(148)))
+    assert _redacted(docs, [wrapped]) == ["[ASSIGN]\n[NOVEL]\n[NOVEL]\n[NOVEL]"]
+
+
+def test_what_merely_follows_a_secret_stays(docs):
+    # The keys are made up for the test.
+    rests = ["\nproduction_database_connection_string\n", ".json", "\nThanks", "\nx1 = 2", "\n=====\n"]
+    rests.append(f"\n{prose(1, 30)}\n{_key(2)}")
+    assert _redacted(docs, [f"key {_key(1)}{rest}" for rest in rests]) == [f"key [NOVEL]{rest}" for rest in rests]
