@@ -112,10 +112,10 @@ def vector_knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vector_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours for every embedding, found by visiting only a part of the others."""
+    """Five near neighbours for every embedding, from a part of the others that holds about 90% of the true five."""
     vectors = read_embeddings(spark, data_dir).drop("label")
     index = NeighborIndex(vectors, ["embedding"], ["vec_id"], K + 1)
-    found = classify.with_other_neighbors(vectors, index, index.search_approximately(vectors), "vec_id")
+    found = classify.with_other_neighbors(vectors, index, index.search_approximately(vectors, recall=0.9), "vec_id")
     return classify.ranked_neighbors(found).select(
         "vec_id", "neighbor_rank", F.col("neighbor.vec_id").alias("neighbor_id"), "neighbor.distance"
     )

@@ -118,6 +118,15 @@ def test_approximate_neighbors_are_mostly_the_true_ones(spark, data_dir):
     assert n_close >= 0.95 * len(rows) and n_true >= 0.6 * len(rows)
 
 
+def test_nine_in_ten_approximate_neighbors_are_the_true_ones(spark, larger_dir):
+    vectors = {vec_id: np.array(vector) for vec_id, vector, _ in rows_of(run_sql(WHOLE_VECTORS, larger_dir))}
+    matrix = np.array(list(vectors.values()))
+    fifth = {vec_id: np.sort(np.linalg.norm(matrix - vector, axis=1))[5] for vec_id, vector in vectors.items()}
+    rows = rows_of(neighbors.approx_vector_neighbors(spark, larger_dir))
+    recall = sum(distance <= fifth[vec_id] + 1e-12 for vec_id, _, _, distance in rows) / (5 * len(vectors))
+    assert recall >= 0.9
+
+
 @on_every_dataset
 def test_quick_fit_costs_about_as_little_as_five_passes(spark, data_dir):
     points = np.array(rows_of(run_sql(_PLANE_POINTS, data_dir))).reshape(-1, 2)
