@@ -7,6 +7,7 @@ with the fewest bits per character, and is marked as rejected if texts of that l
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +23,8 @@ from reelroute.llm.batches import from_texts, per_text
 from reelroute.llm.columns import text_of, with_fields
 from reelroute.llm.words import Words, lower_letter
 from reelroute.operators.joins import join_lookup
-from reelroute.workspace import Scratch
+from reelroute.operators.ranking import number_rows
+from reelroute.workspace import Scratch, small_frame
 
 UNDETERMINED = "und"
 
@@ -59,9 +61,10 @@ def fit(
 ) -> LanguageModels:
     """Fit models to all rows that have a language and a letter. Repeated rows all count.
 
-    ``max_ngrams`` bounds what is collected and broadcast. Languages share it equally, and each keeps its most frequent
-    n-grams; the probability of the others passes to the lower orders. The rejection limits are set so that they would
-    reject ``reject_rate`` of one in ``calibration_folds`` texts, under models fitted without those texts.
+    ``max_ngrams`` bounds what is collected and broadcast. Languages share it equally, and so do the orders of a
+    language, where what a lower one does not need goes to those above. Each order keeps its most frequent n-grams; the
+    probability of the others passes to the lower orders. The rejection limits are set so that they would reject
+    ``reject_rate`` of one in ``calibration_folds`` texts, under models fitted without those texts.
     """
     rows = labelled.select(text_of(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna(subset="lang")
     rows = rows.withColumn("held_back", F.pmod(F.xxhash64("text"), F.lit(calibration_folds)) == 0)
@@ -92,35 +95,56 @@ def with_language(docs: DataFrame, models: LanguageModels, text: str = "text") -
 
 
 def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
-    """``(lang, gram, n, order)``. Below the highest order, ``n`` counts the different characters seen before."""
+    """``(lang, gram, n, seen, order)``, where ``seen`` counts occurrences.
+
+    So does ``n`` at the highest order. Below it, ``n`` counts the different characters seen before.
+    """
     endings = F.array(*(F.substring("gram", first, order) for first in range(1, order))).cast("array<string>")
-    extended = counts.select("lang", F.explode(endings).alias("gram")).distinct()
-    grams = counts.union(extended.groupBy("lang", F.substring("gram", 2, order)).count())
+    extended = counts.withColumn("gram", F.explode(endings)).groupBy("lang", "gram").agg(F.sum("n").alias("seen"))
+    lower = extended.groupBy("lang", F.substring("gram", 2, order)).agg(F.count("*"), F.sum("seen"))
+    grams = counts.withColumn("seen", F.col("n")).union(lower)
     return grams.withColumn("order", F.length("gram"))
 
 
 def _discounted_shares(grams: DataFrame) -> DataFrame:
-    """``(lang, gram, n, share)``, where the share is ``n`` less its order's discount, over its context's total."""
+    """``grams`` with ``share`` in place of ``n``: that less its order's discount, over its context's total."""
     once, twice = (F.count_if(F.col("n") == n) + 1 for n in (1, 2))
     discounts = grams.groupBy("lang", "order").agg(F.least(once / (once + 2 * twice), F.lit(0.95)).alias("discount"))
     # A context has one row per character that follows it.
     context = Window.partitionBy("lang", F.left("gram", F.col("order") - 1))
     share = (F.col("n") - F.col("discount")) / F.sum("n").over(context)
-    return join_lookup(grams, discounts, ["lang", "order"]).select("lang", "gram", "n", share.alias("share"))
+    return join_lookup(grams, discounts, ["lang", "order"]).withColumn("share", share).drop("n", "discount")
 
 
 def _estimate(counts: DataFrame, order: int, max_ngrams: int, scratch: Scratch) -> dict[str, tuple]:
     shares = scratch.store(_discounted_shares(scratch.store(_with_lower_orders(counts, order))))
-    room = max_ngrams / max(1, shares.select("lang").distinct().count())
-    # A language has fewer different counts than the square root of twice their sum.
-    as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-    kept_counts = shares.groupBy("lang", "n").count().withColumn("rank", as_frequent).where(F.col("rank") <= room)
-    cutoffs = kept_counts.groupBy("lang").agg(F.min("n").alias("least"))
-    kept = join_lookup(shares, cutoffs, ["lang"]).where(F.col("n") >= F.col("least")).drop("n", "least").toArrow()
+    kept = _pruned(shares, order, max_ngrams).select("lang", "gram", "share").toArrow()
     languages = sorted(pc.unique(kept["lang"]).to_pylist())
     return {lang: _hash_table(kept.filter(pc.field("lang") == lang), order) for lang in languages}
 
 
+def _pruned(shares: DataFrame, order: int, max_ngrams: int) -> DataFrame:
+    """The most frequent n-grams that fit the room of their language and order. A tie goes by a hash of the n-gram.
+
+    No order has fewer n-grams than the one below it, so the highest is the first to lose any.
+    """
+    group = ["lang", "order"]
+    sizes = sorted(shares.groupBy(*group).count().collect())
+    languages = {lang for lang, _, _ in sizes}
+    left, rooms = {lang: max_ngrams // len(languages) for lang in languages}, []
+    for lang, own_order, size in sizes:
+        room = min(size, math.ceil(left[lang] / (order - own_order + 1)))
+        left[lang] -= room
+        if room < size:
+            rooms.append((lang, own_order, room))
+    if not rooms:
+        return shares
+    crowded = small_frame(shares.sparkSession, rooms, "lang string, order int, room bigint")
+    grams = join_lookup(shares, crowded, group, "left")
+    ranked = number_rows(grams.dropna(subset="room"), group, [F.desc("seen"), F.xxhash64("gram"), "gram"], "rank")
+    return grams.where(F.isnull("room")).unionByName(ranked.where(F.col("rank") <= F.col("room")).drop("rank"))
+
+
 def _hash_table(grams: pa.Table, order: int) -> tuple[np.ndarray, ...]:
     chars = arrays.code_points("".join(pc.utf8_lpad(grams["gram"], order, "\0").to_pylist())).reshape(-1, order)
     keys = _hash_rows(chars)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from reelroute.llm import arrays, language_id, queries
+from reelroute.session import using_settings
 from reelroute.workspace import small_frame
 from tests.llm.corpus import prose, run_sql, texts_in
-from tests.support import rows_of
+from tests.support import AS_IF_HUGE, rows_of
 
 _SYLLABLES = {"aa": "ba ke di mo lu", "bb": "sch ung ei är tz", "cc": "да ро ми ст ль"}
 _TRAINING = [(prose(seed, 5 + seed % 40, own), lang) for lang, own in _SYLLABLES.items() for seed in range(200)]
@@ -65,6 +67,20 @@ def test_pruned_models_stay_bounded_and_normalised_and_ties_go_to_the_first(docs
     assert rows_of(language_id.with_language(docs(["bake"]), models).select("lang_pred", "score")) == [("yy", 0.5)]
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "as_if_huge"])
+def test_every_order_keeps_its_share_when_long_ngrams_are_frequent_and_tied(spark, frame, settings):
+    text = " ".join(map("".join, product("abcd", repeat=5)))
+    with using_settings(spark, settings):
+        models = language_id.fit(frame([(text, "aa")] * 10, "text string, lang string"), max_ngrams=300)
+    kept = []
+    for order in range(1, 6):
+        grams = np.array(list(product(map(ord, "abcd "), repeat=order)))
+        kept.append(np.isin(language_id._hash_rows(grams), models.tables["aa"][0]).sum())
+    assert kept == [5, 24, 91, 90, 90]
+    (unseen,) = language_id.probabilities([models.tables["aa"]], arrays.code_points("zzzza").reshape(1, 5))
+    assert unseen > 0.1
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     truth = dict(rows_of(run_sql("SELECT doc_id, lang FROM documents", sample_dir)))
     held_out = [row for row in queries.languages(spark, sample_dir).collect() if row.held_out]
