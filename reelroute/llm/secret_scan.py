@@ -63,6 +63,7 @@ class NoveltyRule:
 
     It starts at most ``reach`` characters after a sensitive word. Compressed behind ``context_chars`` of the text on
     either side, it adds at least ``min_bytes``, and at least ``min_bytes_per_char`` for each of its characters.
+    Short names compress no better than short keys, so a string made of words must also add ``min_name_bytes``.
 
     A secret may go on across line breaks and dots, as key files and signed tokens do. Only its first piece has to be
     within ``reach``, and pieces that are too short or too regular to count alone are reported with the others.
@@ -70,8 +71,9 @@ class NoveltyRule:
 
     reach: int = 48
     context_chars: int = 512
-    min_bytes: int = 16
+    min_bytes: int = 12
     min_bytes_per_char: float = 0.75
+    min_name_bytes: int = 16
 
 
 def common_identifiers(docs: DataFrame, text: str = "text", n_identifiers: int = 4096) -> list[str]:
@@ -197,8 +199,10 @@ def _secret_pieces(text: str, pieces: list[tuple[int, int]], added: list[int], r
 def _is_novel(value: str, added: int, rule: NoveltyRule) -> bool:
     if not _CANDIDATE.match(value) or _PLAIN_WORD.fullmatch(value):
         return False
+    if _is_name(value) and added < rule.min_name_bytes:
+        return False
     return added >= max(rule.min_bytes, rule.min_bytes_per_char * len(value))
 
 
 def _is_name(value: str) -> bool:
-    return bool(_PLAIN_WORD.fullmatch(value) or _IDENTIFIER.fullmatch(value))
+    return any(form.fullmatch(value.strip("_-=")) for form in (_PLAIN_WORD, _IDENTIFIER))

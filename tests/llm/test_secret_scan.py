@@ -127,3 +127,12 @@ def test_what_merely_follows_a_secret_stays(docs):
     rests = ["\nproduction_database_connection_string\n", ".json", "\nThanks", "\nx1 = 2", "\n=====\n"]
     rests.append(f"\n{prose(1, 30)}\n{_key(2)}")
     assert _redacted(docs, [f"key {_key(1)}{rest}" for rest in rests]) == [f"key [NOVEL]{rest}" for rest in rests]
+
+
+def test_generated_keys_of_twelve_to_fifteen_characters_are_novel_but_such_names_are_not(docs):
+    # The keys are made up for the test.
+    leads = ["pwd=", "passphrase: ", "Bearer "]
+    texts = [lead + _key(size, size) for size in range(12, 16) for lead in leads]
+    assert _redacted(docs, texts) == [f"{lead}[NOVEL]" for lead in leads] * 4
+    names = [f"key = {name}" for name in ("max_line_width", "readFromDisk", "RETRY_TIMEOUT", "--dry-run-only")]
+    assert _redacted(docs, names) == names
