@@ -110,7 +110,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     """``(host, trust, distrust)`` for every host that a seed reaches.
 
     Each seed starts with one unit. In every round a host keeps ``1 - damping`` of what has reached it and shares the
-    rest evenly among its neighbours. The rounds end when no host has more than ``tolerance`` left to pass on.
+    rest evenly among its neighbours. The rounds end when all hosts together have no more than ``tolerance`` left to
+    pass on. That bounds every host's error, even if all that is left would have met in one host.
     """
     if not (0 < damping < 1 and tolerance > 0):
         raise ValueError("The damping must lie between 0 and 1, and the tolerance above 0")
@@ -120,11 +121,11 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     with Scratch(links.sparkSession) as scratch:
         degrees = steps.groupBy(*node).agg(F.count("*").alias("degree"))
         steps = scratch.store(join_lookup(steps, degrees, node, fact_count="degree"))
-        waves = [measured_checkpoint(seeds.withColumn("mass", F.lit(1.0)), most=F.max("mass"))]
-        while (waves[-1].totals["most"] or 0) > tolerance:
+        waves = [measured_checkpoint(seeds.withColumn("mass", F.lit(1.0)), left=F.sum("mass"))]
+        while (waves[-1].totals["left"] or 0) > tolerance:
             moved = join_lookup(steps, waves[-1], node).groupBy(F.col("next").alias("host"), "trusted")
             arrived = moved.agg(F.sum(damping * F.col("mass") / F.col("degree")).alias("mass"))
-            waves.append(measured_checkpoint(arrived, most=F.max("mass")))
+            waves.append(measured_checkpoint(arrived, left=F.sum("mass")))
 
     reached = waves[0].frame
     for wave in waves[1:]:

@@ -54,6 +54,15 @@ def test_propagation_equals_the_solution_of_the_linear_system(frame):
     assert scores == pytest.approx(np.column_stack([solve(matrix, source), solve(matrix.T, target)]), abs=1e-3)
 
 
+def test_distrust_that_fans_out_thinly_and_back_in_still_blocks(frame):
+    feeders = [f"http://feeder{number}.org/" for number in range(1000)]
+    pages = [(url, "<a href='http://casino.org'>") for url in feeders]
+    pages.append(("http://hub.org/", "".join(f"<a href='{url}'>" for url in feeders)))
+    judged = url_filter.with_url_verdicts(frame(pages, "url string, html string"), [])
+    (hub,) = judged.where("host = 'hub.org'").collect()
+    assert (hub.distrust, hub.verdict) == (pytest.approx(0.15 * 0.85**2), "block")
+
+
 def test_hosts_that_link_to_blocked_ones_are_blocked_unless_trusted(frame, as_if_huge):
     pages = [
         ("good.org", '<a href="http://friend.org/x">', "allow"),
