@@ -74,6 +74,11 @@ class Targets:
             positions[chunk], distances[chunk] = target[chosen], squared[chosen]
         return positions, distances
 
+    def may_reach(self, points: np.ndarray, squared_reach: np.ndarray) -> np.ndarray:
+        """A mask of the points that may have a target within their reach. Doubt always keeps a point in."""
+        estimates, margin = self.estimate(points)
+        return ~(estimates.min(axis=1) > squared_reach * (1 + 3 * SLACK) + 3 * margin[:, 0])
+
 
 def _bound_on_kth(values: np.ndarray, k: int) -> np.ndarray:
     """Per row, a value that ``k`` entries do not exceed, and seldom more: the k-th lowest minimum of many groups."""

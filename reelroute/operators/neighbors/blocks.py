@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelroute.functions.distances import Targets, as_matrix
+from reelroute.functions.distances import Targets, as_matrix, chunks
 from reelroute.operators import skew
 from reelroute.operators.ranking import top_k_per_group
 from reelroute.session import shuffle_partitions
@@ -67,42 +67,94 @@ class BlockSearch:
         if not queries.num_rows or not train.num_rows:
             return self._arrow_schema.empty_table()
         train = train.sort_by(self._order, null_placement="at_start")
+        positions, squared = self._nearest(queries, train)
+        is_found = positions < train.num_rows
+        found = train.select(self._payload).take(positions[is_found])
+
+        list_type = self._arrow_schema.field("neighbors").type
+        payload = [column.combine_chunks() for column in found.columns]
+        neighbors = pa.StructArray.from_arrays([np.sqrt(squared[is_found]), *payload], ["distance", *self._payload])
+        lists = pa.ListArray.from_arrays(list_offsets(is_found), neighbors.cast(list_type.value_type), type=list_type)
+        return pa.Table.from_arrays([*queries.select(self.keys).columns, lists], schema=self._arrow_schema)
+
+    def _nearest(self, queries: pa.Table, train: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and squared distances of each query's nearest rows. A position past the last row is none."""
         points = as_matrix(queries, self.features)
         positions, squared = np.empty((len(points), 0), np.int64), np.empty((len(points), 0))
         for first in range(0, train.num_rows, _SLICE_ROWS):
             found = Targets(as_matrix(train.slice(first, _SLICE_ROWS), self.features)).nearest(points, self.k)
-            positions, squared = np.hstack([positions, first + found[0]]), np.hstack([squared, found[1]])
-            nearest = np.argsort(np.sqrt(squared), axis=1, kind="stable")[:, : self.k]
-            positions, squared = np.take_along_axis(positions, nearest, 1), np.take_along_axis(squared, nearest, 1)
+            positions, squared = self._first_k([positions, first + found[0]], [squared, found[1]])
+        return positions, squared
 
-        list_type = self._arrow_schema.field("neighbors").type
-        payload = [column.combine_chunks() for column in train.select(self._payload).take(positions.ravel()).columns]
-        neighbors = pa.StructArray.from_arrays([np.sqrt(squared).ravel(), *payload], ["distance", *self._payload])
-        offsets = np.arange(0, positions.size + 1, positions.shape[1], dtype=np.int32)
-        lists = pa.ListArray.from_arrays(offsets, neighbors.cast(list_type.value_type), type=list_type)
-        return pa.Table.from_arrays([*queries.select(self.keys).columns, lists], schema=self._arrow_schema)
+    def _first_k(self, positions: Sequence[np.ndarray], squared: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        positions, squared = np.hstack(positions), np.hstack(squared)
+        nearest = np.lexsort((positions, np.sqrt(squared)))[:, : self.k]
+        return np.take_along_axis(positions, nearest, 1), np.take_along_axis(squared, nearest, 1)
+
+
+class BundleSearch(BlockSearch):
+    """Searches a block that holds several cells, of which each query visits only some.
+
+    A training row's ``_slot`` numbers its cell within the block, and a query's ``_slots`` has a bit for each.
+    """
+
+    def _nearest(self, queries: pa.Table, train: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        points, slots = as_matrix(queries, self.features), train.column("_slot").to_numpy()
+        bits = np.frombuffer(b"".join(queries.column("_slots").to_pylist()), np.uint8).reshape(len(points), -1)
+        positions, squared = np.full((len(points), self.k), train.num_rows), np.full((len(points), self.k), np.inf)
+        for slot in np.unique(slots).tolist():
+            visitors, cell = np.flatnonzero(bits[:, slot // 8] & (128 >> slot % 8)), np.flatnonzero(slots == slot)
+            for members in np.array_split(cell, math.ceil(len(cell) / _SLICE_ROWS)):
+                targets = Targets(as_matrix(train.take(members), self.features))
+                for chunk in chunks(len(visitors), max(len(members), points.shape[1])):
+                    rows = visitors[chunk]
+                    # Once the lists are full, most cells have nothing to add to them.
+                    if np.isfinite(squared[rows, -1]).any():
+                        rows = rows[targets.may_reach(points[rows], squared[rows, -1])]
+                    found = targets.nearest(points[rows], self.k)
+                    merged = self._first_k([positions[rows], members[found[0]]], [squared[rows], found[1]])
+                    positions[rows], squared[rows] = merged
+        return positions, squared
+
+
+def list_offsets(mask: np.ndarray) -> np.ndarray:
+    """Where each row's list begins and ends, if it has one item per true entry."""
+    return np.concatenate([[0], np.cumsum(mask.sum(axis=1))]).astype(np.int32)
 
 
 def compare_tiles(
-    queries: DataFrame, train: DataFrame, shapes: Mapping[int, tuple], search: BlockSearch, work: SearchWork
+    queries: DataFrame,
+    train: DataFrame,
+    shapes: Mapping[int, tuple],
+    n_pairs: int,
+    search: BlockSearch,
+    work: SearchWork,
 ) -> DataFrame:
-    """Search the training rows of each query's ``_cell``, with one partial list per query and block of those.
+    """Search the training rows of each query's ``_bundle``, with one partial list per query and block of those.
 
-    ``shapes`` gives each cell's number of queries and of training rows, and the number of blocks to cut either into.
+    ``shapes`` gives each bundle's number of queries and of training rows, and the number of blocks to cut either
+    into. ``n_pairs`` is the number of distances that the search takes.
     """
-    spark, tile_keys = queries.sparkSession, ["_cell", "_left_part", "_right_part"]
-    n_pairs = sum(n_queries * n_train for n_queries, n_train, _, _ in shapes.values())
+    spark = queries.sparkSession
     work.n_pairs += n_pairs
     work.n_shuffled += sum(n_queries * right + n_train * left for n_queries, n_train, left, right in shapes.values())
-    ways = [(cell, *shape[2:]) for cell, shape in shapes.items()]
-    layout = small_frame(spark, ways, "_cell int, left_ways int, right_ways int")
+    ways, n_tiles = [], 0
+    for bundle, (_, _, left, right) in sorted(shapes.items()):
+        ways.append((bundle, left, right, n_tiles))
+        n_tiles += left * right
+    layout = small_frame(spark, ways, "_bundle int, left_ways int, right_ways int, _first_tile int")
     # Renaming gives the columns identities of their own, as both sides may stem from one table.
-    visited = train.toDF(*train.columns).join(F.broadcast(layout), "_cell", "left_semi")
-    # Tiles are few and costly. Spare partitions make it less likely that several are hashed to one task.
-    n_tasks = min(1 + tasks_for_pairs(n_pairs), 4 * shuffle_partitions(spark))
+    visited = train.toDF(*train.columns).join(F.broadcast(layout), "_bundle", "left_semi")
+    # Tiles are few and costly, so they are dealt to the tasks in turn. Hashing would give some tasks several.
+    n_tasks = max(1, min(n_tiles, 1 + tasks_for_pairs(n_pairs), 4 * shuffle_partitions(spark)))
+    number = F.col("_first_tile") + F.col("_left_part") * F.col("right_ways") + F.col("_right_part")
     query_tiles, train_tiles = (
-        side.repartition(n_tasks, *tile_keys).groupBy(*tile_keys)
-        for side in skew.tile(queries, visited, layout, "_cell")
+        side.join(F.broadcast(layout), "_bundle")
+        .withColumn("_tile", number)
+        .drop(*layout.columns, "_left_part", "_right_part")
+        .repartitionById(n_tasks, "_tile")
+        .groupBy("_tile")
+        for side in skew.tile(queries, visited, layout, "_bundle")
     )
     return query_tiles.cogroup(train_tiles).applyInArrow(lambda q, t: search.compare(q, t), search.schema)
 

@@ -3,6 +3,9 @@
 Each training row belongs to the cell of its nearest pivot. A query is shuffled only to the cells that can hold one
 of its neighbours, which the triangle inequality decides (Lu, Shen, Chen and Ooi, "Efficient Processing of k Nearest
 Neighbor Joins using MapReduce", VLDB 2012). Crowded cells are cut into tiles, so every task has a bounded size.
+
+Where queries visit many cells each, consecutive cells are bundled. A query is then shuffled once per bundle, with one
+bit per cell, and comes back with one list of neighbours per bundle.
 """
 
 from __future__ import annotations
@@ -22,12 +25,14 @@ from pyspark.sql import types as T
 from reelroute.functions.distances import SLACK, Targets, as_matrix, chunks
 from reelroute.operators.clustering.fitting import fit_passes
 from reelroute.operators.clustering.passes import Centroids, Points
-from reelroute.operators.neighbors.blocks import BlockSearch, SearchWork, compare_tiles
+from reelroute.operators.neighbors.blocks import BundleSearch, SearchWork, compare_tiles, list_offsets
 from reelroute.session import search_block_rows
 from reelroute.workspace import Measured, checkpoint
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_TILES_PER_CORE = 2
+
 
 @dataclass(frozen=True)
 class SearchLayout:
@@ -37,6 +42,7 @@ class SearchLayout:
     beyond that, cells grow and are cut into more tiles. For an approximate search they are trained by
     ``training_passes`` of k-means. ``trial_queries`` are searched exactly to see what the cells are worth. An exact
     search that would compare more than ``most_pair_share`` of all pairs uses a grid of ``grid_block_bytes`` instead.
+    That size also bounds a bundle of cells, and the block of queries that meets it.
     """
 
     fewest_cells: int = 16
@@ -88,11 +94,24 @@ class Pivots:
 Router = Callable[[Pivots, pa.RecordBatch, np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
+class Routed:
+    """Checkpointed queries with their ``_visits`` to bundles of ``width`` consecutive cells.
+
+    A visit has the number of the ``_bundle``, a bit per cell in ``_slots``, and the ``_n_rows`` of the cells picked.
+    """
+
+    frame: DataFrame
+    width: int
+
+
 class Cells:
     """Training rows, of which there must be some, with the number of the nearest pivot in ``vectors`` in ``_cell``."""
 
-    def __init__(self, train: Measured, features: Sequence[str], vectors: np.ndarray):
+    def __init__(self, train: Measured, features: Sequence[str], vectors: np.ndarray, layout: SearchLayout):
         self._spark, self._features = train.frame.sparkSession, list(features)
+        self._n_tiles = _TILES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        self._bundle_rows = max(1, layout.grid_block_bytes * train.n_rows // train.n_bytes)
         located = checkpoint(_with_cell(train.frame, self._features, vectors))
         sizes, radii = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
         for cell, size, radius in located.groupBy("_cell").agg(F.count("*"), F.max("_radius")).collect():
@@ -101,30 +120,46 @@ class Cells:
         self.pivots = Pivots(vectors, sizes, radii)
         self._shared_pivots = self._spark.sparkContext.broadcast((vectors, sizes, radii))
 
-    def route(self, queries: DataFrame, router: Router) -> DataFrame:
-        """Add ``_cells``, the non-empty cells that ``router`` picks for each query, and checkpoint the result."""
+    def bundle_width(self, n_queries: int, cells_per_query: float) -> int:
+        """The number of cells per bundle that shuffles the fewest rows, with bounded tiles and work for every core."""
+        n_train = int(self.pivots.sizes.sum())
+        # Square tiles need the fewest copies of rows.
+        n_square = math.isqrt(self._n_tiles * n_train // max(1, n_queries))
+        n_bundles = max(math.ceil(n_train / self._bundle_rows), min(self._n_tiles, n_square))
+        n_blocks = max(math.ceil(n_queries / self._bundle_rows), self._n_tiles / n_bundles)
+        if n_queries * cells_per_query + n_train <= n_queries * n_bundles + n_train * n_blocks:
+            return 1
+        return math.ceil(len(self.pivots.sizes) / n_bundles)
+
+    def route(self, queries: DataFrame, router: Router, width: int = 1) -> Routed:
+        """Note the non-empty cells that ``router`` picks for each query, by bundles of ``width`` cells."""
         shared, features = self._shared_pivots, self._features
 
-        def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivots = Pivots(*shared.value)
             for batch in batches:
                 for chunk in chunks(batch.num_rows, len(pivots.sizes)):
                     mask = router(pivots, batch[chunk], as_matrix(batch[chunk], features)) & (pivots.sizes > 0)
-                    offsets = np.concatenate([[0], np.cumsum(mask.sum(axis=1))]).astype(np.int32)
-                    cells = pa.ListArray.from_arrays(offsets, np.nonzero(mask)[1].astype(np.int32))
-                    yield batch[chunk].append_column("_cells", cells)
+                    yield batch[chunk].append_column("_visits", _visits(mask, pivots.sizes, width))
 
-        schema = T.StructType([*queries.schema, T.StructField("_cells", T.ArrayType(T.IntegerType()))])
-        return checkpoint(queries.mapInArrow(add_cells, schema))
+        visit = T.StructType.fromDDL("_bundle int, _slots binary, _n_rows bigint")
+        schema = T.StructType([*queries.schema, T.StructField("_visits", T.ArrayType(visit))])
+        return Routed(checkpoint(queries.mapInArrow(add_visits, schema)), width)
 
-    def visit(self, routed: DataFrame, search: BlockSearch, work: SearchWork) -> DataFrame:
+    def visit(self, routed: Routed, search: BundleSearch, work: SearchWork) -> DataFrame:
         """Search each routed query's cells. The result has one partial list per query and block of training rows."""
-        visits = routed.select(*dict.fromkeys(search.keys + search.features), F.explode("_cells").alias("_cell"))
-        block_rows, shapes = search_block_rows(self._spark), {}
-        for cell, n_visits in visits.groupBy("_cell").count().collect():
-            n_members = int(self.pivots.sizes[cell])
-            shapes[cell] = n_visits, n_members, math.ceil(n_visits / block_rows), math.ceil(n_members / block_rows)
-        return compare_tiles(visits, self.members, shapes, search, work)
+        visits = routed.frame.select(*dict.fromkeys(search.keys + search.features), F.inline("_visits"))
+        loads = visits.groupBy("_bundle").agg(F.count("*"), F.sum("_n_rows")).collect()
+        block_rows, width, shapes = search_block_rows(self._spark), routed.width, {}
+        n_pairs, most_rows = sum(load[2] for load in loads), self._bundle_rows if width > 1 else block_rows
+        for bundle, n_visits, bundle_pairs in loads:
+            sizes = self.pivots.sizes[bundle * width : (bundle + 1) * width].tolist()
+            right = max(math.ceil(max(sizes) / block_rows), round(sum(sizes) / most_rows))
+            n_tiles = self._n_tiles * bundle_pairs / n_pairs if width > 1 else 1
+            shapes[bundle] = n_visits, sum(sizes), max(math.ceil(n_visits / most_rows), round(n_tiles / right)), right
+        places = {"_bundle": F.floor(F.col("_cell") / width).cast("int"), "_slot": F.col("_cell") % width}
+        members = self.members.withColumns(places).drop("_cell")
+        return compare_tiles(visits.drop("_n_rows"), members, shapes, n_pairs, search, work)
 
 
 def nearest_cells(n_cells: int, n_rows: int) -> Router:
@@ -160,6 +195,18 @@ def sample_rows(rows: Measured, n: int) -> pa.Table:
     return rows.frame.where(lot < 2 * n + 100).orderBy(lot, *rows.frame.columns).limit(n).toArrow()
 
 
+def _visits(mask: np.ndarray, sizes: np.ndarray, width: int) -> pa.ListArray:
+    """For each row of a mask of cells, a visit to every bundle of ``width`` cells in which it picks some."""
+    padding = -len(sizes) % width
+    bundled = np.pad(mask, ((0, 0), (0, padding))).reshape(len(mask), -1, width)
+    is_visited = bundled.any(axis=2)
+    bundles, picked = np.nonzero(is_visited)[1].astype(np.int32), bundled[is_visited]
+    slots = pa.array([bits.tobytes() for bits in np.packbits(picked, axis=1)], pa.binary())
+    n_rows = (picked * np.pad(sizes, (0, padding)).reshape(-1, width)[bundles]).sum(axis=1)
+    visits = pa.StructArray.from_arrays([bundles, slots, n_rows], ["_bundle", "_slots", "_n_rows"])
+    return pa.ListArray.from_arrays(list_offsets(is_visited), visits)
+
+
 def _with_cell(train: DataFrame, features: list[str], pivots: np.ndarray) -> DataFrame:
     shared = train.sparkSession.sparkContext.broadcast(pivots)
 

@@ -16,7 +16,14 @@ from pyspark.sql import types as T
 from reelroute.functions.distances import as_matrix
 from reelroute.operators.joins import join_lookup
 from reelroute.operators.neighbors import cells
-from reelroute.operators.neighbors.blocks import BlockSearch, SearchWork, compare_tiles, merge_lists, tasks_for_pairs
+from reelroute.operators.neighbors.blocks import (
+    BlockSearch,
+    BundleSearch,
+    SearchWork,
+    compare_tiles,
+    merge_lists,
+    tasks_for_pairs,
+)
 from reelroute.operators.ranking import top_k_per_group
 from reelroute.session import search_block_rows, shuffle_partitions
 from reelroute.workspace import Measured, checkpoint, measured_checkpoint
@@ -69,9 +76,10 @@ class NeighborIndex:
         if "queries" in broadcast and self._is_one_block(vectors):
             search = self._block_search(vectors.frame)
             return self._broadcasting_queries(vectors.frame.toArrow(), self._train.frame, search)
-        if vectors.n_rows and self._share_in_reach(vectors) > self._layout.most_pair_share:
+        share_in_reach = self._share_in_reach(vectors) if vectors.n_rows else 0
+        if share_in_reach > self._layout.most_pair_share:
             return self._in_grid(vectors)
-        return self._partitioning_both(vectors.frame)
+        return self._partitioning_both(vectors, share_in_reach)
 
     def search_approximately(
         self,
@@ -93,8 +101,9 @@ class NeighborIndex:
         if not (self._train.n_rows and vectors.n_rows):
             return self.search(vectors.frame)
         n_cells = self._tune_cell_count(vectors, recall, stretch, within_stretch, depth)
-        routed = self._fine_cells.route(vectors.frame, cells.nearest_cells(n_cells, self.k))
-        return merge_lists(self._fine_cells.visit(routed, self._block_search(routed), self.work), self.keys, self.k)
+        width = self._fine_cells.bundle_width(vectors.n_rows, n_cells)
+        routed = self._fine_cells.route(vectors.frame, cells.nearest_cells(n_cells, self.k), width)
+        return merge_lists(self._visit(self._fine_cells, routed), self.keys, self.k)
 
     def attach(self, queries: DataFrame, answers: DataFrame, how: str = "left") -> DataFrame:
         """Join a search result, or rows derived from it that keep the ``keys``, to the query rows."""
@@ -112,11 +121,12 @@ class NeighborIndex:
         # more pivots than rows per cell, since every query is compared with all of them.
         cell_rows = max(search_block_rows(self._spark) / 4, math.sqrt(self._train.n_rows))
         pivots = cells.sampled_pivots(self._train, self.features, cell_rows, self._layout)
-        return cells.Cells(self._train, self.features, pivots)
+        return cells.Cells(self._train, self.features, pivots, self._layout)
 
     @cached_property
     def _fine_cells(self) -> cells.Cells:
-        return cells.Cells(self._train, self.features, cells.trained_pivots(self._train, self.features, self._layout))
+        pivots = cells.trained_pivots(self._train, self.features, self._layout)
+        return cells.Cells(self._train, self.features, pivots, self._layout)
 
     @cached_property
     def _shared_train(self) -> Broadcast:
@@ -128,10 +138,15 @@ class NeighborIndex:
     def _is_one_block(self, side: Measured) -> bool:
         return side.n_rows <= search_block_rows(self._spark) and side.fits_broadcast
 
-    def _block_search(self, queries: DataFrame, *passed_on: str) -> BlockSearch:
-        keys = [queries.schema[name] for name in (*self.keys, *passed_on)]
+    def _block_search(self, queries: DataFrame) -> BlockSearch:
+        keys = [queries.schema[name] for name in self.keys]
         return BlockSearch(self.features, keys, self._payload, self._n_tie_break, self.k)
 
+    def _visit(self, space: cells.Cells, routed: cells.Routed, *passed_on: str) -> DataFrame:
+        keys = [routed.frame.schema[name] for name in (*self.keys, *passed_on)]
+        search = BundleSearch(self.features, keys, self._payload, self._n_tie_break, self.k)
+        return space.visit(routed, search, self.work)
+
     def _spread(self, rows: DataFrame, n_pairs: int) -> DataFrame:
         """Repartition ``rows`` if they lie in too few partitions for the distances to be taken from them."""
         n_tasks = min(shuffle_partitions(self._spark), tasks_for_pairs(n_pairs))
@@ -158,28 +173,29 @@ class NeighborIndex:
         spread = self._spread(train, vectors.num_rows * self._train.n_rows)
         return merge_lists(spread.mapInArrow(search_batches, search.schema), search.keys, search.k)
 
-    def _partitioning_both(self, vectors: DataFrame) -> DataFrame:
+    def _partitioning_both(self, vectors: Measured, share_in_reach: float) -> DataFrame:
         """Search each query's own cell, and then the others that reach closer than the k-th neighbour found there."""
-        at_home = self._cells.route(vectors, cells.nearest_cells(1, self.k))
-        found = self._cells.visit(at_home, self._block_search(vectors), self.work)
-        nearby = checkpoint(merge_lists(found, self.keys, self.k))
+        at_home = self._cells.route(vectors.frame, cells.nearest_cells(1, self.k))
+        nearby = checkpoint(merge_lists(self._visit(self._cells, at_home), self.keys, self.k))
 
         reach = nearby.select(*self.keys, F.array_max("neighbors.distance").alias("_reach"))
-        bounded = at_home.withColumnRenamed("_cells", "_visited").join(reach, self.keys)
-        routed = self._cells.route(bounded, cells.unvisited_cells_in_reach)
+        # So far every cell was a bundle of its own.
+        bounded = at_home.frame.withColumn("_visited", F.col("_visits._bundle")).drop("_visits").join(reach, self.keys)
+        width = self._cells.bundle_width(vectors.n_rows, share_in_reach * len(self._cells.pivots.sizes))
+        routed = self._cells.route(bounded, cells.unvisited_cells_in_reach, width)
         in_reach = F.filter("neighbors", lambda neighbor: neighbor["distance"] <= F.col("_reach")).alias("neighbors")
-        rivals = self._cells.visit(routed, self._block_search(routed, "_reach"), self.work).select(*self.keys, in_reach)
+        rivals = self._visit(self._cells, routed, "_reach").select(*self.keys, in_reach)
         return merge_lists(nearby.unionByName(rivals), self.keys, self.k)
 
     def _in_grid(self, vectors: Measured) -> DataFrame:
         """Compare every block of queries with every block of training rows, in as few blocks as keep all tasks busy."""
-        sides = vectors, self._train
-        n_tasks = min(shuffle_partitions(self._spark), tasks_for_pairs(vectors.n_rows * self._train.n_rows))
+        sides, n_pairs = (vectors, self._train), vectors.n_rows * self._train.n_rows
+        n_tasks = min(shuffle_partitions(self._spark), tasks_for_pairs(n_pairs))
         # Square tiles need the fewest copies of rows.
         block_bytes = min(self._layout.grid_block_bytes, math.sqrt(vectors.n_bytes * self._train.n_bytes / n_tasks))
         shape = *(side.n_rows for side in sides), *(max(1, round(side.n_bytes / block_bytes)) for side in sides)
-        queries, train = (side.frame.withColumn("_cell", F.lit(0)) for side in sides)
-        partial = compare_tiles(queries, train, {0: shape}, self._block_search(queries), self.work)
+        queries, train = (side.frame.withColumn("_bundle", F.lit(0)) for side in sides)
+        partial = compare_tiles(queries, train, {0: shape}, n_pairs, self._block_search(queries), self.work)
         return merge_lists(partial, self.keys, self.k)
 
     def _trial(self, vectors: Measured, space: cells.Cells, n_neighbors: int) -> tuple[np.ndarray, ...]:

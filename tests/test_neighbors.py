@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -132,6 +133,40 @@ def test_approximate_search_compares_a_falling_share_of_pairs(frame):
     assert shares[1] < 0.75 * shares[0] and shares[1] < 0.2
 
 
+def test_approximate_search_copies_vectors_no_more_often_as_they_grow_in_number(frame):
+    copies = []
+    for n in (1000, 6000):
+        points = np.random.default_rng(n).normal(size=(n, 64))
+        rows = checkpoint(_vectors(frame, points / np.linalg.norm(points, axis=1, keepdims=True), "point"))
+        index = NeighborIndex(rows, ["vector"], ["point"], 6)
+        assert index.search_approximately(rows, recall=0.9).where(F.size("neighbors") == 6).count() == n
+        copies.append(index.work.n_shuffled / n)
+    assert copies[1] <= 1.1 * copies[0] and copies[1] < 10
+
+
+def test_a_bundle_is_searched_only_in_the_cells_that_each_query_visits(frame, monkeypatch):
+    monkeypatch.setattr(blocks, "_SLICE_ROWS", 4)
+    points, random = _clumps(100, 2, seed=1), np.random.default_rng(1)
+    slots, picked = random.integers(20, size=len(points)), random.uniform(size=(len(points), 20)) < 0.15
+    rows = _vectors(frame, points, "point")
+    queries = rows.toArrow().append_column("_slots", pa.array(map(bytes, np.packbits(picked, axis=1))))
+    search = blocks.BundleSearch(["vector"], [], [rows.schema["point"]], 1, 7)
+    lists = search.compare(queries, rows.toArrow().append_column("_slot", pa.array(slots)))["neighbors"].to_pylist()
+    in_order = np.argsort(_distances(points, points), axis=1, kind="stable")
+    expected = [order[visited[slots[order]]][:7].tolist() for order, visited in zip(in_order, picked)]
+    assert [[neighbor["point"] for neighbor in found] for found in lists] == expected
+    assert {0, 7} < set(map(len, expected))
+
+
+def test_exact_search_bundles_its_cells_when_many_are_in_reach(spark, frame):
+    points = np.random.default_rng(1).normal(size=(600, 32))
+    rows = checkpoint(_vectors(frame, points, "point"))
+    index = NeighborIndex(rows, ["vector"], ["point"], 6, SearchLayout(fewest_cells=50, most_pair_share=1))
+    found = index.attach(rows, index.search(rows, broadcast=())).select("point", "neighbors.point")
+    assert_rows(found.toDF("point", "nearest"), enumerate(np.argsort(_distances(points, points))[:, :6].tolist()))
+    assert index.work.n_shuffled < 15 * len(points)
+
+
 def test_exact_search_copies_vectors_only_a_few_times_when_no_cell_can_be_ruled_out(frame):
     points = np.random.default_rng(1).normal(size=(9000, 64))
     index, reported, true = _self_search(frame, points, lambda index, rows: index.search(rows, broadcast=()))
