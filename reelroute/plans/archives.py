@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelroute.session import using_settings
 from reelroute.sources import folders
 from reelroute.sources.delimited import write_tsv
 from reelroute.sources.lines import BYTE_ORDER_MARK, write_lines
@@ -49,7 +50,9 @@ def replay(rows: DataFrame, job: Callable[[DataFrame, str], TableStream], n_deli
     spark = rows.sparkSession
     root = new_work_folder(spark, "replay")
     dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries)))
-    dealt.write.partitionBy("delivery").parquet(f"{root}/waiting")
+    # With a writer to spare, Spark fills all deliveries at once instead of sorting the rows by delivery.
+    with using_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": n_deliveries + 1}):
+        dealt.write.partitionBy("delivery").parquet(f"{root}/waiting")
 
     folders.make_folder(spark, f"{root}/arrived")
     stream = job(arriving_rows(spark, f"{root}/arrived", rows.schema), f"{root}/table")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -10,10 +11,15 @@ from pyspark.sql import functions as F
 
 from reelroute.functions.classes import ACTIVE_USER_RATINGS, HIGH_MEAN
 from reelroute.operators import ratings
+from reelroute.session import broadcast_limit
 from reelroute.stores.commits import CommitTable
 from reelroute.stores.titles import TitleLookup, title_writes
 from reelroute.streaming.table_stream import COMPACT_BEYOND, TableStream, batch_name, upserting
-from reelroute.workspace import measured_checkpoint
+from reelroute.workspace import measured_checkpoint, small_frame
+
+# What a rating takes in a hash table, and how many one task can match without spilling.
+_HASHED_RATING_BYTES = 128
+_RATINGS_PER_TASK = 500_000
 
 
 def yearly_average(stream: DataFrame, catalog: DataFrame, path: str) -> TableStream:
@@ -52,18 +58,19 @@ def monthly_volume(stream: DataFrame, path: str, late_after_days: int = 1) -> Ta
 def distinct_ratings(stream: DataFrame, path: str) -> TableStream:
     """Append every rating once, however often and however much later it is sent again.
 
-    Spark's state holds the ratings seen so far. It sends all copies of a rating to one task, so they are first merged
-    within each block of input rows.
+    The table itself records which ratings were seen, so the stream keeps no state: each batch is matched in bulk with
+    the stored ratings of its own days.
     """
+    valid = ratings.valid_ratings(stream).select(*ratings.RATING_COLUMNS)
+    table = CommitTable(stream.sparkSession, path, valid.schema, sort_by=["rating_date"])
 
-    def merge_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            yield from pa.table(block).group_by(block.schema.names, use_threads=False).aggregate([]).to_batches()
+    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch_name(batch_id), _new_ratings(batch, table.stored_rows()))
+        if batch_id and batch_id % COMPACT_BEYOND == 0:
+            # Every batch opens every commit, but rewriting the table pays only if its commits are small.
+            table.compact(max(COMPACT_BEYOND, table.stored_rows().count() // _RATINGS_PER_TASK))
 
-    valid = ratings.valid_ratings(stream).select(*ratings.RATING_COLUMNS)
-    new_ratings = valid.mapInArrow(merge_copies, valid.schema).dropDuplicates()
-    table = CommitTable(stream.sparkSession, path, new_ratings.schema)
-    return TableStream(new_ratings, table, lambda batch, batch_id: table.commit(batch_name(batch_id), batch))
+    return TableStream(valid, table, commit_batch)
 
 
 def title_changes(stream: DataFrame, initial_titles: DataFrame, path: str) -> TableStream:
@@ -79,3 +86,37 @@ def title_changes(stream: DataFrame, initial_titles: DataFrame, path: str) -> Ta
         lookup.table.compact(COMPACT_BEYOND)
 
     return TableStream(stream, lookup.table, commit_batch, keys=["row_key"], order=["version", "title"])
+
+
+def _new_ratings(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ratings of ``batch`` that are not among the ``stored`` ones."""
+    spark, keys, day = batch.sparkSession, batch.columns, F.unix_date("rating_date")
+    # The calendar bounds the days. As a filter, their span lets the scan skip the pages of all others.
+    per_day = dict(batch.groupBy(day).count().collect())
+    if not per_day:
+        return batch
+    span = (F.date_from_unix_date(F.lit(end(per_day))) for end in (min, max))
+    days = F.broadcast(small_frame(spark, zip(per_day), "day int"))
+    known = stored.where(F.col("rating_date").between(*span)).join(days, day == F.col("day"), "left_semi")
+
+    n_rows = sum(per_day.values())
+    if n_rows * _HASHED_RATING_BYTES <= broadcast_limit(spark):
+        known = known.join(F.broadcast(batch), keys, "left_semi")
+    else:
+        n_rows += known.count()
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _RATINGS_PER_TASK))
+    # Copies of a rating share their day, so only a crowded day can hold too many for one task.
+    is_crowded = max(per_day.values()) > _RATINGS_PER_TASK
+    arrived = (_merged_in_blocks(batch) if is_crowded else batch).withColumn("is_new", F.lit(True))
+    both = arrived.unionByName(known.withColumn("is_new", F.lit(False))).repartition(n_tasks, *keys)
+    return both.groupBy(*keys).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
+def _merged_in_blocks(rows: DataFrame) -> DataFrame:
+    """All copies of a rating are shuffled to one task, so they are first merged within each block of input rows."""
+
+    def merge_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield from pa.table(block).group_by(block.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema)

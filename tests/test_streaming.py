@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from reelroute import cli
 from reelroute.operators.clustering.passes import Centroids
+from reelroute.session import using_settings
 from reelroute.sources.tables import SCHEMAS
 from reelroute.stores.commits import CommitTable
 from reelroute.streaming import flights, learning, ratings, table_stream, words
 from reelroute.streaming.inbox import arriving_rows
-from tests.support import assert_rows
+from tests.support import AS_IF_HUGE, assert_rows
 
 _DAY, _LATER = date(2007, 6, 1), date(2009, 1, 1)
 
@@ -75,6 +76,20 @@ def test_a_resent_rating_is_stored_once(feed, crash):
     assert_rows(feed(ratings.distinct_ratings, SCHEMAS["ratings"], rows, crash), [first, second, third])
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small batches", "large batches"])
+def test_distinct_ratings_keep_no_second_copy_as_state(spark, feed, monkeypatch, tmp_path, settings):
+    monkeypatch.setattr(ratings, "_RATINGS_PER_TASK", 3)
+    monkeypatch.setattr(ratings, "COMPACT_BEYOND", 2)
+    old, between, recent = ((1, 7, 3, day) for day in (_DAY, date(2008, 1, 1), _LATER))
+    invalid, other = (1, None, 3, _DAY), (2, 7, 3, _DAY)
+    deliveries = [[old, between], [old] * 5 + [recent] * 2, [invalid], [between, other, old, recent]]
+    rows = [[(*rating, _LATER + timedelta(days=n)) for n, rating in enumerate(delivery)] for delivery in deliveries]
+    with using_settings(spark, settings):
+        assert_rows(feed(ratings.distinct_ratings, SCHEMAS["ratings"], rows, "after"), [old, between, recent, other])
+    assert not (tmp_path / "table" / "checkpoint" / "state").exists()
+    assert CommitTable(spark, str(tmp_path / "table"), SCHEMAS["ratings"]).superseded_folders()
+
+
 def test_a_user_who_changes_quadrant_leaves_no_old_row(feed):
     deliveries = [[(1, 7, 5, _DAY, _DAY)], [(2, 7, 1, _DAY, _LATER)]]
     users = feed(lambda rows, path: ratings.user_quadrants(rows, path, 2), SCHEMAS["ratings"], deliveries, "after")
