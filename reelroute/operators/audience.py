@@ -19,7 +19,7 @@ from reelroute.operators.ratings import (
     with_quadrant,
 )
 from reelroute.operators.skew import input_shard
-from reelroute.workspace import checkpoint, small_frame
+from reelroute.workspace import Measured, checkpoint, measured_checkpoint, small_frame
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -57,17 +57,32 @@ def quadrant_cross_matrix(
     movie_min_count: int = POPULAR_MOVIE_RATINGS,
     min_mean: float = HIGH_MEAN,
 ) -> DataFrame:
-    """Ratings, distinct users, distinct movies and mean rating per pair of user quadrant and movie quadrant."""
-    profiles = checkpoint(_both_profiles(ratings))
-    placed = ratings.select("user_id", "movie_id", "rating")
-    for kind, min_count in (("movie", movie_min_count), ("user", user_min_count)):
-        quadrants = with_quadrant(profiles.where(F.col("kind") == kind), min_count, min_mean)
-        placed = _attach(placed, quadrants, kind, "quadrant")
-    return placed.groupBy("user_quadrant", "movie_quadrant").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
-        F.avg("rating").alias("avg_rating"),
+    """Ratings, distinct users, distinct movies and mean rating per pair of user quadrant and movie quadrant.
+
+    No distinct count runs over single ratings. A user's profile notes, as bits, the movie quadrants that the user
+    rated, and the ratings are then summed per movie and user quadrant. Users and movies are counted from those rows.
+    """
+    movies = _quadrant_lookup(totals(ratings, "movie_id"), "movie", movie_min_count, min_mean)
+    placed = join_lookup(ratings.select("user_id", "movie_id", "rating"), movies, ["movie_id"], fact_count="n_ratings")
+    rated = F.bit_or(F.expr("shiftleft(1, movie_quadrant)")).alias("rated")
+    profiles = placed.groupBy("user_id").agg(*count_and_stars(), rated).select("*", mean_rating())
+    users = _quadrant_lookup(profiles, "user", user_min_count, min_mean, "rated")
+
+    pair = ["user_quadrant", "movie_quadrant"]
+    audiences = (
+        users.frame.withColumn("movie_quadrant", F.explode(F.lit([1, 2, 3, 4])))
+        .where(F.bit_get("rated", "movie_quadrant") == 1)
+        .groupBy(*pair)
+        .agg(F.count("*").alias("n_users"))
+    )
+    placed = join_lookup(ratings.select("user_id", "movie_id", "rating"), users, ["user_id"], fact_count="n_ratings")
+    return (
+        totals(placed, "movie_id", "user_quadrant")
+        .join(movies.frame.drop("n_ratings").hint("merge"), "movie_id")
+        .groupBy(*pair)
+        .agg(*pooled_count_and_stars(), F.count("*").alias("n_movies"))
+        .join(F.broadcast(audiences), pair)
+        .select(*pair, "n_ratings", "n_users", "n_movies", mean_rating())
     )
 
 
@@ -86,7 +101,7 @@ def forecast_errors(ratings: DataFrame) -> DataFrame:
 
     test = ratings.where(is_test).select("user_id", "movie_id", "rating")
     for kind in ("movie", "user"):
-        test = _attach(test, profiles.where(F.col("kind") == kind), kind, "avg_rating", covers_ratings=False)
+        test = _attach(test, profiles.where(F.col("kind") == kind), kind, "avg_rating")
     movie, user = (F.coalesce(f"{kind}_avg_rating", F.lit(overall)) for kind in ("movie", "user"))
     both = F.least(F.greatest(movie + user - overall, F.lit(1.0)), F.lit(5.0))
     scores = []
@@ -154,8 +169,13 @@ def _both_profiles(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _attach(ratings: DataFrame, profiles: DataFrame, kind: str, column: str, covers_ratings: bool = True) -> DataFrame:
-    """Add a profile column as ``<kind>_<column>``. Profiles made from these very ratings also reveal the hot keys."""
-    lookup = profiles.select(F.col("id").alias(f"{kind}_id"), F.col(column).alias(f"{kind}_{column}"), "n_ratings")
-    fact_count = "n_ratings" if covers_ratings else None
-    return join_lookup(ratings, lookup, [f"{kind}_id"], "left", fact_count=fact_count).drop("n_ratings")
+def _quadrant_lookup(profiles: DataFrame, kind: str, min_count: int, min_mean: float, *others: str) -> Measured:
+    """Store each profile's ``<kind>_id`` and ``<kind>_quadrant``, and its ``n_ratings``, which reveals the hot keys."""
+    placed = with_quadrant(profiles, min_count, min_mean).withColumnRenamed("quadrant", f"{kind}_quadrant")
+    return measured_checkpoint(placed.select(f"{kind}_id", f"{kind}_quadrant", "n_ratings", *others))
+
+
+def _attach(ratings: DataFrame, profiles: DataFrame, kind: str, column: str) -> DataFrame:
+    """Add a profile column as ``<kind>_<column>``."""
+    lookup = profiles.select(F.col("id").alias(f"{kind}_id"), F.col(column).alias(f"{kind}_{column}"))
+    return join_lookup(ratings, lookup, [f"{kind}_id"], "left")

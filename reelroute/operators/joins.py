@@ -14,6 +14,8 @@ from reelroute.workspace import Measured, measured_checkpoint, small_frame
 
 # Comparing two rows inside a join is about this many times cheaper than shuffling and sorting one.
 _PAIRS_PER_ROW = 10
+# A task that builds a hash table from its part of a lookup gets no more than about this much of it.
+_LOOKUP_BYTES_PER_TASK = 16 * 2**20
 
 
 def join_lookup(
@@ -41,9 +43,12 @@ def join_lookup(
     table = measured.frame
     _require_equal_types(facts, table, keys)
     hot = skew.hot_keys(table, keys, fact_count) if fact_count else skew.hot_keys(facts, keys)
+    # Sorting all facts would cost far more than hashing the lookup in parts of bounded size.
+    n_tasks = max(shuffle_partitions(spark), math.ceil(measured.n_bytes / _LOOKUP_BYTES_PER_TASK))
     if not hot:
-        return facts.join(table.hint("merge"), keys, how)
-    return _join_tiles(facts, table, keys, how, [(key, skew.pieces_for(spark, n), 1) for key, n in hot.items()])
+        return facts.repartition(n_tasks, *keys).join(table.repartition(n_tasks, *keys).hint("shuffle_hash"), keys, how)
+    shapes = [(key, skew.pieces_for(spark, n), 1) for key, n in hot.items()]
+    return _join_tiles(facts, table, keys, how, shapes, "shuffle_hash", n_tasks)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
@@ -116,16 +121,24 @@ def _heavy_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> lis
     return skew.heaviest(sizes.withColumn("work", work), "work")
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str], how: str, shapes: list[tuple]) -> DataFrame:
+def _join_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str,
+    shapes: list[tuple],
+    strategy: str = "merge",
+    n_tasks: int | None = None,
+) -> DataFrame:
     """Join with the keys in ``shapes`` cut up. A shape is a fingerprint and the number of parts on either side."""
     layout = small_frame(left.sparkSession, shapes, "_key bigint, left_ways int, right_ways int")
     key, tile_keys = skew.fingerprint(keys), [*keys, "_left_part", "_right_part"]
     # A stated number of partitions keeps adaptive execution from merging tiles that are small but costly.
     left, right = (
-        side.drop("_key").repartition(shuffle_partitions(side.sparkSession), *tile_keys)
+        side.drop("_key").repartition(n_tasks or shuffle_partitions(side.sparkSession), *tile_keys)
         for side in skew.tile(left.withColumn("_key", key), right.withColumn("_key", key), layout, "_key")
     )
-    return left.join(right.hint("merge"), tile_keys, how).drop("_left_part", "_right_part")
+    return left.join(right.hint(strategy), tile_keys, how).drop("_left_part", "_right_part")
 
 
 def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelroute.operators.joins import join_lookup
 from reelroute.plans import clustering, flights, neighbors, ratings, words
 from reelroute.session import using_settings
 from reelroute.sources import raw
@@ -25,6 +27,17 @@ def test_ratings_are_filtered_pruned_and_summed_before_the_join(spark, sample_di
     assert plan.index("Join") < plan.index("partial_sum(rating")
 
 
+def test_the_quadrant_matrix_does_not_multiply_ratings_to_count_users_and_movies(spark, sample_dir):
+    assert not re.search(r"Expand|count\(distinct", plan_of(ratings.quadrant_cross_matrix(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("n_keys", [1, 20], ids=["hot key", "even keys"])
+def test_facts_are_not_sorted_to_meet_a_large_lookup(spark, as_if_huge, n_keys):
+    facts = spark.range(20).select((F.col("id") % n_keys).alias("key"))
+    joined = join_lookup(facts, spark.range(20).select(F.col("id").alias("key"), "id"), ["key"])
+    assert "Sort" not in plan_of(joined) and joined.where("key = id").count() == 20
+
+
 def test_the_delay_summary_scans_once_and_joins_nothing(spark, sample_dir):
     plan = plan_of(flights.flight_delay_by_hub_month(spark, sample_dir))
     assert plan.count("FileScan") == 1 and "Join" not in plan
