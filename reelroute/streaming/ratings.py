@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelroute.functions.classes import ACTIVE_USER_RATINGS, HIGH_MEAN
 from reelroute.operators import ratings
-from reelroute.session import broadcast_limit
+from reelroute.session import broadcast_limit, shuffle_partitions
 from reelroute.stores.commits import CommitTable
 from reelroute.stores.titles import TitleLookup, title_writes
 from reelroute.streaming.table_stream import COMPACT_BEYOND, TableStream, batch_name, upserting
@@ -99,17 +99,22 @@ def _new_ratings(batch: DataFrame, stored: DataFrame) -> DataFrame:
     days = F.broadcast(small_frame(spark, zip(per_day), "day int"))
     known = stored.where(F.col("rating_date").between(*span)).join(days, day == F.col("day"), "left_semi")
 
-    n_rows = sum(per_day.values())
-    if n_rows * _HASHED_RATING_BYTES <= broadcast_limit(spark):
-        known = known.join(F.broadcast(batch), keys, "left_semi")
-    else:
-        n_rows += known.count()
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _RATINGS_PER_TASK))
+    n_rows, n_cores = sum(per_day.values()), spark.sparkContext.defaultParallelism
     # Copies of a rating share their day, so only a crowded day can hold too many for one task.
     is_crowded = max(per_day.values()) > _RATINGS_PER_TASK
-    arrived = (_merged_in_blocks(batch) if is_crowded else batch).withColumn("is_new", F.lit(True))
-    both = arrived.unionByName(known.withColumn("is_new", F.lit(False))).repartition(n_tasks, *keys)
-    return both.groupBy(*keys).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+    arrived = _merged_in_blocks(batch) if is_crowded else batch
+    if n_rows * _HASHED_RATING_BYTES <= broadcast_limit(spark):
+        n_tasks = max(n_cores, math.ceil(n_rows / _RATINGS_PER_TASK))
+        resent = known.join(F.broadcast(batch), keys, "left_semi").withColumn("is_new", F.lit(False))
+        both = arrived.withColumn("is_new", F.lit(True)).unionByName(resent).repartition(n_tasks, *keys)
+        return both.groupBy(*keys).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+    # A task hashes its part of the batch twice, to merge copies and to match it. Stored ratings only stream past, so
+    # they need not be counted first. That takes an outer join, since an anti join can hash only its right side.
+    n_tasks = max(n_cores, shuffle_partitions(spark), math.ceil(2 * n_rows / _RATINGS_PER_TASK))
+    marked = known.repartition(n_tasks, *keys).withColumn("is_stored", F.lit(True))
+    matched = arrived.repartition(n_tasks, *keys).distinct().hint("shuffle_hash").join(marked, keys, "left")
+    return matched.where(F.col("is_stored").isNull()).drop("is_stored")
 
 
 def _merged_in_blocks(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from reelroute.sources.tables import SCHEMAS
 from reelroute.stores.commits import CommitTable
 from reelroute.streaming import flights, learning, ratings, table_stream, words
 from reelroute.streaming.inbox import arriving_rows
-from tests.support import AS_IF_HUGE, assert_rows
+from tests.support import AS_IF_HUGE, assert_rows, plan_of
 
 _DAY, _LATER = date(2007, 6, 1), date(2009, 1, 1)
 
@@ -90,6 +90,40 @@ def test_distinct_ratings_keep_no_second_copy_as_state(spark, feed, monkeypatch,
     assert CommitTable(spark, str(tmp_path / "table"), SCHEMAS["ratings"]).superseded_folders()
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small batch", "large batch"])
+def test_a_batch_reads_the_stored_ratings_once(spark, frame, settings):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(blocks):
+        for block in blocks:
+            n_read.add(block.num_rows)
+            yield block
+
+    schema = "movie_id bigint, user_id bigint, rating int, rating_date date"
+    rated = [(movie, 7, 3, _DAY) for movie in range(12)]
+    stored = frame(rated[:10], schema).mapInArrow(counted, schema)
+    with using_settings(spark, settings):
+        assert_rows(ratings._new_ratings(frame(rated[8:] * 2, schema), stored), rated[10:])
+    assert n_read.value == 10
+
+
+def test_stored_ratings_stream_past_a_large_batch(frame, as_if_huge):
+    schema = "movie_id bigint, user_id bigint, rating int, rating_date date"
+    plan = plan_of(ratings._new_ratings(frame([(1, 7, 3, _DAY)], schema), frame([(2, 7, 3, _DAY)], schema)))
+    assert "LeftOuter, BuildLeft" in plan and "Sort" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small batches", "large batches"])
+def test_ratings_that_differ_in_one_value_all_stay_and_those_with_nulls_do_not(spark, feed, settings):
+    first = (1, 7, 3, _DAY)
+    others = [(2, 7, 3, _DAY), (1, 8, 3, _DAY), (1, 7, 4, _DAY), (1, 7, 3, _LATER)]
+    invalid = [(None, 7, 3, _DAY), (1, None, 3, _DAY), (1, 7, None, _DAY), (1, 7, 6, _DAY), (1, 7, 3, None)]
+    deliveries = [[first, first, *invalid], [first, *others, *others, *invalid], [], others]
+    rows = [[(*rating, _LATER) for rating in delivery] for delivery in deliveries]
+    with using_settings(spark, settings):
+        assert_rows(feed(ratings.distinct_ratings, SCHEMAS["ratings"], rows, "before"), [first, *others])
+
+
 def test_a_user_who_changes_quadrant_leaves_no_old_row(feed):
     deliveries = [[(1, 7, 5, _DAY, _DAY)], [(2, 7, 1, _DAY, _LATER)]]
     users = feed(lambda rows, path: ratings.user_quadrants(rows, path, 2), SCHEMAS["ratings"], deliveries, "after")
