user_movie_lists: shuffle each user's movies once, as sets

Symptom: The query shuffled four times the size of its input.
Evidence: On 10 million ratings, merging repeats per user and movie shuffled 148 MB and still left 9.7M rows, which were then shuffled again by user (129 MB).
Fix: Gather each user's movies as a set inside the scanning task and shuffle once by user. Only hot users, found by a scan beforehand, are still merged per movie first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 568 -> 419 s, shuffle 2.69 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 2.15 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 101 MB; at 6 GB of input CPU 2616 -> 1843 s, shuffle 16.56 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 12.87 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 1 GB of input CPU 458 -> 421 s, shuffle 2.14 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.98 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 101 MB.

@@ -18,7 +18,7 @@ from reelroute.operators.ratings import (
     totals,
     with_quadrant,
 )
-from reelroute.operators.skew import input_shard
+from reelroute.operators.skew import fingerprint, hot_keys, input_shard
 from reelroute.workspace import Measured, checkpoint, measured_checkpoint, small_frame
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
@@ -36,17 +36,20 @@ def rating_sequence(ratings: DataFrame) -> DataFrame:
 def movie_lists(ratings: DataFrame) -> DataFrame:
     """User profiles with the sorted list of the distinct movies rated.
 
-    Repeats are merged per user and movie first, which spreads a hot user over all tasks. What is then gathered per
-    user is exactly the list that the row holds, never longer than the catalogue.
+    Each task gathers its movies per user, so ratings are shuffled once, as sets. Only a hot user's repeats are merged
+    per movie first, by all tasks, so that the task that builds this user's list gets each movie once.
     """
+    is_hot = fingerprint(["user_id"]).isin(list(hot_keys(ratings, ["user_id"])))
+    single = ratings.select("user_id", "movie_id", F.lit(1).alias("n_ratings"), F.col("rating").alias("stars"))
+    merged = totals(ratings.where(is_hot), "user_id", "movie_id").select(*single.columns)
+    movies = F.collect_set("movie_id")
+    # Ratings without a movie, if the caller kept any, count as one movie that is not listed.
+    n_movies = F.size(movies) + F.bool_or(F.col("movie_id").isNull()).cast("bigint")
     return (
-        totals(ratings, "user_id", "movie_id")
+        single.where(~is_hot)
+        .unionByName(merged)
         .groupBy("user_id")
-        .agg(
-            *pooled_count_and_stars(),
-            F.count("*").alias("n_movies"),
-            F.sort_array(F.collect_list("movie_id")).alias("movie_ids"),
-        )
+        .agg(*pooled_count_and_stars(), n_movies.alias("n_movies"), F.sort_array(movies).alias("movie_ids"))
         .select("user_id", "n_ratings", mean_rating(), "n_movies", "movie_ids")
     )
 

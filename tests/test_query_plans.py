@@ -31,6 +31,11 @@ def test_the_quadrant_matrix_does_not_multiply_ratings_to_count_users_and_movies
     assert not re.search(r"Expand|count\(distinct", plan_of(ratings.quadrant_cross_matrix(spark, sample_dir)))
 
 
+def test_movie_lists_shuffle_the_ratings_once(spark, sample_dir):
+    plan = plan_of(ratings.user_movie_lists(spark, sample_dir))
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_collect_set")
+
+
 @pytest.mark.parametrize("n_keys", [1, 20], ids=["hot key", "even keys"])
 def test_facts_are_not_sorted_to_meet_a_large_lookup(spark, as_if_huge, n_keys):
     facts = spark.range(20).select((F.col("id") % n_keys).alias("key"))

@@ -18,6 +18,7 @@ SIZE_DEPENDENT = [
     "ratings_with_titles",
     "shared_title_gaps",
     "user_rating_sequence",
+    "user_movie_lists",
     "quadrant_cross_matrix",
     "profile_rating_forecast",
     "flight_connections",

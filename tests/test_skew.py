@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelroute.operators.audience import movie_lists
 from reelroute.operators.joins import join_groups, join_lookup, join_ranges
 from reelroute.operators.ranking import number_rows, running_totals, top_k_per_group
-from reelroute.session import BROADCAST_BYTES, using_settings
+from reelroute.operators.ratings import valid_ratings
+from reelroute.session import BROADCAST_BYTES, HOT_KEY_ROWS, using_settings
 from tests.support import assert_rows, plan_of
 
 
@@ -99,6 +102,27 @@ def test_a_group_of_identical_rows_is_numbered_by_many_tasks(spark, many_tasks):
     assert _largest_share(numbered) < 0.3
 
 
+@pytest.mark.parametrize("hot_rows, n_shuffles", [(100, 1), (10, 2)], ids=["no hot user", "one hot user"])
+def test_movie_lists_count_repeats_and_list_them_once(spark, frame, hot_rows, n_shuffles):
+    day = date(2005, 1, 1)
+    busy = [(movie, 1, stars, day) for movie in (10, 9, -1) for stars in (1, 2, 4, 5)] * 2
+    quiet = [(2**40, 2, 5, day), (3, 2, 2, day), (3, 2, 2, day)]
+    invalid = [(None, 2, 1, day), (4, None, 1, day), (4, 2, None, day), (4, 3, 6, day), (4, 1, 1, None)]
+    rated = frame(busy + quiet + invalid, "movie_id bigint, user_id bigint, rating int, rating_date date")
+    with using_settings(spark, {HOT_KEY_ROWS: hot_rows}):
+        lists = movie_lists(valid_ratings(rated))
+    assert plan_of(lists).count("Exchange") == n_shuffles
+    assert_rows(lists, [(1, 24, 3.0, 3, [-1, 9, 10]), (2, 3, 3.0, 2, [3, 2**40])])
+
+
+@pytest.mark.parametrize("hot_rows", [100, 1], ids=["no hot user", "hot users"])
+def test_movie_lists_of_unfiltered_ratings_keep_null_users_and_movies(spark, frame, hot_rows):
+    rows = [(None, 1, 3), (None, 1, 3), (2, 1, None), (2, None, 5), (2, None, 4), (None, 3, 1)]
+    with using_settings(spark, {HOT_KEY_ROWS: hot_rows}):
+        lists = movie_lists(frame(rows, "movie_id bigint, user_id bigint, rating int"))
+    assert_rows(lists, [(1, 3, 2.0, 2, [2]), (None, 2, 4.5, 1, [2]), (3, 1, 1.0, 1, [])])
+
+
 @pytest.mark.parametrize("group_limit_threshold", [1000, 1])
 def test_top_k_keeps_short_groups_whole(spark, frame, group_limit_threshold):
     rows = frame([("a", 1), ("a", 10), ("a", 2), ("b", 7), (None, 3)], "key string, value int")
