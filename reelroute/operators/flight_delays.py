@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelroute.operators.flight_legs import HUB_DAY, Period, completed_flights, is_first_leg
-from reelroute.operators.joins import join_groups, join_lookup
+from reelroute.operators.joins import join_groups, join_lookup, split_groups
 from reelroute.operators.ranking import running_totals
+from reelroute.session import using_settings
 from reelroute.workspace import checkpoint, measured_checkpoint
 
 # A tally of arrivals or departures: the legs, those with a known delay, and the sum of these delays.
@@ -25,6 +27,15 @@ _DEPARTURES = ("out_legs", "out_known", "out_delay")
 
 _CLOCK_END = 2400
 
+_KEEP_PARTITIONING = {
+    # The checkpoint of an adaptive plan forgets how its rows are partitioned.
+    "spark.sql.adaptive.enabled": "false",
+    # Rows that are partitioned by hub and day need no shuffle for a join on hub, day and slot.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Sorted rows are tallied as they pass, without a hash table, and stay sorted.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+}
+
 
 def clock_tallies(legs: DataFrame) -> DataFrame:
     """Tallies of the arriving first legs and the departing second legs per date, hub and clock time."""
@@ -67,7 +78,11 @@ def delay_by_hub_and_month(tallies: DataFrame) -> DataFrame:
 
 
 def network_delays(flights: DataFrame, period: Period = Period()) -> DataFrame:
-    """The delay summary for every origin and destination at once, over all hubs other than these two."""
+    """The delay summary for every origin and destination at once, over all hubs other than these two.
+
+    Legs are shuffled once, to their hub and day, and are tallied and matched there. Only a hub's day that is too busy
+    for one task is spread anew for each step. The summary is computed by this call, and stored.
+    """
     flown = completed_flights(flights, period).where(F.col("origin") != F.col("dest"))
 
     def at_hub(hub: str, time: str, far_end: str) -> DataFrame:
@@ -75,9 +90,23 @@ def network_delays(flights: DataFrame, period: Period = Period()) -> DataFrame:
             "flight_date", F.col(hub).alias("hub"), F.col(time).alias("connect_time"), far_end, "arr_delay"
         )
 
+    def per_pair(landing: DataFrame, leaving: DataFrame) -> DataFrame:
+        matched = _match_by_class(landing, "origin", leaving, "dest").where(F.col("origin") != F.col("dest"))
+        return matched.groupBy("origin", "dest").agg(*_itinerary_summary(), _delay_sum().alias("delay_sum"))
+
     arrivals, departures = at_hub("dest", "arr_time", "origin"), at_hub("origin", "dep_time", "dest")
-    matched = _match_by_class(arrivals, "origin", departures, "dest")
-    return matched.where(F.col("origin") != F.col("dest")).groupBy("origin", "dest").agg(*_itinerary_summary())
+    parts = split_groups(arrivals, departures, HUB_DAY)
+    with using_settings(flights.sparkSession, _KEEP_PARTITIONING):
+        summaries = reduce(DataFrame.unionByName, (per_pair(*part) for part in parts))
+        return checkpoint(
+            summaries.sortWithinPartitions("origin", "dest")
+            .groupBy("origin", "dest")
+            .agg(
+                F.sum("n_itineraries").alias("n_itineraries"),
+                F.sum("n_with_delay").alias("n_with_delay"),
+                F.try_divide(F.sum("delay_sum"), F.sum("n_with_delay")).alias("avg_delay"),
+            )
+        )
 
 
 def drawn_delays(legs: DataFrame, n_draws: int) -> DataFrame:
@@ -134,18 +163,28 @@ def _tally(names: Sequence[str], counts: Column) -> list[Column]:
     return [aggregate.alias(name) for aggregate, name in zip(aggregates, names)]
 
 
+def _sorted_tallies(legs: DataFrame, names: Sequence[str], *keys: str) -> DataFrame:
+    """One tally per ``keys``. Where no shuffle comes between, one sort serves this and the next window or join."""
+    return legs.sortWithinPartitions(*keys).groupBy(*keys).agg(*_tally(names, F.lit(True)))
+
+
 def _itinerary_summary() -> list[Column]:
     """Aggregates over rows in which every tallied arrival connects to every tallied departure."""
-    in_legs, in_known, in_delay = map(F.col, _ARRIVALS)
-    out_legs, out_known, out_delay = map(F.col, _DEPARTURES)
+    in_legs, in_known, _ = map(F.col, _ARRIVALS)
+    out_legs, out_known, _ = map(F.col, _DEPARTURES)
     n_with_delay = F.sum(in_known * out_known)
     return [
         F.coalesce(F.sum(in_legs * out_legs), F.lit(0)).alias("n_itineraries"),
         F.coalesce(n_with_delay, F.lit(0)).alias("n_with_delay"),
-        F.try_divide(F.sum(in_delay * out_known + in_known * out_delay), n_with_delay).alias("avg_delay"),
+        F.try_divide(_delay_sum(), n_with_delay).alias("avg_delay"),
     ]
 
 
+def _delay_sum() -> Column:
+    """The sum of the itineraries' known delays, over the same rows as :func:`_itinerary_summary`."""
+    return F.sum(F.col("in_delay") * F.col("out_known") + F.col("in_known") * F.col("out_delay"))
+
+
 def _departures_with_earlier_arrivals(tallies: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*HUB_DAY).orderBy("connect_time").rowsBetween(Window.unboundedPreceding, -1)
     running = tallies.withColumns({name: F.sum(name).over(earlier) for name in _ARRIVALS})
@@ -161,9 +200,7 @@ def _match_by_class(arrivals: DataFrame, in_class: str, departures: DataFrame, o
     """
     by_time = Window.partitionBy(*HUB_DAY, in_class).orderBy("connect_time")
     steps = checkpoint(
-        arrivals.groupBy(*HUB_DAY, in_class, "connect_time")
-        .agg(*_tally(_ARRIVALS, F.lit(True)))
-        .select(
+        _sorted_tallies(arrivals, _ARRIVALS, *HUB_DAY, in_class, "connect_time").select(
             *HUB_DAY,
             in_class,
             F.col("connect_time").alias("holds_after"),
@@ -185,10 +222,10 @@ def _match_by_class(arrivals: DataFrame, in_class: str, departures: DataFrame, o
     def in_slots(rows: DataFrame, slots: Column) -> DataFrame:
         return join_lookup(rows, dense_hub_days, HUB_DAY, "left").withColumn("slot", slots).drop("n_slots")
 
-    leaving = checkpoint(departures.groupBy(*HUB_DAY, out_class, "connect_time").agg(*_tally(_DEPARTURES, F.lit(True))))
     time, after, until = F.col("connect_time"), F.col("holds_after"), F.col("holds_until")
+    leaving = in_slots(departures, slot(time))
     return join_groups(
-        in_slots(leaving, slot(time)),
+        checkpoint(_sorted_tallies(leaving, _DEPARTURES, *HUB_DAY, "slot", out_class, "connect_time")),
         in_slots(steps, F.explode(F.sequence(slot(after), slot(F.coalesce(until, F.lit(_CLOCK_END)))))),
         [*HUB_DAY, "slot"],
         (after < time) & (is_last_step | (time <= until)),

@@ -110,6 +110,18 @@ def join_ranges(
     return by_block.unionByName(compared(ranges.where(~is_heavy), points.where(~is_heavy)))
 
 
+def split_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, DataFrame]]:
+    """Two sides that meet by ``keys``, as pairs of frames that can each be worked on alone.
+
+    The first pair holds the light keys. It is partitioned by key, so steps within a key need no shuffle of their own.
+    If any keys are too much for one task, a second pair holds those, and leaves it to each step to spread them.
+    """
+    heavy = [group[0] for group in _heavy_groups(left, right, keys)]
+    is_heavy, n_tasks = skew.fingerprint(keys).isin(heavy), shuffle_partitions(left.sparkSession)
+    light = tuple(side.where(~is_heavy).repartition(n_tasks, *keys) for side in (left, right))
+    return [light, (left.where(is_heavy), right.where(is_heavy))] if heavy else [light]
+
+
 def _heavy_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The fingerprint, the two sizes and the work of each key that is too much for one task."""
     _require_equal_types(left, right, keys)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,7 +14,8 @@ from pyspark.sql import functions as F
 
 from reelroute.operators import flight_delays, itineraries
 from reelroute.operators.flight_legs import Period, Trip, trip_legs
-from tests.support import assert_rows
+from reelroute.session import HOT_KEY_ROWS, using_settings
+from tests.support import AS_IF_HUGE, assert_rows
 
 _SCHEMA = (
     "flight_id bigint, flight_date date, origin string, dest string, dep_time int, arr_time int, arr_delay double, "
@@ -63,6 +67,29 @@ def test_the_earliest_chain_need_not_be_the_shortest(flights):
     assert_rows(itineraries.earliest_arrivals(flights), [(_FIRST_DAY, "ATL", 900, 1), (_FIRST_DAY, "JFK", 1200, 1)])
 
 
+@pytest.mark.parametrize("settings", [{}, {HOT_KEY_ROWS: 200}, AS_IF_HUGE], ids=["quiet", "one busy hub", "all busy"])
+def test_network_delays_count_every_itinerary_of_repeated_and_incomplete_flights(spark, frame, settings):
+    rng = random.Random(1)
+    days, codes = [_FIRST_DAY] * 6 + [_LAST_DAY, _DAY_AFTER, None], ["ORD"] * 5 + ["JFK", "DEN", "ord", "", None]
+    times, delays = [None, -5, 0, 900, 901, 1200, 1830, 2400, 2515], [None, np.nan, np.inf, -7.0, 0.0, 12.5, 90.0]
+    rows = [tuple(map(rng.choice, (days, codes, codes, times, times, delays))) for _ in range(400)]
+    rows += rows[:100]
+
+    found = defaultdict(list)
+    for (day, origin, hub, _, lands, first), (*start, dest, leaves, _, second) in product(rows, repeat=2):
+        meet = start == [day, hub] and day in (_FIRST_DAY, _LAST_DAY) and len({origin, hub, dest} - {None}) == 3
+        if meet and None not in (lands, leaves) and lands < leaves:
+            found[origin, dest].append(np.nan if None in (first, second) else first + second)
+    expected = []
+    for pair, totals in found.items():
+        known = [total for total in totals if np.isfinite(total)]
+        expected.append((*pair, len(totals), len(known), sum(known) / len(known) if known else None))
+
+    flown = frame([(number, *row, False, False) for number, row in enumerate(rows)], _SCHEMA)
+    with using_settings(spark, settings):
+        assert_rows(flight_delays.network_delays(flown), expected)
+
+
 def _crowded_day(spark, n: int, time: Column) -> DataFrame:
     """On one day, ``n`` legs land at one hub and ``n`` leave it."""
     is_first = F.col("id") < n

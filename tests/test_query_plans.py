@@ -7,11 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reelroute.operators import flight_delays
 from reelroute.operators.joins import join_lookup
 from reelroute.plans import clustering, flights, neighbors, ratings, words
 from reelroute.session import using_settings
 from reelroute.sources import raw
 from reelroute.sources.tables import read_table
+from reelroute.workspace import checkpoint
 from tests.support import plan_of
 
 
@@ -49,6 +51,21 @@ def test_the_delay_summary_scans_once_and_joins_nothing(spark, sample_dir):
     assert "GreaterThanOrEqual(flight_date,2007-06-01)" in plan and "EqualTo(origin,ORD)" in plan
 
 
+def test_network_delays_shuffle_arrivals_departures_and_totals_once_each(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def recorded(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(flight_delays, "checkpoint", recorded)
+    settings = spark.conf.getAll
+    plans.append(plan_of(flights.flight_delay_all_pairs(spark, sample_dir)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", "".join(plans)))
+    assert shuffles == ["flight_date, hub", "flight_date, hub", "origin, dest"]
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("query", [ratings.top_movies_per_year, words.top_words_per_initial])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan_of(query(spark, sample_dir)))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelroute.operators.audience import movie_lists
-from reelroute.operators.joins import join_groups, join_lookup, join_ranges
+from reelroute.operators.joins import join_groups, join_lookup, join_ranges, split_groups
 from reelroute.operators.ranking import number_rows, running_totals, top_k_per_group
 from reelroute.operators.ratings import valid_ratings
 from reelroute.session import BROADCAST_BYTES, HOT_KEY_ROWS, using_settings
@@ -73,6 +73,16 @@ def test_group_join_copes_with_a_hot_key_that_has_no_partners(frame, as_if_huge)
     assert_rows(join_groups(left, right, ["key"], F.col("a") < F.col("b")), [(2, 1, 2)])
 
 
+def test_only_light_groups_are_gathered_in_one_task_each(spark, many_tasks):
+    key = F.when(F.col("id") >= 10, -1).when(F.col("id") > 0, F.col("id"))
+    rows = spark.range(240, numPartitions=12).select(key.alias("key"))
+    light, heavy = split_groups(rows, rows, ["key"])
+    for gathered, spread in zip(light, heavy):
+        assert_rows(gathered, [(key,) for key in (None, *range(1, 10))])
+        assert_rows(spread, [(-1,)] * 230)
+        assert "hashpartitioning(key" in plan_of(gathered) and _largest_share(spread) < 0.3
+
+
 @pytest.mark.parametrize("longest", [1, 11, 16])
 def test_range_join_by_blocks_finds_every_point_of_every_range_once(frame, as_if_huge, longest):
     ranges = [(0, low, low + length - 1) for low in range(-17, 18) for length in range(longest + 1)]
